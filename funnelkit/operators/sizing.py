@@ -1,0 +1,18 @@
+"""Broadcasts with a checked size bound."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest row count broadcast on the strength of a count check.
+MAX_BROADCAST_ROWS = 100_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """``df`` marked for broadcast when it has at most ``max_rows`` rows, checked
+    with a bounded count; otherwise ``df`` unchanged, leaving the join strategy
+    to the planner and adaptive execution. Meant for dimension tables such as
+    the product catalogue."""
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
