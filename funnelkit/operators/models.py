@@ -30,7 +30,7 @@ def _features(fact: DataFrame) -> DataFrame:
         F.col("underwriting_started_at").isNotNull().cast("double").alias("reached_uw"),
         F.col("first_decisioned_at").isNotNull().cast("double").alias("reached_decision"),
         F.coalesce(F.col("decision_count").cast("double"), F.lit(0.0)).alias("decisions"),
-        (F.col("final_decision_outcome") == F.lit("APPROVED")).cast("double").alias("approved"),
+        F.coalesce((F.col("final_decision_outcome") == F.lit("APPROVED")).cast("double"), F.lit(0.0)).alias("approved"),
         F.coalesce(F.col("is_funded").cast("double"), F.lit(0.0)).alias("label"),
         "is_terminal",
     )
@@ -126,7 +126,7 @@ def stratified_audit_sample(fact: DataFrame, per_stratum: int = 25, seed: int =
         .when(F.col("is_declined"), F.lit("DECLINED"))
     )
     closed = fact.where(F.col("is_terminal")).withColumn("outcome", outcome)
-    draw = (F.xxhash64(F.col("application_id"), F.lit(seed)) & F.lit((1 << 53) - 1)) / F.lit(float(1 << 53))
+    draw = F.xxhash64(F.col("application_id"), F.lit(seed)).bitwiseAND(F.lit((1 << 53) - 1)) / F.lit(float(1 << 53))
     sizes = closed.groupBy("channel", "outcome").agg(F.count(F.lit(1)).alias("stratum_size")).select(
         F.col("channel").alias("__s_channel"), F.col("outcome").alias("__s_outcome"), "stratum_size"
     )

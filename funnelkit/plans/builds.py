@@ -183,7 +183,7 @@ def flag_invalid_events(events: DataFrame, apps: DataFrame, spec: FunnelSpec = D
         F.array(*[F.when(cond, F.lit(name)) for name, cond in zip(QUARANTINE_RULES, checks)]),
         lambda x: x.isNotNull(),
     )
-    return joined.drop("__known").withColumn("reasons", reasons)
+    return joined.withColumn("reasons", reasons).drop("__known")
 
 
 def quarantine_invalid_events(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -8,10 +8,17 @@ from __future__ import annotations
 from importlib import resources
 
 
-def load(name: str) -> str:
+def _read(name: str) -> str:
     return resources.files("funnelkit.plans").joinpath("sql", f"{name}.sql").read_text()
 
 
+def load(name: str) -> str:
+    """The complete statement for ``name``: the shared staging and mart CTEs of
+    ``_staging.sql`` followed by the query's own SELECT."""
+    shared = "\n".join(line for line in _read("_staging").splitlines() if not line.startswith("--"))
+    return "WITH " + shared.strip() + "\n" + _read(name)
+
+
 def queries() -> dict[str, str]:
     names = sorted(
         p.name[: -len(".sql")]
