@@ -15,8 +15,10 @@ in two:
   broadcast back to stitch the pieces into exact group-wide results.
 
 By default ``hot_rows`` is the row count divided by the shuffle partition count,
-so there are fewer hot keys than partitions and both broadcast tables have a
-proven size bound. The NULL key is an ordinary group value throughout.
+so there are fewer hot keys than partitions: the hot-key list collected to the
+driver and the broadcast piece summary both have a proven size bound. When no
+key is hot, the plain window is the whole plan. The NULL key is an ordinary
+group value throughout.
 """
 
 from __future__ import annotations
@@ -80,18 +82,31 @@ def sequence_within(
         limit = F.ceil(total.scalar() / F.lit(parts))
     else:
         limit = F.lit(hot_rows)
-    hot = counts.where(F.col("__n") > limit).select(_KEY)
-
-    cold = _keyed_join(base, F.broadcast(hot), [_KEY], "left_anti")
-    cold_out = _window_part(cold, Window.partitionBy(_KEY), seq_col, carry, any_before, size_col)
-
-    hot_rows_df = _keyed_join(base, F.broadcast(hot), [_KEY], "left_semi")
-    hot_out = _hot_part(hot_rows_df, parts, seq_col, carry, any_before, size_col)
+    # Fewer than ``parts`` keys can exceed total / parts rows, so this collect is
+    # bounded by the partition count. With an explicit ``hot_rows`` the largest
+    # ``parts`` keys are split; any others take the (equally exact) plain window.
+    over = counts.where(F.col("__n") > limit).orderBy(F.desc("__n")).limit(parts)
+    hot = [r[0] for r in over.select(_KEY).collect()]
+    if not hot:
+        return _window_part(base, Window.partitionBy(_KEY), seq_col, carry, any_before, size_col).drop(_KEY, _ORD)
+
+    is_hot = _in_keys(F.col(_KEY), hot)
+    cold_out = _window_part(base.where(~is_hot), Window.partitionBy(_KEY), seq_col, carry, any_before, size_col)
+    hot_out = _hot_part(base.where(is_hot), parts, seq_col, carry, any_before, size_col)
 
     out = cold_out.unionByName(hot_out)
     return out.drop(_KEY, _ORD)
 
 
+def _in_keys(c: Column, keys: list) -> Column:
+    """NULL-safe membership in a short literal key list (never NULL itself)."""
+    present = [k for k in keys if k is not None]
+    cond = c.isin(present) if present else F.lit(False)
+    if any(k is None for k in keys):
+        cond = cond | c.isNull()
+    return F.coalesce(cond, F.lit(False))
+
+
 def _window_part(
     df: DataFrame,
     part: Window,

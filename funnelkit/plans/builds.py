@@ -59,13 +59,16 @@ def write_marts(
     products: DataFrame,
     as_of: str,
     spec: FunnelSpec = DEFAULT_SPEC,
+    with_event_fact: bool = True,
 ) -> DataFrame:
-    """Write funnel stages, product dimension, application fact and event fact,
-    in that order, and return the stored application fact."""
+    """Write funnel stages, product dimension, application fact and (unless
+    ``with_event_fact`` is false) event fact, in that order, and return the
+    stored application fact."""
     funnel = store.write(FUNNEL_TABLE, funnel_stages(events, spec))
     dim = store.write(PRODUCT_TABLE, products)
     fact = store.write(FACT_TABLE, application_fact(apps, funnel, dim, as_of, spec))
-    store.write(EVENT_FACT_TABLE, event_fact(events, apps))
+    if with_event_fact:
+        store.write(EVENT_FACT_TABLE, event_fact(events, apps))
     return fact
 
 
@@ -121,7 +124,10 @@ def incremental_refresh(
     log and return the refreshed application fact."""
     inp = Inputs(spark, data_dir)
     store = _store(spark, out_dir, "incremental")
-    write_marts(store, inp.apps, inp.events_received_before(previous_received_before), inp.products, as_of)
+    previous = inp.events_received_before(previous_received_before)
+    # The refresh reads only the funnel and the fact; the event fact is rebuilt
+    # in full by every build and plays no part in it.
+    write_marts(store, inp.apps, previous, inp.products, as_of, with_event_fact=False)
     return refresh_tables(store, inp.apps, inp.events, inp.products, as_of, lookback)
 
 

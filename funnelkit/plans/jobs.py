@@ -397,20 +397,35 @@ def inactive_product_applications(spark: SparkSession, data_dir: str) -> DataFra
     )
 
 
-def quality_check_report(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
+def quality_check_report(
+    spark: SparkSession, data_dir: str, as_of: str = AS_OF, out_dir: str | None = None
+) -> DataFrame:
     """All fifty declared checks over the staged tables and marts: failures and
-    pass/warn/error per check."""
+    pass/warn/error per check. The marts are built and stored first, as a build
+    would, so the checks read stored tables instead of recomputing each mart
+    once per check."""
+    from funnelkit.plans.builds import (
+        EVENT_FACT_TABLE,
+        FACT_TABLE,
+        FUNNEL_TABLE,
+        PRODUCT_TABLE,
+        write_marts,
+    )
+    from funnelkit.sources.tables import TableStore, new_run_root
+
     inp = Inputs(spark, data_dir)
-    funnel = inp.funnel()
+    store = TableStore(spark, out_dir or new_run_root(spark, "checks"))
+    write_marts(store, inp.apps, inp.events, inp.products, as_of)
+    collapsed = store.write("collapse_status_events", inp.collapsed())
     tables = {
         "stage_applications": inp.apps,
         "stage_status_events": inp.events,
         "stage_products": inp.products,
-        "collapse_status_events": inp.collapsed(),
-        "application_funnel_stages": funnel,
-        "application_fact": inp.fact(as_of),
-        "event_fact": inp.event_fact(),
-        "product_dimension": inp.products,
+        "collapse_status_events": collapsed,
+        "application_funnel_stages": store.read(FUNNEL_TABLE),
+        "application_fact": store.read(FACT_TABLE),
+        "event_fact": store.read(EVENT_FACT_TABLE),
+        "product_dimension": store.read(PRODUCT_TABLE),
     }
     return checks.check_report(tables, checks.declared_checks())
 
