@@ -14,10 +14,12 @@ in two:
   last row's values, any-flags), at most one row per partition and hot key, is
   broadcast back to stitch the pieces into exact group-wide results.
 
-By default ``hot_rows`` is the row count divided by the shuffle partition count,
-so there are fewer hot keys than partitions: the hot-key list collected to the
-driver and the broadcast piece summary both have a proven size bound. When no
-key is hot, the plain window is the whole plan. The NULL key is an ordinary
+By default ``hot_rows`` is the row count divided by the shuffle partition count
+(at least ``MIN_HOT_ROWS``), so there are fewer hot keys than partitions: the
+hot-key list collected to the driver and the broadcast piece summary both have
+a proven size bound. When no key is hot, the plain window is the whole plan and
+its output stays hash-partitioned on the key, so a following join or
+aggregation on the same key needs no new shuffle. The NULL key is an ordinary
 group value throughout.
 """
 
@@ -30,7 +32,9 @@ from pyspark.sql import functions as F
 
 from funnelkit.sources.tables import work_root
 
-_KEY = "__grp"
+# A group smaller than this is never split: one task orders it quickly.
+MIN_HOT_ROWS = 1_000_000
+
 _ORD = "__ord"
 _PIECE = "__piece"
 
@@ -74,28 +78,27 @@ def sequence_within(
     """
     spark = df.sparkSession
     parts = num_pieces or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    base = df.withColumn(_KEY, F.col(key)).withColumn(_ORD, order)
+    base = df.withColumn(_ORD, order)
 
-    counts = base.groupBy(_KEY).agg(F.count(F.lit(1)).alias("__n"))
+    counts = base.groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
     if hot_rows is None:
         total = counts.agg(F.sum("__n").alias("__total"))
-        limit = F.ceil(total.scalar() / F.lit(parts))
+        limit = F.greatest(F.ceil(total.scalar() / F.lit(parts)), F.lit(MIN_HOT_ROWS))
     else:
         limit = F.lit(hot_rows)
     # Fewer than ``parts`` keys can exceed total / parts rows, so this collect is
     # bounded by the partition count. With an explicit ``hot_rows`` the largest
     # ``parts`` keys are split; any others take the (equally exact) plain window.
     over = counts.where(F.col("__n") > limit).orderBy(F.desc("__n")).limit(parts)
-    hot = [r[0] for r in over.select(_KEY).collect()]
+    hot = [r[0] for r in over.select(key).collect()]
     if not hot:
-        return _window_part(base, Window.partitionBy(_KEY), seq_col, carry, any_before, size_col).drop(_KEY, _ORD)
+        return _window_part(base, Window.partitionBy(key), seq_col, carry, any_before, size_col).drop(_ORD)
 
-    is_hot = _in_keys(F.col(_KEY), hot)
-    cold_out = _window_part(base.where(~is_hot), Window.partitionBy(_KEY), seq_col, carry, any_before, size_col)
-    hot_out = _hot_part(base.where(is_hot), parts, seq_col, carry, any_before, size_col)
+    is_hot = _in_keys(F.col(key), hot)
+    cold_out = _window_part(base.where(~is_hot), Window.partitionBy(key), seq_col, carry, any_before, size_col)
+    hot_out = _hot_part(base.where(is_hot), key, parts, seq_col, carry, any_before, size_col)
 
-    out = cold_out.unionByName(hot_out)
-    return out.drop(_KEY, _ORD)
+    return cold_out.unionByName(hot_out).drop(_ORD)
 
 
 def _in_keys(c: Column, keys: list) -> Column:
@@ -129,6 +132,7 @@ def _window_part(
 
 def _hot_part(
     df: DataFrame,
+    key: str,
     parts: int,
     seq_col: str,
     carry: Sequence[str],
@@ -142,12 +146,12 @@ def _hot_part(
     # sample new range bounds. Only hot keys' rows take this path.
     work_root(df.sparkSession)
     pieces = (
-        df.repartitionByRange(parts, F.col(_KEY), F.col(_ORD))
+        df.repartitionByRange(parts, F.col(key), F.col(_ORD))
         .withColumn(_PIECE, F.spark_partition_id())
         .checkpoint(eager=True)
     )
     local = _window_part(
-        pieces, Window.partitionBy(_KEY, _PIECE), "__lseq", carry, any_before, None
+        pieces, Window.partitionBy(key, _PIECE), "__lseq", carry, any_before, None
     )
 
     # One summary row per (key, piece): bounded by partitions + hot keys.
@@ -156,8 +160,8 @@ def _hot_part(
         last = F.struct(*[F.col(c).alias(c) for c in carry])
         summary_aggs.append(F.max_by(last, F.col(_ORD)).alias("__plast"))
     summary_aggs += [F.max(F.col(c).cast("boolean")).alias(f"__pany_{c}") for c in any_before]
-    summary = pieces.groupBy(_KEY, _PIECE).agg(*summary_aggs)
-    by_piece = Window.partitionBy(_KEY).orderBy(_PIECE)
+    summary = pieces.groupBy(key, _PIECE).agg(*summary_aggs)
+    by_piece = Window.partitionBy(key).orderBy(_PIECE)
     prior = by_piece.rowsBetween(Window.unboundedPreceding, -1)
     stitched = {"__offset": F.coalesce(F.sum("__pn").over(prior), F.lit(0)).cast("long")}
     if carry:
@@ -165,10 +169,10 @@ def _hot_part(
     for c in any_before:
         stitched[f"__anyprior_{c}"] = F.coalesce(F.max(f"__pany_{c}").over(prior), F.lit(False))
     if size_col:
-        stitched["__size"] = F.sum("__pn").over(Window.partitionBy(_KEY)).cast("long")
-    summary = summary.withColumns(stitched).select(_KEY, _PIECE, *stitched.keys())
+        stitched["__size"] = F.sum("__pn").over(Window.partitionBy(key)).cast("long")
+    summary = summary.withColumns(stitched).select(key, _PIECE, *stitched.keys())
 
-    joined = _keyed_join(local, F.broadcast(summary), [_KEY, _PIECE], "inner")
+    joined = _keyed_join(local, F.broadcast(summary), [key, _PIECE], "inner")
     first_in_piece = F.col("__lseq") == F.lit(1)
     cols: dict[str, Column] = {seq_col: (F.col("__lseq") + F.col("__offset")).cast("long")}
     for c in carry:
