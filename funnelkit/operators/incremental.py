@@ -3,16 +3,18 @@
 A stored table's high-water mark is its latest ``current_status_at``; every
 application with an event at or after ``mark - lookback`` is recomputed from its
 whole history and upserted. The mark is a one-value aggregate of the stored
-table, used as a scalar subquery, so nothing but that value is collected.
+table; only that value reaches the driver, and it comes back as a literal so
+that the cutoff filter is pushed into the Parquet scan of the event log.
 """
 
 from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from funnelkit.functions import as_of_literal
 from funnelkit.operators.eventlog import funnel_stages
 from funnelkit.operators.marts import application_fact
 from funnelkit.sources.upsert import merge_upsert, sync_columns
@@ -20,23 +22,23 @@ from funnelkit.schemas import APPLICATION_FACT
 from funnelkit.spec import DEFAULT_SPEC, FunnelSpec
 
 
-def high_water_mark(target: DataFrame | None) -> Column | None:
-    """Latest ``current_status_at`` of ``target`` as a scalar column, or None
-    when there is no target."""
+def high_water_mark(target: DataFrame | None) -> datetime | None:
+    """Latest ``current_status_at`` of ``target``; None when there is no target,
+    when it is empty, or when none of its rows has a time."""
     if target is None:
         return None
-    return target.agg(F.max("current_status_at")).scalar()
+    return target.agg(F.max("current_status_at").alias("m")).first()["m"]
 
 
 def recently_active(events: DataFrame, target: DataFrame | None, lookback: timedelta) -> DataFrame:
     """Distinct non-NULL application ids with an event at or after the target's
-    mark minus ``lookback``; all of them on a first run. An empty target (NULL
+    mark minus ``lookback``; all of them on a first run. An empty target (no
     mark) is a first run too."""
     ids = events.where(F.col("application_id").isNotNull())
     mark = high_water_mark(target)
     if mark is not None:
-        cutoff = mark - F.lit(lookback)
-        ids = ids.where(cutoff.isNull() | (F.col("status_at") >= cutoff))
+        cutoff = as_of_literal(mark - lookback)
+        ids = ids.where(F.col("status_at") >= cutoff)
     return ids.select("application_id").distinct()
 
 

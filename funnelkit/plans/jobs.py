@@ -416,7 +416,9 @@ def quality_check_report(
     inp = Inputs(spark, data_dir)
     store = TableStore(spark, out_dir or new_run_root(spark, "checks"))
     write_marts(store, inp.apps, inp.events, inp.products, as_of)
-    collapsed = store.write("collapse_status_events", inp.collapsed())
+    # The collapsed log stays lazy: its checks read only keys, counts and first
+    # times, so column pruning drops the latest-row aggregates from those plans.
+    collapsed = inp.collapsed()
     tables = {
         "stage_applications": inp.apps,
         "stage_status_events": inp.events,

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelkit.functions import truncate_to_hour
-from funnelkit.operators.eventlog import funnel_stages
+from funnelkit.operators.eventlog import funnel_aggregates, funnel_stages
 from funnelkit.operators.staging import stage_events
 from funnelkit.schemas import STATUS_EVENTS
 from funnelkit.sources.tables import TableStore
@@ -33,28 +33,39 @@ def read_event_stream(spark: SparkSession, source_dir: str, files_per_batch: int
 def funnel_refresh_stream(stream: DataFrame, root: str, checkpoint: str) -> DataFrame:
     """Keep a stored funnel current from the event stream.
 
-    Per micro-batch: the batch's raw rows are stored under their batch id (an
-    overwrite, so replaying a batch stores the same rows), every application
-    touched by the batch is recomputed from all rows received so far, and the
-    results are upserted into the funnel table (a new snapshot). Applications are
-    chosen by arrival, so late events are never missed. Returns the stored funnel
-    after the run."""
+    The funnel row is a set of mergeable aggregates (first and last times,
+    counts, and latest-row values chosen by ``max_by`` over the event order
+    key), so a streaming aggregation keeps each application's aggregation
+    buffer in the state store and, per micro-batch, emits exactly the
+    applications the batch touched, equal to recomputing them from every event
+    received so far. Each batch's updated rows are upserted into the stored
+    funnel (a new snapshot); a replayed batch emits the same rows, so the upsert
+    changes nothing. Applications are chosen by arrival, so late events are
+    never missed. Returns the stored funnel after the run."""
     spark = stream.sparkSession
     store = TableStore(spark, root)
-    history_dir = f"{root.rstrip('/')}/received_events"
+    table = store.table("application_funnel_stages")
+    updates = (
+        stage_events(stream)
+        .where(F.col("application_id").isNotNull())
+        .groupBy("application_id")
+        .agg(*funnel_aggregates())
+    )
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{history_dir}/batch_id={batch_id}")
-        history = stage_events(spark.read.schema(STATUS_EVENTS).parquet(history_dir))
-        touched = stage_events(batch).where(F.col("application_id").isNotNull()).select("application_id").distinct()
-        fresh = funnel_stages(history.join(touched, "application_id", "left_semi"))
-        previous = store.read("application_funnel_stages")
-        updated = fresh if previous is None else merge_upsert(previous.select(*fresh.columns), fresh, "application_id")
-        store.table("application_funnel_stages").write(updated)
-
-    query = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+        previous = table.read()
+        merged = batch if previous is None else merge_upsert(previous.select(*batch.columns), batch, "application_id")
+        table.write(merged)
+
+    query = (
+        updates.writeStream.outputMode("update")
+        .foreachBatch(apply)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
     query.awaitTermination()
-    out = store.read("application_funnel_stages")
+    out = table.read()
     if out is None:
         return funnel_stages(stage_events(spark.createDataFrame([], STATUS_EVENTS)))
     return out
