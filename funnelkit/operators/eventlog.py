@@ -43,6 +43,31 @@ def latest_event(events: DataFrame) -> DataFrame:
     )
 
 
+def pivot_stages(collapsed: DataFrame, spec: FunnelSpec = DEFAULT_SPEC) -> DataFrame:
+    """Funnel columns from collapsed (application, status) rows: first entry time
+    of each listed status and, for decisions, the last time, count, final
+    outcome and reason. Unlisted statuses get no column; NULL applications are
+    dropped. Without the current status (see ``latest_event``)."""
+    status = F.col("status")
+    t = spec.stage_time
+
+    def of(s: str, col: str) -> Column:
+        return F.max(F.when(status == F.lit(s), F.col(col)))
+
+    cols = {t[s]: of(s, "first_status_at") for s in spec.statuses}
+    d = spec.decision_status
+    cols["final_decision_at"] = of(d, "last_status_at")
+    cols["decision_count"] = of(d, "occurrence_count").cast("long")
+    cols["final_decision_outcome"] = of(d, "latest_decision_outcome")
+    cols["final_decline_reason_code"] = of(d, "latest_decline_reason_code")
+    order = [c for c in funnel_column_order(spec)[1:] if c in cols]
+    return (
+        collapsed.where(F.col("application_id").isNotNull())
+        .groupBy("application_id")
+        .agg(*[cols[c].alias(c) for c in order])
+    )
+
+
 def funnel_aggregates(spec: FunnelSpec = DEFAULT_SPEC) -> list[Column]:
     """The aggregate expressions of the funnel row, generated from ``spec``."""
     status = F.col("status")
@@ -78,6 +103,18 @@ def funnel_column_order(spec: FunnelSpec = DEFAULT_SPEC) -> list[str]:
     )
 
 
+def sequence_events(events: DataFrame, hot_rows: int | None = None) -> DataFrame:
+    """Each event numbered from 1 within its application (``event_sequence_number``)
+    by time ascending, NULL times last, then event id; repeats included. Skew-safe
+    (see ``operators.sequencing``)."""
+    from funnelkit.functions import event_sequence_key
+    from funnelkit.operators.sequencing import sequence_within
+
+    return sequence_within(
+        events, "application_id", event_sequence_key(), seq_col="event_sequence_number", hot_rows=hot_rows
+    )
+
+
 def funnel_stages(events: DataFrame, spec: FunnelSpec = DEFAULT_SPEC) -> DataFrame:
     """One funnel row per application with any event: first entry time of each
     listed status, last decision time, decision count (NULL without one), final

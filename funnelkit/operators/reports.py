@@ -377,3 +377,52 @@ def restate_stale_flags(
         F.col("is_stale").alias("stored_is_stale"),
         (F.col("current_status_at") < cutoff).alias("is_stale"),
     )
+
+
+# Age buckets of the in-flight queue: (label, lower bound in days, upper bound).
+AGING_BUCKETS = (("0-1d", 0, 1), ("1-3d", 1, 3), ("3-7d", 3, 7), ("7-14d", 7, 14), ("14d+", 14, None))
+
+
+def in_flight_aging(fact: DataFrame, as_of: str | datetime) -> DataFrame:
+    """The operations queue by age: non-terminal applications per current status
+    and days since their latest event at ``as_of`` (buckets 0-1, 1-3, 3-7, 7-14
+    and 14+ days, lower bound inclusive; ``no_activity`` without events), with
+    requested totals and the oldest activity."""
+    age = F.col("current_status_at")
+    now = as_of_literal(as_of)
+    bucket = F.when(age.isNull(), F.lit("no_activity"))
+    for label, lo, hi in AGING_BUCKETS:
+        cond = age <= now - F.lit(timedelta(days=lo))
+        if hi is not None:
+            cond = cond & (age > now - F.lit(timedelta(days=hi)))
+        bucket = bucket.when(cond, F.lit(label))
+    bucket = bucket.otherwise(F.lit("future"))
+    return (
+        fact.where(~F.col("is_terminal"))
+        .groupBy("current_status", bucket.alias("age_bucket"))
+        .agg(
+            F.count(F.lit(1)).alias("applications"),
+            F.sum("requested_amount").cast("decimal(28,3)").alias("requested_total"),
+            F.min("current_status_at").alias("oldest_activity_at"),
+        )
+    )
+
+
+def decision_turnaround_by_product(fact: DataFrame) -> DataFrame:
+    """Per product and month of first decision: decided applications and the mean
+    and exact median clock hours from underwriting to first decision, to 1
+    decimal."""
+    hours = F.col("hours_underwriting_to_decision")
+    return (
+        fact.where(F.col("first_decisioned_at").isNotNull())
+        .groupBy(
+            "product_type",
+            F.date_trunc("month", F.col("first_decisioned_at")).cast("date").alias("decision_month"),
+        )
+        .agg(
+            F.count(F.lit(1)).alias("decided_applications"),
+            F.count(hours).alias("with_underwriting"),
+            round1(F.avg(hours)).alias("avg_hours_underwriting_to_decision"),
+            round1(F.median(hours)).alias("median_hours_underwriting_to_decision"),
+        )
+    )

@@ -144,6 +144,14 @@ def withdrawals_after_approval(spark: SparkSession, data_dir: str, as_of: str =
     return reports.withdrawals_after_approval(Inputs(spark, data_dir).fact(as_of))
 
 
+def in_flight_aging(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
+    return reports.in_flight_aging(Inputs(spark, data_dir).fact(as_of), as_of)
+
+
+def decision_turnaround_by_product(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
+    return reports.decision_turnaround_by_product(Inputs(spark, data_dir).fact(as_of))
+
+
 def daily_submissions_by_channel(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
     return reports.daily_submissions_by_channel(Inputs(spark, data_dir).fact(as_of))
 

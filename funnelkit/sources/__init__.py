@@ -8,7 +8,7 @@ from funnelkit.sources.raw import (
     read_raw_table,
     raw_table_path,
 )
-from funnelkit.sources.tables import SnapshotTable, TableStore, work_root
+from funnelkit.sources.tables import SnapshotTable, TableStore, publish_view, work_root
 from funnelkit.sources.upsert import merge_upsert, sync_columns
 
 __all__ = [
@@ -20,6 +20,7 @@ __all__ = [
     "SnapshotTable",
     "TableStore",
     "work_root",
+    "publish_view",
     "merge_upsert",
     "sync_columns",
 ]

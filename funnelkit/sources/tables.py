@@ -30,6 +30,13 @@ def work_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def publish_view(df: DataFrame, name: str) -> DataFrame:
+    """Expose ``df`` to SQL under ``name`` without storing it, and return the
+    view as a DataFrame."""
+    df.createOrReplaceTempView(name)
+    return df.sparkSession.table(name)
+
+
 def new_run_root(spark: SparkSession, label: str) -> str:
     """A fresh, uniquely named folder under the work root for one run's tables."""
     return f"{work_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
