@@ -147,10 +147,15 @@ def application_attributes(raw_apps: DataFrame) -> DataFrame:
     is kept only when its top-level value has the declared JSON type (and fits
     it); otherwise, when absent, or when the text is invalid, it is NULL. Key
     names are case-sensitive."""
-    raw = F.col("attributes")
-    v = F.try_parse_json(raw)
+    # Parse once per row; the typed fields below read the parsed value.
+    parsed = raw_apps.select(
+        "application_id",
+        F.col("attributes").isNull().alias("__missing"),
+        F.try_parse_json("attributes").alias("__v"),
+    )
+    v = F.col("__v")
     is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT<"), F.lit(False))
-    valid = F.when(raw.isNotNull(), is_object)
+    valid = F.when(~F.col("__missing"), is_object)
     cols: list[Column] = [F.col("application_id"), valid.alias("attributes_valid")]
     for name, dtype in ATTRIBUTE_FIELDS:
         path = f"$.{name}"
@@ -159,7 +164,7 @@ def application_attributes(raw_apps: DataFrame) -> DataFrame:
             is_object & kind.isin(list(_JSON_KINDS[dtype])), F.try_variant_get(v, path, dtype)
         )
         cols.append(value.alias(name))
-    return raw_apps.select(*cols)
+    return parsed.select(*cols)
 
 
 def approx_cycle_time_quantiles(fact: DataFrame, accuracy: int = 10_000) -> DataFrame:

@@ -58,3 +58,13 @@ def test_csv_source_reads_typed_and_publishes(spark, workdir):
     assert got[0]["decision_outcome"] is None
     assert str(got[1]["status_at"]) == "2026-06-02 10:00:00"
     assert view.schema == STATUS_EVENTS
+
+
+def test_scale_conf_sizes_partitions():
+    from funnelkit.session import scale_conf
+
+    small = scale_conf(10 * 1024**2, cores=8)
+    big = scale_conf(100 * 1024**4, cores=8000)
+    assert small["spark.sql.shuffle.partitions"] == "8"
+    assert int(big["spark.sql.shuffle.partitions"]) == 409600
+    assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"
