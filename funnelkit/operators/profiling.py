@@ -93,27 +93,35 @@ def late_arrivals_by_day(raw_events: DataFrame, lookback: timedelta = timedelta(
 
 
 def busiest_applications(staged_events: DataFrame, top: int = 20) -> DataFrame:
-    """The ``top`` applications with the most event rows (ties by id). Counts are
-    a partial aggregation; the ranking window then runs over one row per
-    application and keeps only the top rows (Spark plans it as a top-k)."""
-    per_app = (
-        staged_events.where(F.col("application_id").isNotNull())
-        .groupBy("application_id")
-        .agg(
-            F.count(F.lit(1)).alias("events"),
-            F.count_distinct("event_id").alias("distinct_events"),
-            F.count_if(F.col("status") == F.lit("DECISIONED")).cast("long").alias("decisions"),
-            F.min("status_at").alias("first_status_at"),
-            F.max("status_at").alias("last_status_at"),
-        )
+    """The ``top`` applications with the most event rows (ties by id).
+
+    Row counts, decisions and first/last times are one partial aggregation per
+    application, and the ranking keeps only the top rows (a top-k, not a sort
+    of all applications). Distinct event ids, which need a shuffle of every id,
+    are then counted only for the ``top`` winners, whose ids (a list of ``top``
+    values) filter the log."""
+    timed = staged_events.where(F.col("application_id").isNotNull())
+    per_app = timed.groupBy("application_id").agg(
+        F.count(F.lit(1)).alias("events"),
+        F.count_if(F.col("status") == F.lit("DECISIONED")).cast("long").alias("decisions"),
+        F.min("status_at").alias("first_status_at"),
+        F.max("status_at").alias("last_status_at"),
     )
     ranked = per_app.orderBy(F.desc("events"), F.asc("application_id")).limit(top)
+    # At most ``top`` rows: collected once so the log is aggregated only once.
+    winners = staged_events.sparkSession.createDataFrame(ranked.collect(), ranked.schema)
+    ids = [r["application_id"] for r in winners.collect()]
+    distinct = (
+        timed.where(F.col("application_id").isin(ids))
+        .groupBy("application_id")
+        .agg(F.count_distinct("event_id").alias("distinct_events"))
+    )
     w = Window.orderBy(F.desc("events"), F.asc("application_id"))
-    return ranked.select(
+    return winners.join(distinct, "application_id", "left").select(
         F.row_number().over(w).cast("int").alias("position"),
         "application_id",
         "events",
-        "distinct_events",
+        F.coalesce(F.col("distinct_events"), F.lit(0)).cast("long").alias("distinct_events"),
         "decisions",
         "first_status_at",
         "last_status_at",
