@@ -32,7 +32,7 @@ def made_up_events(spark, n_hot=600, n_cold=40, seed=7):
     return df.withColumn("status_at", F.timestamp_seconds(F.col("t").cast("long") * 3600).cast("timestamp_ntz"))
 
 
-def reference(df):
+def plain_window(df):
     w = Window.partitionBy("k").orderBy(event_sequence_key())
     earlier = w.rowsBetween(Window.unboundedPreceding, -1)
     return df.select(
@@ -69,7 +69,7 @@ def test_matches_plain_window(spark, hot_rows, pieces):
         hot_rows=hot_rows,
         num_pieces=pieces,
     ).select("k", "event_id", "status_at", "status", "seq", "prev_status", "before_flag", "n")
-    assert as_set(got) == as_set(reference(df))
+    assert as_set(got) == as_set(plain_window(df))
 
 
 def test_input_order_and_partitioning_do_not_matter(spark):
