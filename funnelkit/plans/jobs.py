@@ -406,37 +406,44 @@ def inactive_product_applications(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def quality_check_report(
-    spark: SparkSession, data_dir: str, as_of: str = AS_OF, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, as_of: str = AS_OF, marts_dir: str | None = None
 ) -> DataFrame:
     """All fifty declared checks over the staged tables and marts: failures and
-    pass/warn/error per check. The marts are built and stored first, as a build
-    would, so the checks read stored tables instead of recomputing each mart
-    once per check."""
-    from funnelkit.plans.builds import (
-        EVENT_FACT_TABLE,
-        FACT_TABLE,
-        FUNNEL_TABLE,
-        PRODUCT_TABLE,
-        write_marts,
-    )
-    from funnelkit.sources.tables import TableStore, new_run_root
+    pass/warn/error per check.
+
+    With ``marts_dir`` (the folder a build wrote), the marts are read from their
+    stored snapshots, as after a build. Without it they stay lazy: each check
+    plans only the columns it reads, so most checks need just the cheap key and
+    time aggregates of the event log rather than a whole mart."""
+    from funnelkit.plans.builds import EVENT_FACT_TABLE, FACT_TABLE, FUNNEL_TABLE, PRODUCT_TABLE
+    from funnelkit.sources.tables import TableStore
 
     inp = Inputs(spark, data_dir)
-    store = TableStore(spark, out_dir or new_run_root(spark, "checks"))
-    write_marts(store, inp.apps, inp.events, inp.products, as_of)
-    # The collapsed log stays lazy: its checks read only keys, counts and first
-    # times, so column pruning drops the latest-row aggregates from those plans.
-    collapsed = inp.collapsed()
     tables = {
         "stage_applications": inp.apps,
         "stage_status_events": inp.events,
         "stage_products": inp.products,
-        "collapse_status_events": collapsed,
-        "application_funnel_stages": store.read(FUNNEL_TABLE),
-        "application_fact": store.read(FACT_TABLE),
-        "event_fact": store.read(EVENT_FACT_TABLE),
-        "product_dimension": store.read(PRODUCT_TABLE),
+        "collapse_status_events": inp.collapsed(),
     }
+    if marts_dir is None:
+        tables.update(
+            {
+                "application_funnel_stages": inp.funnel(),
+                "application_fact": inp.fact(as_of),
+                "event_fact": inp.event_fact(),
+                "product_dimension": inp.products,
+            }
+        )
+    else:
+        store = TableStore(spark, marts_dir)
+        tables.update(
+            {
+                "application_funnel_stages": store.read(FUNNEL_TABLE),
+                "application_fact": store.read(FACT_TABLE),
+                "event_fact": store.read(EVENT_FACT_TABLE),
+                "product_dimension": store.read(PRODUCT_TABLE),
+            }
+        )
     return checks.check_report(tables, checks.declared_checks())
 
 

@@ -144,9 +144,16 @@ def test_volume_anomaly_quiet(fact):
     assert checks.check_volume_anomaly(fact, "submitted_at").count() == 0
 
 
-def test_check_report_two_warnings(spark, workdir):
+@pytest.mark.parametrize("stored", [False, True])
+def test_check_report_two_warnings(spark, workdir, stored):
+    from funnelkit.plans import builds
+
     folder = scenarios.write_tables(spark, f"{workdir}/raw")
-    report = jobs.quality_check_report(spark, folder, as_of=AS_OF, out_dir=f"{workdir}/marts").collect()
+    marts = None
+    if stored:
+        marts = f"{workdir}/marts"
+        builds.full_build(spark, folder, out_dir=marts, as_of=AS_OF)
+    report = jobs.quality_check_report(spark, folder, as_of=AS_OF, marts_dir=marts).collect()
     assert len(report) == 50
     status = {}
     for r in report:
