@@ -12,11 +12,24 @@ def _read(name: str) -> str:
     return resources.files("funnelkit.plans").joinpath("sql", f"{name}.sql").read_text()
 
 
+def _strip_comments(text: str) -> str:
+    return "\n".join(line for line in text.splitlines() if not line.lstrip().startswith("--")).strip()
+
+
 def load(name: str) -> str:
     """The complete statement for ``name``: the shared staging and mart CTEs of
-    ``_staging.sql`` followed by the query's own SELECT."""
-    shared = "\n".join(line for line in _read("_staging").splitlines() if not line.startswith("--"))
-    return "WITH " + shared.strip() + "\n" + _read(name)
+    ``_staging.sql``, any further CTEs the query's file adds (a file may start
+    with ``, name AS (...)``), then the query's own SELECT."""
+    raw = _read(name)
+    own = _strip_comments(raw)
+    # A first line "-- with NAME" pulls in the further shared CTEs of NAME.sql.
+    first = raw.splitlines()[0] if raw else ""
+    if first.startswith("-- with "):
+        own = _strip_comments(_read(first[len("-- with "):].strip())) + "\n" + own
+    shared = _strip_comments(_read("_staging"))
+    if not own.startswith(","):
+        own = "\n" + own
+    return "WITH " + shared + own
 
 
 def queries() -> dict[str, str]:
