@@ -133,9 +133,11 @@ def event_fact(events: DataFrame, apps: DataFrame, hot_rows: int | None = None)
     An event joins every application record of its id, so all events of one
     application are repeated by the same factor ``c`` (the number of records, or
     1 for orphans). Events are therefore numbered once, skew-safely, before the
-    join, and the joined copy ``j`` of event ``s`` gets ``(s - 1) * c + j``; the
-    copies of one event are tied in the order, so their relative numbering is
-    free. This keeps the hot application out of a single window task.
+    join, and the joined copy ``j`` of event ``s`` gets ``(s - 1) * c + j``. The
+    copies of one event are tied in the order; they are numbered by the
+    record's (product_type, channel), NULLs first, so the result is
+    deterministic up to identical rows. This keeps the hot application out of a
+    single window task.
     """
     numbered = sequence_within(
         events, "application_id", event_sequence_key(), seq_col="__eseq", hot_rows=hot_rows
@@ -143,7 +145,7 @@ def event_fact(events: DataFrame, apps: DataFrame, hot_rows: int | None = None)
     copies = sequence_within(
         apps.select("application_id", "product_type", "channel"),
         "application_id",
-        F.lit(0),
+        F.struct("product_type", "channel"),
         seq_col="__copy",
         size_col="__copies",
         hot_rows=hot_rows,
