@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from funnelkit.functions import event_order_key
+from funnelkit.functions import event_order_key, event_sequence_key
+from funnelkit.operators.sequencing import sequence_within
 from funnelkit.spec import DEFAULT_SPEC, FunnelSpec
 
 
@@ -107,9 +108,6 @@ def sequence_events(events: DataFrame, hot_rows: int | None = None) -> DataFrame
     """Each event numbered from 1 within its application (``event_sequence_number``)
     by time ascending, NULL times last, then event id; repeats included. Skew-safe
     (see ``operators.sequencing``)."""
-    from funnelkit.functions import event_sequence_key
-    from funnelkit.operators.sequencing import sequence_within
-
     return sequence_within(
         events, "application_id", event_sequence_key(), seq_col="event_sequence_number", hot_rows=hot_rows
     )

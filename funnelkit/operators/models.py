@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from funnelkit.operators.sizing import bounded_broadcast
 
-# Features known while an application is in flight.
-_CATEGORICAL = ("channel", "product_type", "current_status")
+# Categorical features known while an application is in flight. The current
+# status is not one: for closed applications it is the outcome itself.
+_CATEGORICAL = ("channel", "product_type")
 
 
 def _features(fact: DataFrame) -> DataFrame:
@@ -23,7 +24,7 @@ def _features(fact: DataFrame) -> DataFrame:
         "application_id",
         F.coalesce(F.col("channel"), F.lit("(none)")).alias("channel"),
         F.coalesce(F.col("product_type"), F.lit("(none)")).alias("product_type"),
-        F.coalesce(F.col("current_status"), F.lit("(none)")).alias("current_status"),
+        "current_status",
         F.coalesce(F.log1p(F.greatest(amt, F.lit(0.0))), F.lit(0.0)).alias("log_amount"),
         amt.isNull().cast("double").alias("amount_missing"),
         F.coalesce(F.col("hours_submitted_to_underwriting").cast("double"), F.lit(-1.0)).alias("uw_hours"),
@@ -39,9 +40,10 @@ def _features(fact: DataFrame) -> DataFrame:
 def funding_propensity(fact: DataFrame, max_iter: int = 50, reg: float = 0.01) -> DataFrame:
     """Fit a logistic regression of funding on closed (terminal) applications and
     score every in-flight application: ``application_id``, ``current_status``,
-    ``p_funded``. Features are channel, product and current status (one-hot),
-    log amount and its absence, underwriting hours, stages reached, decision
-    count and whether the final decision is an approval."""
+    ``p_funded``. Features are channel and product (one-hot), log amount and
+    its absence, underwriting hours, stages reached, decision count and whether
+    the latest decision is an approval; none of them encodes the outcome of a
+    closed application."""
     feats = _features(fact.where(F.col("application_id").isNotNull()))
     indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in _CATEGORICAL]
     encoder = OneHotEncoder(

@@ -17,7 +17,16 @@ from funnelkit.operators.incremental import recently_active
 from funnelkit.operators.marts import application_fact as build_application_fact
 from funnelkit.operators.marts import event_fact as build_event_fact
 from funnelkit.operators.sizing import bounded_broadcast
-from funnelkit.plans.builds import PREVIOUS_RECEIVED_BEFORE, refreshed_funnel_stages
+from funnelkit.plans.builds import (
+    EVENT_FACT_TABLE,
+    FACT_TABLE,
+    FUNNEL_TABLE,
+    PREVIOUS_RECEIVED_BEFORE,
+    PRODUCT_TABLE,
+    incremental_refresh,
+    refreshed_funnel_stages,
+)
+from funnelkit.sources.tables import TableStore
 from funnelkit.plans.inputs import AS_OF, Inputs
 from funnelkit.spec import DEFAULT_SPEC, FUNNEL_COLUMNS
 
@@ -165,8 +174,6 @@ def restate_stale_flags(
 ) -> DataFrame:
     """Stale flags of the stored in-flight rows, restated at a later moment. The
     stored fact is the one an incremental refresh leaves behind."""
-    from funnelkit.plans.builds import incremental_refresh
-
     stored = incremental_refresh(spark, data_dir, out_dir=out_dir)
     return reports.restate_stale_flags(stored, as_of)
 
@@ -415,9 +422,6 @@ def quality_check_report(
     stored snapshots, as after a build. Without it they stay lazy: each check
     plans only the columns it reads, so most checks need just the cheap key and
     time aggregates of the event log rather than a whole mart."""
-    from funnelkit.plans.builds import EVENT_FACT_TABLE, FACT_TABLE, FUNNEL_TABLE, PRODUCT_TABLE
-    from funnelkit.sources.tables import TableStore
-
     inp = Inputs(spark, data_dir)
     tables = {
         "stage_applications": inp.apps,
