@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from funnelkit.functions import as_of_literal
 from funnelkit.operators.eventlog import funnel_stages
 from funnelkit.operators.marts import application_fact
+from funnelkit.operators.sizing import MAX_BROADCAST_KEYS, has_at_most
 from funnelkit.sources.upsert import merge_upsert, sync_columns
 from funnelkit.schemas import APPLICATION_FACT
 from funnelkit.spec import DEFAULT_SPEC, FunnelSpec
@@ -42,6 +43,19 @@ def recently_active(events: DataFrame, target: DataFrame | None, lookback: timed
     return ids.select("application_id").distinct()
 
 
+def funnel_for_keys(events: DataFrame, keys: DataFrame, spec: FunnelSpec = DEFAULT_SPEC) -> DataFrame:
+    """Funnel rows of the applications in ``keys``, each from its whole history.
+
+    A key set proven small by a bounded count is broadcast and filters the log
+    before the aggregation. A larger one is applied after it: the aggregation
+    is then partial on every map task, which shuffles far fewer bytes than
+    moving every event of the selected applications and cannot put a hot
+    application's history into a single task."""
+    if has_at_most(keys, MAX_BROADCAST_KEYS):
+        return funnel_stages(events.join(F.broadcast(keys), "application_id", "left_semi"), spec)
+    return funnel_stages(events, spec).join(keys, "application_id", "left_semi")
+
+
 def refresh_funnel(
     events: DataFrame,
     target: DataFrame | None,
@@ -51,8 +65,7 @@ def refresh_funnel(
     """The stored funnel with recently active applications recomputed from their
     whole history and upserted; other rows stay as stored."""
     active = recently_active(events, target, lookback)
-    history = events.join(active, "application_id", "left_semi")
-    fresh = funnel_stages(history, spec)
+    fresh = funnel_for_keys(events, active, spec)
     if target is None:
         return fresh
     return merge_upsert(target.select(*fresh.columns), fresh, "application_id")

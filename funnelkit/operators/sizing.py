@@ -8,11 +8,18 @@ from pyspark.sql import functions as F
 # Largest row count broadcast on the strength of a count check.
 MAX_BROADCAST_ROWS = 100_000
 
+# Largest key set (one id string per row) broadcast to filter a large table.
+MAX_BROADCAST_KEYS = 2_000_000
+
+
+def has_at_most(df: DataFrame, max_rows: int) -> bool:
+    """Whether ``df`` has at most ``max_rows`` rows, counting no further."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
 
 def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """``df`` marked for broadcast when it has at most ``max_rows`` rows, checked
     with a bounded count; otherwise ``df`` unchanged, leaving the join strategy
     to the planner and adaptive execution. Meant for dimension tables such as
     the product catalogue."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    return F.broadcast(df) if has_at_most(df, max_rows) else df

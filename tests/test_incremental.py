@@ -117,3 +117,15 @@ def test_fact_refresh_keeps_untouched_rows_and_stale_flags(spark, staged, workdi
     # Only the keys active near the mark are rebuilt with the new as-of.
     assert after["APP-0005"]["is_stale"] == before["APP-0005"]["is_stale"]
     assert after["APP-0008"]["is_stale"] is False
+
+
+def test_both_key_set_paths_agree(spark, staged, monkeypatch):
+    import funnelkit.operators.incremental as inc
+
+    _, events, _ = staged
+    keys = events.where(F.col("application_id") <= "APP-0010").select("application_id").distinct()
+    small = inc.funnel_for_keys(events, keys)
+    monkeypatch.setattr(inc, "MAX_BROADCAST_KEYS", 0)
+    large = inc.funnel_for_keys(events, keys)
+    assert rows(small) == rows(large)
+    assert len(rows(small)) == 10
