@@ -140,7 +140,7 @@ def weekly_cohort_conversion(fact: DataFrame) -> DataFrame:
     """Funnel progress of weekly submission cohorts (weeks start on Monday)."""
     return (
         fact.where(F.col("submitted_at").isNotNull())
-        .groupBy(F.date_trunc("week", F.col("submitted_at")).cast("date").alias("cohort_week"))
+        .groupBy(F.trunc(F.to_date("submitted_at"), "week").alias("cohort_week"))
         .agg(
             F.count(F.lit(1)).alias("submitted"),
             _n_if(F.col("underwriting_started_at").isNotNull()).alias("reached_underwriting"),
@@ -165,7 +165,7 @@ def time_to_fund_curve(fact: DataFrame, days: tuple[int, ...] = (1, 7, 14, 30))
     }
     return (
         fact.where(F.col("submitted_at").isNotNull())
-        .groupBy(F.date_trunc("month", F.col("submitted_at")).cast("date").alias("cohort_month"))
+        .groupBy(F.trunc(F.to_date("submitted_at"), "month").alias("cohort_month"))
         .agg(
             F.count(F.lit(1)).alias("applications"),
             *[v.alias(k) for k, v in within.items()],
@@ -213,7 +213,7 @@ def decline_reason_trend(fact: DataFrame) -> DataFrame:
     per = (
         fact.where(F.col("is_declined") & F.col("final_decision_at").isNotNull())
         .groupBy(
-            F.date_trunc("month", F.col("final_decision_at")).cast("date").alias("decision_month"),
+            F.trunc(F.to_date("final_decision_at"), "month").alias("decision_month"),
             "final_decline_reason_code",
         )
         .agg(F.count(F.lit(1)).alias("declined_applications"))
@@ -416,7 +416,7 @@ def decision_turnaround_by_product(fact: DataFrame) -> DataFrame:
         fact.where(F.col("first_decisioned_at").isNotNull())
         .groupBy(
             "product_type",
-            F.date_trunc("month", F.col("first_decisioned_at")).cast("date").alias("decision_month"),
+            F.trunc(F.to_date("first_decisioned_at"), "month").alias("decision_month"),
         )
         .agg(
             F.count(F.lit(1)).alias("decided_applications"),
