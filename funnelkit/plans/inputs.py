@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-from functools import cached_property
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +10,7 @@ from pyspark.sql import functions as F
 from funnelkit.operators.eventlog import collapse_status_events, funnel_stages
 from funnelkit.operators.marts import application_fact, event_fact
 from funnelkit.operators.staging import stage_applications, stage_events, stage_products
-from funnelkit.sources.raw import load_raw_tables
+from funnelkit.sources.raw import raw_table_path, read_raw_table
 
 # Default reporting moment of the marts.
 AS_OF = "2026-07-15 00:00:00"
@@ -19,24 +18,33 @@ AS_OF = "2026-07-15 00:00:00"
 
 @dataclass
 class Inputs:
+    """The raw tables under ``data_dir``, each read (and checked against its
+    declared schema) on first use only."""
+
     spark: SparkSession
     data_dir: str
+    _tables: dict[str, DataFrame] = field(default_factory=dict, repr=False)
+
+    def table(self, name: str) -> DataFrame:
+        if name not in self._tables:
+            self._tables[name] = read_raw_table(self.spark, raw_table_path(self.data_dir, name), name)
+        return self._tables[name]
 
-    @cached_property
+    @property
     def raw(self) -> dict[str, DataFrame]:
-        return load_raw_tables(self.spark, self.data_dir)
+        return {name: self.table(name) for name in ("loan_products", "loan_applications", "status_events")}
 
     @property
     def raw_apps(self) -> DataFrame:
-        return self.raw["loan_applications"]
+        return self.table("loan_applications")
 
     @property
     def raw_events(self) -> DataFrame:
-        return self.raw["status_events"]
+        return self.table("status_events")
 
     @property
     def raw_products(self) -> DataFrame:
-        return self.raw["loan_products"]
+        return self.table("loan_products")
 
     @property
     def apps(self) -> DataFrame:

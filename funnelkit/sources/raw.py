@@ -8,6 +8,7 @@ Only footers are consulted for the check, so it costs no data scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from funnelkit.schemas import RAW_TABLES
@@ -41,10 +42,13 @@ def check_schema(name: str, found: T.StructType, declared: T.StructType) -> None
 def read_raw_table(
     spark: SparkSession, path: str, name: str, schema: T.StructType | None = None
 ) -> DataFrame:
-    """Read one raw Parquet table with its declared schema (nothing inferred)."""
+    """Read one raw Parquet table with its declared schema (nothing inferred):
+    the stored column types must equal the declared ones, and the result has
+    exactly the declared columns in the declared order."""
     declared = schema if schema is not None else RAW_TABLES[name]
-    check_schema(name, spark.read.parquet(path).schema, declared)
-    return spark.read.schema(declared).parquet(path)
+    df = spark.read.parquet(path)
+    check_schema(name, df.schema, declared)
+    return df.select(*[F.col(f.name) for f in declared.fields])
 
 
 def load_raw_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
