@@ -161,14 +161,22 @@ def check_volume_anomaly(
 
 @dataclass(frozen=True)
 class Check:
-    """One declared check: a name, the relation it guards, its severity and
-    either a row predicate that marks violations (``violates``) or a function
-    returning the violations of the relation set (``violations``)."""
+    """One declared check on a named relation, with its severity. Exactly one
+    of the rule fields is set:
+
+    * ``violates``: a row predicate; failures are the rows where it is true.
+    * ``unique``: a column; failures are its non-NULL values occurring twice.
+    * ``accepted``: (column, values); failures are its non-NULL values outside
+      ``values``.
+    * ``violations``: a function of the relation set returning violating rows.
+    """
 
     name: str
     relation: str
     severity: str
     violates: Column | None = None
+    unique: str | None = None
+    accepted: tuple[str, tuple[str, ...]] | None = None
     violations: object | None = None
 
 
@@ -182,16 +190,10 @@ def declared_checks(spec: FunnelSpec = DEFAULT_SPEC) -> list[Check]:
         return Check(f"not_null_{rel}_{col}", rel, "error", violates=c(col).isNull())
 
     def uq(rel: str, col: str) -> Check:
-        return Check(f"unique_{rel}_{col}", rel, "error", violations=lambda t, r=rel, k=col: check_unique(t[r], k))
+        return Check(f"unique_{rel}_{col}", rel, "error", unique=col)
 
     def av(rel: str, col: str, values: Sequence[str]) -> Check:
-        vals = list(values)
-        return Check(
-            f"accepted_values_{rel}_{col}",
-            rel,
-            "error",
-            violations=lambda t, r=rel, k=col, v=vals: check_accepted_values(t[r], k, v),
-        )
+        return Check(f"accepted_values_{rel}_{col}", rel, "error", accepted=(col, tuple(values)))
 
     # Staged applications.
     checks += [uq("stage_applications", "application_id"), nn("stage_applications", "application_id")]
@@ -310,52 +312,79 @@ def declared_checks(spec: FunnelSpec = DEFAULT_SPEC) -> list[Check]:
     return checks
 
 
+def _relation_failures(df: DataFrame, items: list[tuple[int, Check]]) -> DataFrame:
+    """Failure counts of all row, unique and accepted-values checks of one
+    relation from a single pass: one aggregation over GROUPING SETS of the
+    empty set (row predicates) and each checked column (its value counts).
+    Returns (position, failures) rows."""
+    group_cols = []
+    for _, chk in items:
+        col = chk.unique or (chk.accepted[0] if chk.accepted else None)
+        if col and col not in group_cols:
+            group_cols.append(col)
+    row_checks = [(i, chk) for i, chk in items if chk.violates is not None]
+    aggs = [F.count(F.lit(1)).alias("__n")] + [
+        F.count_if(F.coalesce(chk.violates, F.lit(False))).alias(f"__c{i}") for i, chk in row_checks
+    ]
+    if group_cols:
+        sets = [[]] + [[c] for c in group_cols]
+        grouped = df.groupingSets(sets, *group_cols).agg(F.grouping_id().alias("__gid"), *aggs)
+    else:
+        grouped = df.agg(F.lit(0).alias("__gid"), *aggs)
+    m = len(group_cols)
+    whole = (1 << m) - 1
+
+    def only(col: str) -> Column:
+        # grouping_id has a bit per column, set when the column is aggregated away.
+        return F.col("__gid") == F.lit(whole ^ (1 << (m - 1 - group_cols.index(col))))
+
+    per_check = []
+    for i, chk in items:
+        if chk.violates is not None:
+            expr = F.sum(F.when(F.col("__gid") == F.lit(whole), F.col(f"__c{i}")))
+        elif chk.unique:
+            c = F.col(chk.unique)
+            expr = F.count_if(only(chk.unique) & c.isNotNull() & (F.col("__n") > 1))
+        else:
+            col, values = chk.accepted
+            c = F.col(col)
+            expr = F.count_if(only(col) & c.isNotNull() & ~c.isin(list(values)))
+        per_check.append(F.struct(F.lit(i).alias("position"), F.coalesce(expr, F.lit(0)).cast("long").alias("failures")))
+    return grouped.agg(F.array(*per_check).alias("r")).select(F.explode("r").alias("r")).select("r.*")
+
+
 def check_report(tables: dict[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
-    """One row per check: name, relation, severity, failures and status
-    (pass, warn or error). Row-level checks of one relation share one
-    aggregation; the others are counted one by one and unioned."""
+    """One row per check: name, relation, severity, failures and status (pass,
+    warn or error). Row, unique and accepted-values checks of one relation share
+    one pass over it; checks that join relations are counted one by one."""
     spark = next(iter(tables.values())).sparkSession
     parts: list[DataFrame] = []
     by_relation: dict[str, list[tuple[int, Check]]] = {}
     for i, chk in enumerate(checks):
-        if chk.violates is not None:
+        if chk.violations is None:
             by_relation.setdefault(chk.relation, []).append((i, chk))
         else:
             parts.append(
-                chk.violations(tables)
-                .agg(F.count(F.lit(1)).alias("failures"))
-                .select(
-                    F.lit(i).alias("position"),
-                    F.lit(chk.name).alias("check_name"),
-                    F.lit(chk.relation).alias("relation"),
-                    F.lit(chk.severity).alias("severity"),
-                    F.col("failures").cast("long"),
-                )
+                chk.violations(tables).agg(F.count(F.lit(1)).cast("long").alias("failures"))
+                .select(F.lit(i).alias("position"), "failures")
             )
     for rel, items in by_relation.items():
-        counts = tables[rel].agg(
-            *[F.count_if(F.coalesce(chk.violates, F.lit(False))).alias(f"c{i}") for i, chk in items]
-        )
-        rows = F.array(
-            *[
-                F.struct(
-                    F.lit(i).alias("position"),
-                    F.lit(chk.name).alias("check_name"),
-                    F.lit(chk.relation).alias("relation"),
-                    F.lit(chk.severity).alias("severity"),
-                    F.col(f"c{i}").cast("long").alias("failures"),
-                )
-                for i, chk in items
-            ]
-        )
-        parts.append(counts.select(F.explode(rows).alias("r")).select("r.*"))
-    out = parts[0]
+        parts.append(_relation_failures(tables[rel], items))
+    counts = parts[0]
     for p in parts[1:]:
-        out = out.unionByName(p)
+        counts = counts.unionByName(p)
+    meta = spark.createDataFrame(
+        [(i, c.name, c.relation, c.severity) for i, c in enumerate(checks)],
+        "position int, check_name string, relation string, severity string",
+    )
     status = (
         F.when(F.col("failures") == 0, F.lit("pass"))
         .when(F.col("severity") == "warn", F.lit("warn"))
         .otherwise(F.lit("error"))
     )
-    del spark
-    return out.withColumn("status", status).orderBy("position").drop("position")
+    return (
+        meta.join(counts, "position")
+        .withColumn("status", status)
+        .orderBy("position")
+        .select("check_name", "relation", "severity", "failures", "status")
+    )

@@ -6,21 +6,19 @@ retry-storm application holding a large share of the log would then be a single
 straggler task that also has to sort all of its rows. Here the groups are split
 in two:
 
-* Ordinary keys (at most ``hot_rows`` rows) use the plain window.
-* Hot keys (more than ``hot_rows`` rows) are range-partitioned on
-  ``(key, order)``, which cuts a hot key into contiguous pieces of bounded size.
-  The pieces are checkpointed once, each is windowed on its own, and a small
-  per-piece summary (row count,
-  last row's values, any-flags), at most one row per partition and hot key, is
-  broadcast back to stitch the pieces into exact group-wide results.
-
-By default ``hot_rows`` is the row count divided by the shuffle partition count
-(at least ``MIN_HOT_ROWS``), so there are fewer hot keys than partitions: the
-hot-key list collected to the driver and the broadcast piece summary both have
-a proven size bound. When no key is hot, the plain window is the whole plan and
-its output stays hash-partitioned on the key, so a following join or
-aggregation on the same key needs no new shuffle. The NULL key is an ordinary
-group value throughout.
+* Hot keys, the largest groups above ``hot_rows`` rows (default
+  ``MIN_HOT_ROWS``), at most one per shuffle partition, are range-partitioned on
+  ``(key, order)``, which cuts each into contiguous pieces of bounded size. The
+  piece ids are checkpointed once, each piece is windowed on its own, and a
+  small per-piece summary (row count, last row's values, any-flags), one row per
+  piece, is broadcast back to stitch the pieces into exact group-wide results.
+* All other keys use the plain window; none holds more rows than a hot key.
+
+The hot-key list collected to the driver and the broadcast piece summary both
+have a proven size bound (the partition count, and partitions plus hot keys).
+When no key is hot, the plain window is the whole plan and its output stays
+hash-partitioned on the key, so a following join or aggregation on the same key
+needs no new shuffle. The NULL key is an ordinary group value throughout.
 """
 
 from __future__ import annotations
@@ -81,15 +79,11 @@ def sequence_within(
     base = df.withColumn(_ORD, order)
 
     counts = base.groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
-    if hot_rows is None:
-        total = counts.agg(F.sum("__n").alias("__total"))
-        limit = F.greatest(F.ceil(total.scalar() / F.lit(parts)), F.lit(MIN_HOT_ROWS))
-    else:
-        limit = F.lit(hot_rows)
-    # Fewer than ``parts`` keys can exceed total / parts rows, so this collect is
-    # bounded by the partition count. With an explicit ``hot_rows`` the largest
-    # ``parts`` keys are split; any others take the (equally exact) plain window.
-    over = counts.where(F.col("__n") > limit).orderBy(F.desc("__n")).limit(parts)
+    limit = hot_rows if hot_rows is not None else MIN_HOT_ROWS
+    # The largest groups above the limit, at most ``parts`` of them: one top-k
+    # job, and a collect bounded by the partition count. Groups left out take
+    # the (equally exact) plain window.
+    over = counts.where(F.col("__n") > F.lit(limit)).orderBy(F.desc("__n")).limit(parts)
     hot = [r[0] for r in over.select(key).collect()]
     if not hot:
         return _window_part(base, Window.partitionBy(key), seq_col, carry, any_before, size_col).drop(_ORD)

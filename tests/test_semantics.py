@@ -114,3 +114,32 @@ def test_anomaly_uses_observed_rows_not_calendar_days(spark):
     assert [r["row_count"] for r in flagged] == [50]
     assert checks.check_volume_anomaly(days([10, 10, 10, 50]), "t").count() == 0
     assert checks.check_volume_anomaly(days([9, 11, 10, 10, 50], gap_at=4), "t").count() == 1
+
+
+def test_batched_report_equals_individual_checks(spark, data_root):
+    from funnelkit.plans import jobs
+    from funnelkit.plans.inputs import Inputs
+
+    d = f"{data_root}/odd"
+    inp = Inputs(spark, d)
+    report = {r["check_name"]: r["failures"] for r in jobs.quality_check_report(spark, d).collect()}
+    tables = {
+        "stage_applications": inp.apps,
+        "stage_status_events": inp.events,
+        "application_fact": inp.fact(),
+        "event_fact": inp.event_fact(),
+    }
+    for chk in checks.declared_checks():
+        if chk.relation not in tables:
+            continue
+        t = tables[chk.relation]
+        if chk.unique:
+            want = checks.check_unique(t, chk.unique).count()
+        elif chk.accepted:
+            want = checks.check_accepted_values(t, chk.accepted[0], chk.accepted[1]).count()
+        elif chk.violates is not None:
+            want = t.where(F.coalesce(chk.violates, F.lit(False))).count()
+        else:
+            want = chk.violations(dict(tables, product_dimension=inp.products, collapse_status_events=inp.collapsed())).count()
+        assert report[chk.name] == want, chk.name
+    assert sum(1 for v in report.values() if v) >= 10
