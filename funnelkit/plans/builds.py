@@ -9,6 +9,7 @@ which also cuts the lineage between steps.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -61,14 +62,22 @@ def write_marts(
     spec: FunnelSpec = DEFAULT_SPEC,
     with_event_fact: bool = True,
 ) -> DataFrame:
-    """Write funnel stages, product dimension, application fact and (unless
-    ``with_event_fact`` is false) event fact, in that order, and return the
-    stored application fact."""
-    funnel = store.write(FUNNEL_TABLE, funnel_stages(events, spec))
-    dim = store.write(PRODUCT_TABLE, products)
-    fact = store.write(FACT_TABLE, application_fact(apps, funnel, dim, as_of, spec))
-    if with_event_fact:
-        store.write(EVENT_FACT_TABLE, event_fact(events, apps))
+    """Write funnel stages, product dimension and application fact, in that
+    order, and (unless ``with_event_fact`` is false) the event fact, and return
+    the stored application fact.
+
+    The event fact depends on none of the others, so its job runs concurrently
+    with the funnel-to-fact chain; each table still commits on its own, and an
+    error in either is raised after both have finished."""
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        side = None
+        if with_event_fact:
+            side = pool.submit(lambda: store.write(EVENT_FACT_TABLE, event_fact(events, apps)))
+        funnel = store.write(FUNNEL_TABLE, funnel_stages(events, spec))
+        dim = store.write(PRODUCT_TABLE, products)
+        fact = store.write(FACT_TABLE, application_fact(apps, funnel, dim, as_of, spec))
+        if side is not None:
+            side.result()
     return fact
 
 
