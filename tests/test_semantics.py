@@ -143,3 +143,39 @@ def test_batched_report_equals_individual_checks(spark, data_root):
             want = chk.violations(dict(tables, product_dimension=inp.products, collapse_status_events=inp.collapsed())).count()
         assert report[chk.name] == want, chk.name
     assert sum(1 for v in report.values() if v) >= 10
+
+
+def test_creation_gap_tolerance(spark):
+    from funnelkit.operators.eventlog import collapse_status_events
+
+    created = T(2026, 6, 1, 9, 0)
+    rows = [("A5", T(2026, 6, 1, 9, 5)), ("A6", T(2026, 6, 1, 9, 6)), ("AM6", T(2026, 6, 1, 8, 54))]
+    apps = stage_applications(
+        spark.createDataFrame([(a, "C", "p", "web", None, created, None) for a, _ in rows], LOAN_APPLICATIONS)
+    )
+    e = ev(spark, [(f"E{a}", a, "SUBMITTED", t, None, None) for a, t in rows])
+    got = {r["application_id"]: r["gap_minutes"] for r in checks.check_created_matches_submitted(apps, collapse_status_events(e)).collect()}
+    assert got == {"A6": 6, "AM6": -6}
+
+
+def test_exit_contradictions_are_reported(spark):
+    e = ev(
+        spark,
+        [
+            ("E1", "F1", "DECISIONED", T(2026, 6, 1), "DECLINED", "FRAUD_FLAG"),
+            ("E2", "F1", "FUNDED", T(2026, 6, 2), None, None),
+            ("E3", "W1", "DECISIONED", T(2026, 6, 1), "DECLINED", None),
+            ("E4", "W1", "WITHDRAWN", T(2026, 6, 2), None, None),
+            ("E5", "R1", "DECISIONED", T(2026, 6, 1), "DECLINED", "DTI_TOO_HIGH"),
+            ("E6", "R1", "DECISIONED", T(2026, 6, 3), "DECLINED", None),
+        ],
+    )
+    apps = stage_applications(
+        spark.createDataFrame([(a, "C", "p", "web", None, T(2026, 6, 1), None) for a in ("F1", "W1", "R1")], LOAN_APPLICATIONS)
+    )
+    prods = stage_products(spark.createDataFrame([("p", "P", "c", 1, 2, True)], LOAN_PRODUCTS))
+    fact = application_fact(apps, funnel_stages(e), prods, "2026-07-01 00:00:00")
+    assert [r["application_id"] for r in checks.check_funded_not_declined(fact).collect()] == ["F1"]
+    assert [r["application_id"] for r in checks.check_exclusive_exits(fact).collect()] == ["W1"]
+    # R1's latest decision has no reason, although an earlier one had.
+    assert sorted(r["application_id"] for r in checks.check_decline_has_reason(fact).collect()) == ["R1", "W1"]
