@@ -52,6 +52,7 @@ def funnel_for_keys(events: DataFrame, keys: DataFrame, spec: FunnelSpec = DEFAU
     moving every event of the selected applications and cannot put a hot
     application's history into a single task."""
     if has_at_most(keys, MAX_BROADCAST_KEYS):
+        # Proven by the count just taken: at most MAX_BROADCAST_KEYS ids.
         return funnel_stages(events.join(F.broadcast(keys), "application_id", "left_semi"), spec)
     return funnel_stages(events, spec).join(keys, "application_id", "left_semi")
 

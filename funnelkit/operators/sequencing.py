@@ -166,6 +166,8 @@ def _hot_part(
         stitched["__size"] = F.sum("__pn").over(Window.partitionBy(key)).cast("long")
     summary = summary.withColumns(stitched).select(key, _PIECE, *stitched.keys())
 
+    # Broadcast bound: one row per (hot key, piece), and a hot key's pieces are
+    # range partitions, so at most ``parts + len(hot keys)`` <= 2 * parts rows.
     joined = _keyed_join(local, F.broadcast(summary), [key, _PIECE], "inner")
     first_in_piece = F.col("__lseq") == F.lit(1)
     cols: dict[str, Column] = {seq_col: (F.col("__lseq") + F.col("__offset")).cast("long")}
