@@ -7,7 +7,8 @@ straggler task that also has to sort all of its rows. Here the groups are split
 in two:
 
 * Hot keys, the largest groups above ``hot_rows`` rows (default
-  ``MIN_HOT_ROWS``), at most one per shuffle partition, are range-partitioned on
+  ``MIN_HOT_ROWS``), at most one per shuffle partition and ``MAX_HOT_KEYS`` in
+  all, are range-partitioned on
   ``(key, order)``, which cuts each into contiguous pieces of bounded size. The
   piece ids are checkpointed once, each piece is windowed on its own, and a
   small per-piece summary (row count, last row's values, any-flags), one row per
@@ -33,6 +34,9 @@ from funnelkit.sources.tables import work_root
 # A group smaller than this is never split: one task orders it quickly.
 MIN_HOT_ROWS = 1_000_000
 
+# Most keys split in one call, whatever the partition count.
+MAX_HOT_KEYS = 10_000
+
 _ORD = "__ord"
 _PIECE = "__piece"
 
@@ -80,10 +84,10 @@ def sequence_within(
 
     counts = base.groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
     limit = hot_rows if hot_rows is not None else MIN_HOT_ROWS
-    # The largest groups above the limit, at most ``parts`` of them: one top-k
-    # job, and a collect bounded by the partition count. Groups left out take
-    # the (equally exact) plain window.
-    over = counts.where(F.col("__n") > F.lit(limit)).orderBy(F.desc("__n")).limit(parts)
+    # The largest groups above the limit, at most min(parts, MAX_HOT_KEYS) of
+    # them: one top-k job and a bounded collect. Groups left out take the
+    # (equally exact) plain window.
+    over = counts.where(F.col("__n") > F.lit(limit)).orderBy(F.desc("__n")).limit(min(parts, MAX_HOT_KEYS))
     hot = [r[0] for r in over.select(key).collect()]
     if not hot:
         return _window_part(base, Window.partitionBy(key), seq_col, carry, any_before, size_col).drop(_ORD)
