@@ -8,15 +8,15 @@ in two:
 
 * Hot keys, the largest groups above ``hot_rows`` rows (default
   ``MIN_HOT_ROWS``), at most one per shuffle partition and ``MAX_HOT_KEYS`` in
-  all, are range-partitioned on
-  ``(key, order)``, which cuts each into contiguous pieces of bounded size. The
-  piece ids are checkpointed once, each piece is windowed on its own, and a
-  small per-piece summary (row count, last row's values, any-flags), one row per
-  piece, is broadcast back to stitch the pieces into exact group-wide results.
+  all, are range-partitioned on ``(key, order)``, which cuts each into
+  contiguous pieces of bounded size. The piece ids are checkpointed once, each
+  piece is windowed on its own, and a small per-piece summary (row count, last
+  row's values, any-flags), one row per piece, is broadcast back to stitch the
+  pieces into exact group-wide results.
 * All other keys use the plain window; none holds more rows than a hot key.
 
 The hot-key list collected to the driver and the broadcast piece summary both
-have a proven size bound (the partition count, and partitions plus hot keys).
+have a proven size bound (``MAX_HOT_KEYS``, and partitions plus hot keys).
 When no key is hot, the plain window is the whole plan and its output stays
 hash-partitioned on the key, so a following join or aggregation on the same key
 needs no new shuffle. The NULL key is an ordinary group value throughout.
