@@ -4,7 +4,7 @@ forecast and a stratified audit sample. Training and scoring run on Spark
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -33,18 +33,15 @@ def _features(fact: DataFrame) -> DataFrame:
         F.coalesce(F.col("decision_count").cast("double"), F.lit(0.0)).alias("decisions"),
         F.coalesce((F.col("final_decision_outcome") == F.lit("APPROVED")).cast("double"), F.lit(0.0)).alias("approved"),
         F.coalesce(F.col("is_funded").cast("double"), F.lit(0.0)).alias("label"),
-        "is_terminal",
     )
 
 
-def funding_propensity(fact: DataFrame, max_iter: int = 50, reg: float = 0.01) -> DataFrame:
-    """Fit a logistic regression of funding on closed (terminal) applications and
-    score every in-flight application: ``application_id``, ``current_status``,
-    ``p_funded``. Features are channel and product (one-hot), log amount and
-    its absence, underwriting hours, stages reached, decision count and whether
-    the latest decision is an approval; none of them encodes the outcome of a
-    closed application."""
-    feats = _features(fact.where(F.col("application_id").isNotNull()))
+def fit_funding_model(closed: DataFrame, max_iter: int = 50, reg: float = 0.01) -> PipelineModel:
+    """Fit the funding model (logistic regression in an MLlib pipeline) on fact
+    rows whose outcome is known. Features are channel and product (one-hot),
+    log amount and its absence, underwriting hours, stages reached, decision
+    count and whether the latest decision is an approval; none of them encodes
+    the outcome of a closed application."""
     indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in _CATEGORICAL]
     encoder = OneHotEncoder(
         inputCols=[f"{c}_ix" for c in _CATEGORICAL], outputCols=[f"{c}_oh" for c in _CATEGORICAL], handleInvalid="keep"
@@ -52,15 +49,26 @@ def funding_propensity(fact: DataFrame, max_iter: int = 50, reg: float = 0.01) -
     numeric = ["log_amount", "amount_missing", "uw_hours", "reached_uw", "reached_decision", "decisions", "approved"]
     assembler = VectorAssembler(inputCols=[f"{c}_oh" for c in _CATEGORICAL] + numeric, outputCol="features")
     lr = LogisticRegression(maxIter=max_iter, regParam=reg, labelCol="label", featuresCol="features")
-    model = Pipeline(stages=[*indexers, encoder, assembler, lr]).fit(feats.where(F.col("is_terminal")))
-    scored = model.transform(feats.where(~F.col("is_terminal")))
+    return Pipeline(stages=[*indexers, encoder, assembler, lr]).fit(_features(closed))
+
+
+def score_funding(model: PipelineModel, fact: DataFrame) -> DataFrame:
+    """``application_id``, ``current_status``, ``label`` and ``p_funded`` for
+    each fact row."""
+    scored = model.transform(_features(fact))
     return scored.select(
-        "application_id",
-        F.col("current_status"),
-        vector_to_array("probability")[1].alias("p_funded"),
+        "application_id", "current_status", "label", vector_to_array("probability")[1].alias("p_funded")
     )
 
 
+def funding_propensity(fact: DataFrame, max_iter: int = 50, reg: float = 0.01) -> DataFrame:
+    """Train on closed (terminal) applications and score every in-flight one:
+    ``application_id``, ``current_status``, ``p_funded``."""
+    known = fact.where(F.col("application_id").isNotNull())
+    model = fit_funding_model(known.where(F.col("is_terminal")), max_iter, reg)
+    return score_funding(model, known.where(~F.col("is_terminal"))).drop("label")
+
+
 def daily_submission_forecast(
     fact: DataFrame, horizon: int = 14, weeks: int = 8, z: float = 1.96
 ) -> DataFrame:

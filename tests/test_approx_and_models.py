@@ -83,3 +83,30 @@ def test_sample_is_reproducible_and_stratified(spark, data_root):
     assert a == b and len(a) > 0
     strata = models.stratified_audit_sample(fact, per_stratum=10).groupBy("channel", "outcome").count().collect()
     assert all(r["count"] <= 40 for r in strata)
+
+
+def test_funding_model_held_out_auc(spark, data_root):
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator
+
+    fact = Inputs(spark, f"{data_root}/sf0.01").fact().where(F.col("is_terminal") & F.col("application_id").isNotNull())
+    fold = F.abs(F.xxhash64("application_id")) % 5
+    model = models.fit_funding_model(fact.where(fold != 0))
+    held_out = models.score_funding(model, fact.where(fold == 0))
+    auc = BinaryClassificationEvaluator(rawPredictionCol="p_funded", labelCol="label").evaluate(held_out)
+    assert auc > 0.8
+
+
+def test_forecast_held_out_error(spark, data_root):
+    fact = Inputs(spark, f"{data_root}/sf0.1").fact()
+    train = fact.where(F.col("submitted_at") < F.lit("2026-06-01").cast("timestamp_ntz"))
+    forecast = {r["day"]: r["forecast"] for r in models.daily_submission_forecast(train).collect()}
+    actual = {
+        r["day"]: r["n"]
+        for r in fact.where(F.col("submitted_at").isNotNull())
+        .groupBy(F.to_date("submitted_at").alias("day"))
+        .agg(F.count(F.lit(1)).alias("n"))
+        .collect()
+    }
+    errors = [abs(forecast[d] - actual.get(d, 0)) / max(actual.get(d, 0), 1) for d in forecast]
+    assert len(errors) == 14
+    assert float(np.median(errors)) < 0.2
