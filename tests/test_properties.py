@@ -68,3 +68,14 @@ def test_scale_conf_sizes_partitions():
     assert small["spark.sql.shuffle.partitions"] == "8"
     assert int(big["spark.sql.shuffle.partitions"]) == 409600
     assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"
+
+
+def test_command_line_runs_a_job(spark, data_root, workdir, capsys):
+    from funnelkit.__main__ import available, main
+
+    assert {"full_build", "report_funnel_conversion", "quality_check_report"} <= set(available())
+    assert main(["report_funnel_conversion", f"{data_root}/sf0.001"]) == 0
+    assert "pct_overall_conversion" in capsys.readouterr().out
+    out = f"{workdir}/result"
+    assert main(["unlisted_channels", f"{data_root}/sf0.001", "--write", out]) == 0
+    assert spark.read.parquet(out).columns == ["channel", "n_records"]
