@@ -224,3 +224,31 @@ def approx_daily_distinct_applicants(raw_apps: DataFrame, rsd: float = 0.01) ->
         .groupBy(F.to_date("created_at").alias("day"))
         .agg(F.count(F.lit(1)).alias("records"), F.greatest(est, F.lit(1)).alias("approx_applicants"))
     )
+
+
+def retry_storm_profile(staged_events: DataFrame, top: int = 20) -> DataFrame:
+    """Daily profile of the ``top`` busiest applications (most event rows, ties
+    by id): per application and calendar day of ``status_at`` (NULL its own
+    day), rows, retried sends (source ending in ``_retry``), distinct event ids
+    and decision rows. The ranking is the same top-k as ``busiest_applications``;
+    its ``top`` ids, collected once, filter the log before the daily
+    aggregation."""
+    timed = staged_events.where(F.col("application_id").isNotNull())
+    ranked = (
+        timed.groupBy("application_id")
+        .agg(F.count(F.lit(1)).alias("__events"))
+        .orderBy(F.desc("__events"), F.asc("application_id"))
+        .limit(top)
+    )
+    ids = [r["application_id"] for r in ranked.collect()]
+    retry = F.coalesce(F.col("event_source").endswith(RETRY_SUFFIX), F.lit(False))
+    return (
+        timed.where(F.col("application_id").isin(ids))
+        .groupBy("application_id", F.to_date("status_at").alias("day"))
+        .agg(
+            F.count(F.lit(1)).alias("events"),
+            F.count_if(retry).cast("long").alias("retried"),
+            F.count_distinct("event_id").alias("distinct_events"),
+            F.count_if(F.col("status") == F.lit("DECISIONED")).cast("long").alias("decisions"),
+        )
+    )

@@ -263,6 +263,10 @@ def busiest_applications(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.busiest_applications(Inputs(spark, data_dir).events)
 
 
+def retry_storm_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.retry_storm_profile(Inputs(spark, data_dir).events)
+
+
 def application_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.application_attributes(Inputs(spark, data_dir).raw_apps)
 
