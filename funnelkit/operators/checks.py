@@ -7,7 +7,7 @@ Row-level checks on one relation are batched into a single aggregation with one
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -177,7 +177,7 @@ class Check:
     violates: Column | None = None
     unique: str | None = None
     accepted: tuple[str, tuple[str, ...]] | None = None
-    violations: object | None = None
+    violations: Callable[[dict[str, DataFrame]], DataFrame] | None = None
 
 
 def declared_checks(spec: FunnelSpec = DEFAULT_SPEC) -> list[Check]:
