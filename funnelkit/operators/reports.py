@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from funnelkit.functions import as_of_literal, pct, round1
+from funnelkit.operators.sequencing import sequence_within
 from funnelkit.operators.sizing import bounded_broadcast
 from funnelkit.spec import DEFAULT_SPEC, FunnelSpec
 
@@ -425,3 +426,45 @@ def decision_turnaround_by_product(fact: DataFrame) -> DataFrame:
             round1(F.median(hours)).alias("median_hours_underwriting_to_decision"),
         )
     )
+
+
+def applicant_repeat_rate(fact: DataFrame, within: timedelta = timedelta(days=90)) -> DataFrame:
+    """Per channel of the declined record: final declines (with a decision time
+    and an applicant), how many were followed by an application record of the
+    same applicant created after the decision and at most ``within`` later, and
+    that share.
+
+    Creations and declines of an applicant form one time line; ordered from the
+    latest event backwards (a creation at the very decision time does not count
+    as later), the earliest later creation of each decline is a running minimum
+    over the rows before it. ``sequence_within`` computes it without putting a
+    frequent applicant (a broker) in one task and without pairing records."""
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    people = fact.where(F.col("applicant_id").isNotNull())
+    creates = people.where(F.col("created_at").isNotNull()).select(
+        "applicant_id",
+        F.col("created_at").alias("t"),
+        F.lit(0).alias("kind"),
+        F.lit(None).cast("string").alias("channel"),
+        F.col("created_at").alias("create_t"),
+    )
+    declines = people.where(F.col("is_declined") & F.col("final_decision_at").isNotNull()).select(
+        "applicant_id",
+        F.col("final_decision_at").alias("t"),
+        F.lit(1).alias("kind"),
+        "channel",
+        F.lit(None).cast("timestamp_ntz").alias("create_t"),
+    )
+    micros = F.timestamp_diff("MICROSECOND", epoch, F.col("t"))
+    latest_first = F.struct((-micros).alias("neg_t"), (-F.col("kind")).alias("neg_kind"))
+    timeline = sequence_within(
+        creates.unionByName(declines), "applicant_id", latest_first, min_before=["create_t"]
+    )
+    later = F.col("min_before_create_t")
+    reapplied = later.isNotNull() & (later <= F.col("t") + F.lit(within))
+    return (
+        timeline.where(F.col("kind") == 1)
+        .groupBy("channel")
+        .agg(F.count(F.lit(1)).alias("declined"), _n_if(reapplied).alias("reapplied_90d"))
+        .withColumn("pct_reapplied", pct(F.col("reapplied_90d"), F.col("declined")))
+    )

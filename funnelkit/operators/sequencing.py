@@ -68,6 +68,7 @@ def sequence_within(
     size_col: str | None = None,
     hot_rows: int | None = None,
     num_pieces: int | None = None,
+    min_before: Sequence[str] = (),
 ) -> DataFrame:
     """Number the rows of each ``key`` group from 1 in ascending ``order``.
 
@@ -76,7 +77,9 @@ def sequence_within(
     Adds ``seq_col`` (long), ``prev_<c>`` for every column in ``carry`` (its value
     on the preceding row of the group, NULL on the first), ``before_<c>`` for
     every boolean column in ``any_before`` (whether any strictly earlier row of
-    the group has it true) and, when ``size_col`` is given, the group's row count.
+    the group has it true), ``min_before_<c>`` for every column in
+    ``min_before`` (its smallest non-NULL value on strictly earlier rows, NULL if
+    none) and, when ``size_col`` is given, the group's row count.
     """
     spark = df.sparkSession
     parts = num_pieces or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -90,11 +93,14 @@ def sequence_within(
     over = counts.where(F.col("__n") > F.lit(limit)).orderBy(F.desc("__n")).limit(min(parts, MAX_HOT_KEYS))
     hot = [r[0] for r in over.select(key).collect()]
     if not hot:
-        return _window_part(base, Window.partitionBy(key), seq_col, carry, any_before, size_col).drop(_ORD)
+        plain = _window_part(base, Window.partitionBy(key), seq_col, carry, any_before, size_col, min_before)
+        return plain.drop(_ORD)
 
     is_hot = _in_keys(F.col(key), hot)
-    cold_out = _window_part(base.where(~is_hot), Window.partitionBy(key), seq_col, carry, any_before, size_col)
-    hot_out = _hot_part(base.where(is_hot), key, parts, seq_col, carry, any_before, size_col)
+    cold_out = _window_part(
+        base.where(~is_hot), Window.partitionBy(key), seq_col, carry, any_before, size_col, min_before
+    )
+    hot_out = _hot_part(base.where(is_hot), key, parts, seq_col, carry, any_before, size_col, min_before)
 
     return cold_out.unionByName(hot_out).drop(_ORD)
 
@@ -115,6 +121,7 @@ def _window_part(
     carry: Sequence[str],
     any_before: Sequence[str],
     size_col: str | None,
+    min_before: Sequence[str] = (),
 ) -> DataFrame:
     w = part.orderBy(F.col(_ORD))
     earlier = w.rowsBetween(Window.unboundedPreceding, -1)
@@ -123,6 +130,8 @@ def _window_part(
         cols[f"prev_{c}"] = F.lag(c).over(w)
     for c in any_before:
         cols[f"before_{c}"] = F.coalesce(F.max(F.col(c).cast("boolean")).over(earlier), F.lit(False))
+    for c in min_before:
+        cols[f"min_before_{c}"] = F.min(c).over(earlier)
     if size_col:
         cols[size_col] = F.count(F.lit(1)).over(part).cast("long")
     return df.withColumns(cols)
@@ -136,6 +145,7 @@ def _hot_part(
     carry: Sequence[str],
     any_before: Sequence[str],
     size_col: str | None,
+    min_before: Sequence[str] = (),
 ) -> DataFrame:
     # Contiguous pieces of each hot key, in order: piece i of a key holds only
     # rows ordered before those of piece i + 1. The piece ids are checkpointed
@@ -149,7 +159,7 @@ def _hot_part(
         .checkpoint(eager=True)
     )
     local = _window_part(
-        pieces, Window.partitionBy(key, _PIECE), "__lseq", carry, any_before, None
+        pieces, Window.partitionBy(key, _PIECE), "__lseq", carry, any_before, None, min_before
     )
 
     # One summary row per (key, piece): bounded by partitions + hot keys.
@@ -158,6 +168,7 @@ def _hot_part(
         last = F.struct(*[F.col(c).alias(c) for c in carry])
         summary_aggs.append(F.max_by(last, F.col(_ORD)).alias("__plast"))
     summary_aggs += [F.max(F.col(c).cast("boolean")).alias(f"__pany_{c}") for c in any_before]
+    summary_aggs += [F.min(c).alias(f"__pmin_{c}") for c in min_before]
     summary = pieces.groupBy(key, _PIECE).agg(*summary_aggs)
     by_piece = Window.partitionBy(key).orderBy(_PIECE)
     prior = by_piece.rowsBetween(Window.unboundedPreceding, -1)
@@ -166,6 +177,8 @@ def _hot_part(
         stitched["__prevlast"] = F.lag("__plast").over(by_piece)
     for c in any_before:
         stitched[f"__anyprior_{c}"] = F.coalesce(F.max(f"__pany_{c}").over(prior), F.lit(False))
+    for c in min_before:
+        stitched[f"__minprior_{c}"] = F.min(f"__pmin_{c}").over(prior)
     if size_col:
         stitched["__size"] = F.sum("__pn").over(Window.partitionBy(key)).cast("long")
     summary = summary.withColumns(stitched).select(key, _PIECE, *stitched.keys())
@@ -179,6 +192,8 @@ def _hot_part(
         cols[f"prev_{c}"] = F.when(first_in_piece, F.col("__prevlast").getField(c)).otherwise(F.col(f"prev_{c}"))
     for c in any_before:
         cols[f"before_{c}"] = F.col(f"__anyprior_{c}") | F.col(f"before_{c}")
+    for c in min_before:
+        cols[f"min_before_{c}"] = F.least(F.col(f"__minprior_{c}"), F.col(f"min_before_{c}"))
     if size_col:
         cols[size_col] = F.col("__size")
     return joined.withColumns(cols).drop("__lseq", _PIECE, *stitched.keys())

@@ -161,6 +161,10 @@ def decision_turnaround_by_product(spark: SparkSession, data_dir: str, as_of: st
     return reports.decision_turnaround_by_product(Inputs(spark, data_dir).fact(as_of))
 
 
+def applicant_repeat_rate(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
+    return reports.applicant_repeat_rate(Inputs(spark, data_dir).fact(as_of))
+
+
 def daily_submissions_by_channel(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
     return reports.daily_submissions_by_channel(Inputs(spark, data_dir).fact(as_of))
 

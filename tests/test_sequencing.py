@@ -44,13 +44,14 @@ def plain_window(df):
         F.lag("status").over(w).alias("prev_status"),
         F.coalesce(F.max("flag").over(earlier), F.lit(False)).alias("before_flag"),
         F.count(F.lit(1)).over(Window.partitionBy("k")).cast("long").alias("n"),
+        F.min("t").over(earlier).alias("min_before_t"),
     )
 
 
 def as_set(df):
     # Exact duplicates may swap numbers; compare per (key, id, time, number).
     return sorted(
-        (r["k"] or "", r["event_id"], str(r["status_at"]), r["seq"], r["prev_status"] or "", r["before_flag"], r["n"])
+        (r["k"] or "", r["event_id"], str(r["status_at"]), r["seq"], r["prev_status"] or "", r["before_flag"], r["n"], str(r["min_before_t"]))
         for r in df.collect()
     )
 
@@ -68,7 +69,8 @@ def test_matches_plain_window(spark, hot_rows, pieces):
         size_col="n",
         hot_rows=hot_rows,
         num_pieces=pieces,
-    ).select("k", "event_id", "status_at", "status", "seq", "prev_status", "before_flag", "n")
+        min_before=["t"],
+    ).select("k", "event_id", "status_at", "status", "seq", "prev_status", "before_flag", "n", "min_before_t")
     assert as_set(got) == as_set(plain_window(df))
 
 
