@@ -428,7 +428,9 @@ def decision_turnaround_by_product(fact: DataFrame) -> DataFrame:
     )
 
 
-def applicant_repeat_rate(fact: DataFrame, within: timedelta = timedelta(days=90)) -> DataFrame:
+def applicant_repeat_rate(
+    fact: DataFrame, within: timedelta = timedelta(days=90), hot_rows: int | None = None
+) -> DataFrame:
     """Per channel of the declined record: final declines (with a decision time
     and an applicant), how many were followed by an application record of the
     same applicant created after the decision and at most ``within`` later, and
@@ -458,7 +460,7 @@ def applicant_repeat_rate(fact: DataFrame, within: timedelta = timedelta(days=90
     micros = F.timestamp_diff("MICROSECOND", epoch, F.col("t"))
     latest_first = F.struct((-micros).alias("neg_t"), (-F.col("kind")).alias("neg_kind"))
     timeline = sequence_within(
-        creates.unionByName(declines), "applicant_id", latest_first, min_before=["create_t"]
+        creates.unionByName(declines), "applicant_id", latest_first, min_before=["create_t"], hot_rows=hot_rows
     )
     later = F.col("min_before_create_t")
     reapplied = later.isNotNull() & (later <= F.col("t") + F.lit(within))

@@ -78,3 +78,9 @@ def test_drift_matches_brute_force_diff(spark, data_root, workdir):
                 want[k] = diff
     assert {k: list(v["differing_columns"]) for k, v in got.items()} == want
     assert len(want) > 0
+
+
+def test_repeat_rate_same_when_frequent_applicants_are_split(fact):
+    plain = sorted(map(tuple, reports.applicant_repeat_rate(fact).fillna("").collect()))
+    split = sorted(map(tuple, reports.applicant_repeat_rate(fact, hot_rows=5).fillna("").collect()))
+    assert plain == split
