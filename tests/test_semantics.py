@@ -179,3 +179,18 @@ def test_exit_contradictions_are_reported(spark):
     assert [r["application_id"] for r in checks.check_exclusive_exits(fact).collect()] == ["W1"]
     # R1's latest decision has no reason, although an earlier one had.
     assert sorted(r["application_id"] for r in checks.check_decline_has_reason(fact).collect()) == ["R1", "W1"]
+
+
+def test_aging_bucket_boundaries(spark):
+    from funnelkit.operators import reports
+
+    now = "2026-07-15 00:00:00"
+    # Made-up in-flight rows: latest activity exactly on and just past bucket edges.
+    times = [T(2026, 7, 15), T(2026, 7, 14), T(2026, 7, 13, 23, 59), T(2026, 7, 1), T(2026, 6, 30, 23), T(2026, 7, 16), None]
+    fact = spark.createDataFrame(
+        [(f"A{i}", "UNDERWRITING", t, False, None) for i, t in enumerate(times)],
+        "application_id string, current_status string, current_status_at timestamp_ntz, is_terminal boolean, requested_amount decimal(18,3)",
+    )
+    got = {r["age_bucket"]: r["applications"] for r in reports.in_flight_aging(fact, now).collect()}
+    # Lower bounds are inclusive: exactly 1 day old is 1-3d, exactly 14 days 14d+.
+    assert got == {"0-1d": 1, "1-3d": 2, "14d+": 2, "future": 1, "no_activity": 1}
