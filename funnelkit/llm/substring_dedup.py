@@ -29,11 +29,19 @@ from funnelkit.llm.words import gram_hashes, hashed_texts
 WINDOW = 20
 ANCHOR = 5
 
-# A row's place: the first word's position, then a mark of the text, which tells rows
-# apart that share a doc_id.
-_MARK_BITS = 16
+# A row's place: the first word's position, whether the row is known to repeat, and a
+# mark of the text, which tells rows apart that share a doc_id.
+_MARK_BITS = 12
+_KNOWN = 1 << _MARK_BITS
+_SHIFT = _MARK_BITS + 1
 
-_KEYED = "key long, doc long, at long, known boolean, route long"
+# The key of rows that need no comparison; no hash is likely to have it.
+_NO_KEY = 0
+
+_KEYED = "key long, doc long, at long"
+
+# Packed bytes of text that are compared within themselves first.
+SETTLED_TOGETHER = 4_000_000
 
 
 def anchors_of_windows(words: np.ndarray) -> np.ndarray:
@@ -44,43 +52,51 @@ def anchors_of_windows(words: np.ndarray) -> np.ndarray:
     return grams.argmin(1) + np.arange(len(grams))
 
 
+def _parts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The batches in parts of bounded size; a longer text is a part of its own."""
+    for b in batches:
+        part = np.cumsum([0, *map(len, b["packed"])])[:-1] // SETTLED_TOGETHER
+        for _, rows in b.groupby(part, sort=False):
+            yield rows
+
+
 def _rows(b: pd.DataFrame) -> Iterator[tuple[int, int, bytes, np.ndarray, np.ndarray, np.ndarray, int]]:
-    texts = [zlib.decompress(t).decode() for t in b["packed"]]
-    for k, text, starts, ends, words in hashed_texts(texts):
+    for k, text, starts, ends, words in hashed_texts([zlib.decompress(t) for t in b["packed"]]):
         yield int(b["doc"].iat[k]), int(b["mark"].iat[k]), text, starts, ends, words, k
 
 
 def _settled(keys: list[np.ndarray], docs: list[np.ndarray], places: list[np.ndarray], spread: bool) -> pd.DataFrame:
-    """The rows of a batch with what the batch itself tells about them.
+    """The rows of a part with what the part itself tells about them.
 
     Of equal keys the first row goes to where the key is compared. The others are
-    known to repeat and go anywhere. With ``spread``, so is the first."""
+    known to repeat; they lose their key and go anywhere. With ``spread``, the first
+    one is known to repeat as well."""
     if not keys:
-        return pd.DataFrame({"key": [], "doc": [], "at": [], "known": [], "route": []})
+        return pd.DataFrame({"key": [], "doc": [], "at": []})
     key, doc, at = (np.concatenate(x) for x in (keys, docs, places))
     order = np.lexsort((at, doc, key))
     key, doc, at = key[order], doc[order], at[order]
     later = np.r_[False, key[1:] == key[:-1]]
     known = later | np.r_[later[1:], False] if spread else later
-    route = np.where(later, doc * 31 + at, key)
-    return pd.DataFrame({"key": key, "doc": doc, "at": at, "known": known, "route": route})
+    return pd.DataFrame({"key": np.where(later, _NO_KEY, key), "doc": doc, "at": at | known * _KNOWN})
 
 
 def _anchor_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for b in batches:
+    for b in _parts(batches):
         keys, docs, places = [], [], []
         for doc, mark, _, _, _, words, _ in _rows(b):
             at = np.unique(anchors_of_windows(words))
             if len(at):
                 keys.append(gram_hashes(words, ANCHOR)[at].view(np.int64))
                 docs.append(np.full(len(at), doc))
-                places.append(at << _MARK_BITS | mark)
+                places.append(at << _SHIFT | mark)
         yield _settled(keys, docs, places, spread=True)
 
 
 def _window_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for b in batches:
+    for b in _parts(batches):
         keys, docs, places = [], [], []
+        b = b[b["found"].notna()]
         for doc, mark, _, _, _, words, k in _rows(b):
             repeated = np.zeros(len(words), dtype=bool)
             repeated[_positions(b["found"].iat[k])] = True
@@ -88,7 +104,7 @@ def _window_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             if len(at):
                 keys.append(gram_hashes(words, WINDOW)[at].view(np.int64))
                 docs.append(np.full(len(at), doc))
-                places.append(at << _MARK_BITS | mark)
+                places.append(at << _SHIFT | mark)
         yield _settled(keys, docs, places, spread=False)
 
 
@@ -101,43 +117,38 @@ def _repeated(first_too: bool) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd
     again (``first_too``) or has occurred before, packed by document."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        waiting: tuple | None = None  # the last row, whose successor may share its key
+        waiting: list[np.ndarray] = []  # the last row, whose successor may share its key
         for b in batches:
-            rows = [b[c].to_numpy() for c in ("key", "doc", "at", "known", "route")]
-            if waiting:
-                rows = [np.r_[w, x] for w, x in zip(waiting, rows)]
-            key, doc, at, known, route = rows
+            passing = b["key"].to_numpy() == _NO_KEY
+            yield _packed(b["doc"].to_numpy()[passing], b["at"].to_numpy()[passing])
+            rows = [b[c].to_numpy()[~passing] for c in ("key", "doc", "at")]
+            key, doc, at = [np.r_[w, x] for w, x in zip(waiting, rows)] if waiting else rows
             if not len(key):
                 continue
-            # Rows that only pass through do not take part in the comparison.
-            compared = np.flatnonzero(route == key)
-            same = key[compared][1:] == key[compared][:-1]
-            found = known.astype(bool)
-            found[compared[1:][same]] = True
+            same = key[1:] == key[:-1]
+            at[1:][same] |= _KNOWN
             if first_too:
-                found[compared[:-1][same]] = True
-            waiting = None
-            if len(compared):
-                last = compared[-1]
-                waiting = tuple([x[last]] for x in (key, doc, at, found, route))
-                found[last] = False
+                at[:-1][same] |= _KNOWN
+            found = at & _KNOWN > 0
+            found[-1] = False
+            waiting = [x[-1:] for x in (key, doc, at)]
             yield _packed(doc[found], at[found])
-        if waiting and waiting[3][0]:
-            yield _packed(np.array(waiting[1]), np.array(waiting[2]))
+        if waiting and waiting[2][0] & _KNOWN:
+            yield _packed(*waiting[1:])
 
     return run
 
 
 def _packed(doc: np.ndarray, at: np.ndarray) -> pd.DataFrame:
-    mark = at & ((1 << _MARK_BITS) - 1)
+    mark = at & (_KNOWN - 1)
     order = np.lexsort((at, mark, doc))
-    doc, mark, at = doc[order], mark[order], (at[order] >> _MARK_BITS).astype("<i4")
+    doc, mark, at = doc[order], mark[order], (at[order] >> _SHIFT).astype("<i4")
     cuts = np.flatnonzero(np.r_[True, (doc[1:] != doc[:-1]) | (mark[1:] != mark[:-1])]) if len(doc) else np.zeros(0, dtype=int)
     return pd.DataFrame({"doc": doc[cuts], "mark": mark[cuts], "found": [p.tobytes() for p in np.split(at, cuts[1:])] if len(cuts) else []})
 
 
 def _compare(rows: DataFrame, first_too: bool) -> DataFrame:
-    together = rows.repartition("route").sortWithinPartitions("key", "doc", "at")
+    together = rows.repartition(F.when(F.col("key") == _NO_KEY, F.xxhash64("doc", "at")).otherwise(F.col("key"))).sortWithinPartitions("key", "doc", "at")
     found = together.mapInPandas(_repeated(first_too), "doc long, mark long, found binary")
     return found.groupBy("doc", "mark").agg(F.collect_list("found").alias("found"))
 
@@ -146,7 +157,7 @@ def _pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for b in batches:
         texts = [(t or "").encode() for t in b["text"]]
         packed = [zlib.compress(t, 1) for t in texts]
-        yield pd.DataFrame({"doc_id": b["doc_id"].array, "doc": b["doc"], "mark": [zlib.crc32(t) >> 16 for t in texts], "packed": packed})
+        yield pd.DataFrame({"doc_id": b["doc_id"].array, "doc": b["doc"], "mark": [zlib.crc32(t) % _KNOWN for t in texts], "packed": packed})
 
 
 def remove_repeated_passages(docs: DataFrame, keep_texts: bool = True) -> DataFrame:
@@ -163,10 +174,11 @@ def remove_repeated_passages(docs: DataFrame, keep_texts: bool = True) -> DataFr
     doc: Column = F.coalesce("doc_id", F.lit(-(2**63)))
     packed = docs.select("doc_id", doc.alias("doc"), "text").mapInPandas(_pack, "doc_id long, doc long, mark long, packed binary")
     anchors = _compare(packed.mapInPandas(_anchor_rows, _KEYED), first_too=True)
-    windows = _compare(packed.join(anchors, ["doc", "mark"]).mapInPandas(_window_rows, _KEYED), first_too=False)
+    # Both joins take the same rows of ``packed``, so that its shuffle is used twice.
+    windows = _compare(packed.join(anchors, ["doc", "mark"], "left").mapInPandas(_window_rows, _KEYED), first_too=False)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for b in batches:
+        for b in _parts(batches):
             out = []
             for _, _, text, starts, ends, words, k in _rows(b):
                 edges = np.zeros(len(words) + 1, dtype=np.int64)

@@ -81,14 +81,15 @@ def range_hashes(words: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.
     return mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
 
 
-def hashed_texts(texts: list[str | None]) -> Iterator[tuple[int, bytes, np.ndarray, np.ndarray, np.ndarray]]:
-    """(index, UTF-8 bytes, word starts, word ends, word hashes) of every text.
+def hashed_texts(texts: list[str | bytes | None]) -> Iterator[tuple[int, bytes, np.ndarray, np.ndarray, np.ndarray]]:
+    """(index, UTF-8 bytes, word starts, word ends, word hashes) of every text,
+    given as a string or its UTF-8 bytes.
 
     Short texts are hashed together, which spares numpy's cost per call."""
     group: list[bytes] = []
     first = size = 0
     for i, text in enumerate(texts):
-        group.append((text or "").encode())
+        group.append(text if isinstance(text, bytes) else (text or "").encode())
         size += len(group[-1])
         if size >= CHUNK_BYTES or i + 1 == len(texts):
             yield from _hashed_group(group, first)
