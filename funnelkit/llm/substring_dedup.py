@@ -40,8 +40,8 @@ _NO_KEY = 0
 
 _KEYED = "key long, doc long, at long"
 
-# Packed bytes of text that are compared within themselves first.
-SETTLED_TOGETHER = 4_000_000
+# Bytes of text, packed or not, that are compared within themselves first.
+SETTLED_TOGETHER = 2_000_000
 
 
 def anchors_of_windows(words: np.ndarray) -> np.ndarray:
@@ -52,17 +52,22 @@ def anchors_of_windows(words: np.ndarray) -> np.ndarray:
     return grams.argmin(1) + np.arange(len(grams))
 
 
-def _parts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _parts(batches: Iterator[pd.DataFrame], column: str = "packed") -> Iterator[pd.DataFrame]:
     """The batches in parts of bounded size; a longer text is a part of its own."""
     for b in batches:
-        part = np.cumsum([0, *map(len, b["packed"])])[:-1] // SETTLED_TOGETHER
+        part = np.cumsum([0, *map(len, b[column])])[:-1] // SETTLED_TOGETHER
         for _, rows in b.groupby(part, sort=False):
             yield rows
 
 
+def _mark(text: bytes) -> int:
+    return zlib.crc32(text) % _KNOWN
+
+
 def _rows(b: pd.DataFrame) -> Iterator[tuple[int, int, bytes, np.ndarray, np.ndarray, np.ndarray, int]]:
-    for k, text, starts, ends, words in hashed_texts([zlib.decompress(t) for t in b["packed"]]):
-        yield int(b["doc"].iat[k]), int(b["mark"].iat[k]), text, starts, ends, words, k
+    texts = [zlib.decompress(t) for t in b["packed"]] if "packed" in b else list(b["text"])
+    for k, text, starts, ends, words in hashed_texts(texts):
+        yield int(b["doc"].iat[k]), _mark(text), text, starts, ends, words, k
 
 
 def _settled(keys: list[np.ndarray], docs: list[np.ndarray], places: list[np.ndarray], spread: bool) -> pd.DataFrame:
@@ -82,7 +87,7 @@ def _settled(keys: list[np.ndarray], docs: list[np.ndarray], places: list[np.nda
 
 
 def _anchor_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for b in _parts(batches):
+    for b in _parts(batches, "text"):
         keys, docs, places = [], [], []
         for doc, mark, _, _, _, words, _ in _rows(b):
             at = np.unique(anchors_of_windows(words))
@@ -155,9 +160,9 @@ def _compare(rows: DataFrame, first_too: bool) -> DataFrame:
 
 def _pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for b in batches:
-        texts = [(t or "").encode() for t in b["text"]]
+        texts = [t.encode() for t in b["text"]]
         packed = [zlib.compress(t, 1) for t in texts]
-        yield pd.DataFrame({"doc_id": b["doc_id"].array, "doc": b["doc"], "mark": [zlib.crc32(t) % _KNOWN for t in texts], "packed": packed})
+        yield pd.DataFrame({"doc_id": b["doc_id"].array, "doc": b["doc"], "mark": list(map(_mark, texts)), "packed": packed})
 
 
 def remove_repeated_passages(docs: DataFrame, keep_texts: bool = True) -> DataFrame:
@@ -172,8 +177,9 @@ def remove_repeated_passages(docs: DataFrame, keep_texts: bool = True) -> DataFr
     doc_id count as one document whose texts start at the same place, so equal rows
     leave each other alone. Other columns of ``docs`` are ignored."""
     doc: Column = F.coalesce("doc_id", F.lit(-(2**63)))
-    packed = docs.select("doc_id", doc.alias("doc"), "text").mapInPandas(_pack, "doc_id long, doc long, mark long, packed binary")
-    anchors = _compare(packed.mapInPandas(_anchor_rows, _KEYED), first_too=True)
+    rows = docs.select("doc_id", doc.alias("doc"), F.coalesce("text", F.lit("")).alias("text"))
+    packed = rows.mapInPandas(_pack, "doc_id long, doc long, mark long, packed binary")
+    anchors = _compare(rows.select("doc", "text").mapInPandas(_anchor_rows, _KEYED), first_too=True)
     # Both joins take the same rows of ``packed``, so that its shuffle is used twice.
     windows = _compare(packed.join(anchors, ["doc", "mark"], "left").mapInPandas(_window_rows, _KEYED), first_too=False)
 

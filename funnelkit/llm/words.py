@@ -12,7 +12,7 @@ from collections.abc import Iterator
 import numpy as np
 
 # Bytes of text hashed together; a longer text is hashed alone, never cut.
-CHUNK_BYTES = 2_000_000
+CHUNK_BYTES = 250_000
 
 _BASE = 0x9E3779B97F4A7C15 | 5
 _GRAM_BASE = 0xC2B2AE3D27D4EB4F | 5
