@@ -1,10 +1,11 @@
 """Run one job from the command line.
 
-    python -m funnelkit JOB DATA_DIR [--out DIR] [--show N] [--write PATH]
+    python -m funnelkit JOB DATA_DIR [--out DIR] [--marts DIR] [--show N] [--write PATH]
 
 JOB is a job of ``funnelkit.plans.jobs`` or ``funnelkit.plans.builds`` (for
 example ``full_build``, ``report_funnel_conversion``, ``quality_check_report``).
-``--out`` is the folder builds write their tables to; ``--write`` stores the
+``--out`` is the folder builds write their tables to; ``--marts`` is such a folder for
+reports to read instead of the raw tables; ``--write`` stores the
 job's result as Parquet; otherwise the first ``--show`` rows are printed.
 """
 
@@ -35,13 +36,15 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("job", choices=sorted(runnable))
     parser.add_argument("data_dir", help="folder holding loan_products, loan_applications and status_events")
     parser.add_argument("--out", help="folder for the tables a build writes")
+    parser.add_argument("--marts", help="folder of stored tables that a report reads")
     parser.add_argument("--write", help="store the result as Parquet at this path")
     parser.add_argument("--show", type=int, default=20)
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"funnelkit-{args.job}").getOrCreate()
     fn = runnable[args.job]
-    kwargs = {"out_dir": args.out} if args.out and "out_dir" in inspect.signature(fn).parameters else {}
+    given = {"out_dir": args.out, "marts_dir": args.marts}
+    kwargs = {k: v for k, v in given.items() if v and k in inspect.signature(fn).parameters}
     result = fn(spark, args.data_dir, **kwargs)
     if args.write:
         result.write.mode("errorifexists").parquet(args.write)

@@ -45,10 +45,10 @@ def check_accepted_values(
 
 
 def check_relationship(child: DataFrame, col: str, parent: DataFrame, field: str) -> DataFrame:
-    """Child rows whose non-NULL ``col`` matches no ``parent.field``. The parent
-    keys are reduced to distinct values first; the join itself is left to the
-    planner (broadcast when the key set is small)."""
-    keys = parent.select(F.col(field).alias("__parent_key")).where(F.col("__parent_key").isNotNull()).distinct()
+    """Child rows whose non-NULL ``col`` matches no ``parent.field``. Parent keys are
+    joined as they are: a shuffle right under the join lets adaptive execution split
+    the rows of a hot key over several tasks."""
+    keys = parent.select(F.col(field).alias("__parent_key")).where(F.col("__parent_key").isNotNull())
     return child.where(F.col(col).isNotNull()).join(
         keys, F.col(col) == F.col("__parent_key"), "left_anti"
     )

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from funnelkit.functions import as_of_literal
 from funnelkit.operators.eventlog import funnel_stages
 from funnelkit.operators.marts import application_fact
-from funnelkit.operators.sizing import MAX_BROADCAST_KEYS, has_at_most
 from funnelkit.sources.upsert import merge_upsert, sync_columns
 from funnelkit.schemas import APPLICATION_FACT
 from funnelkit.spec import DEFAULT_SPEC, FunnelSpec
@@ -46,15 +45,10 @@ def recently_active(events: DataFrame, target: DataFrame | None, lookback: timed
 def funnel_for_keys(events: DataFrame, keys: DataFrame, spec: FunnelSpec = DEFAULT_SPEC) -> DataFrame:
     """Funnel rows of the applications in ``keys``, each from its whole history.
 
-    A key set proven small by a bounded count is broadcast and filters the log
-    before the aggregation. A larger one is applied after it: the aggregation
-    is then partial on every map task, which shuffles far fewer bytes than
-    moving every event of the selected applications and cannot put a hot
-    application's history into a single task."""
-    if has_at_most(keys, MAX_BROADCAST_KEYS):
-        # Proven by the count just taken: at most MAX_BROADCAST_KEYS ids.
-        return funnel_stages(events.join(F.broadcast(keys), "application_id", "left_semi"), spec)
-    return funnel_stages(events, spec).join(keys, "application_id", "left_semi")
+    The log is filtered before it is aggregated. Adaptive execution broadcasts the
+    keys when they turn out small, as after a usual refresh, so only the selected
+    applications are shuffled."""
+    return funnel_stages(events.join(keys, "application_id", "left_semi"), spec)
 
 
 def refresh_funnel(
@@ -85,7 +79,10 @@ def refresh_application_fact(
     """The stored fact with the rows of recently active applications (by the
     fact's own mark) deleted and rebuilt from their current records and the
     refreshed funnel. A drifted stored schema is aligned first: missing columns
-    become NULL, removed ones are dropped."""
+    become NULL, removed ones are dropped. Without a stored row that has a time, the
+    fact is built for all applications, those without events included."""
+    if high_water_mark(target) is None:
+        return application_fact(apps, funnel, products, as_of, spec)
     active = recently_active(events, target, lookback)
     fresh = application_fact(
         apps.join(active, "application_id", "left_semi"),
@@ -94,7 +91,5 @@ def refresh_application_fact(
         as_of,
         spec,
     )
-    if target is None:
-        return fresh
     stored = sync_columns(target, APPLICATION_FACT)
     return merge_upsert(stored, fresh, "application_id", replace_keys=active)

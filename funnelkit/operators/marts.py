@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from funnelkit.functions import as_of_literal, event_sequence_key, hour_boundaries
 from funnelkit.operators.eventlog import funnel_column_order, funnel_stages
 from funnelkit.operators.sequencing import sequence_within
-from funnelkit.operators.sizing import bounded_broadcast
 from funnelkit.operators.staging import stage_applications, stage_events, stage_products
 from funnelkit.spec import DEFAULT_SPEC, FACT_COLUMNS, FunnelSpec
 
@@ -24,7 +23,7 @@ def enrich_applications(apps: DataFrame, funnel: DataFrame, products: DataFrame)
     only the application side moves; the catalogue is broadcast when small."""
     prod = products.select("product_type", "product_name", "product_category")
     joined = apps.join(funnel, on="application_id", how="left").join(
-        bounded_broadcast(prod), on="product_type", how="left"
+        prod, on="product_type", how="left"
     )
     return joined
 
@@ -130,29 +129,18 @@ def event_fact(events: DataFrame, apps: DataFrame, hot_rows: int | None = None)
     1-based position in the application's sequence (time ascending, NULL times
     last, then event id).
 
-    An event joins every application record of its id, so all events of one
-    application are repeated by the same factor ``c`` (the number of records, or
-    1 for orphans). Events are therefore numbered once, skew-safely, before the
-    join, and the joined copy ``j`` of event ``s`` gets ``(s - 1) * c + j``. The
-    copies of one event are tied in the order; they are numbered by the
-    record's (product_type, channel), NULLs first, so the result is
-    deterministic up to identical rows. This keeps the hot application out of a
-    single window task.
+    An event joins every application record of its id. Copies of one event are
+    numbered by the record's (product_type, channel), NULLs first, so the result is
+    deterministic up to identical rows. The join comes first and the numbering last,
+    which splits the rows of a hot application and does not bring them together again.
     """
-    numbered = sequence_within(
-        events, "application_id", event_sequence_key(), seq_col="__eseq", hot_rows=hot_rows
-    )
-    copies = sequence_within(
-        apps.select("application_id", "product_type", "channel"),
+    records = apps.select("application_id", "product_type", "channel").where(F.col("application_id").isNotNull())
+    joined = sequence_within(
+        events.join(records, on="application_id", how="left"),
         "application_id",
-        F.struct("product_type", "channel"),
-        seq_col="__copy",
-        size_col="__copies",
+        F.struct(event_sequence_key().alias("event"), "product_type", "channel"),
+        seq_col="event_sequence_number",
         hot_rows=hot_rows,
-    ).where(F.col("application_id").isNotNull())
-    joined = numbered.join(copies, on="application_id", how="left")
-    seq = (F.col("__eseq") - F.lit(1)) * F.coalesce(F.col("__copies"), F.lit(1)) + F.coalesce(
-        F.col("__copy"), F.lit(1)
     )
     return joined.select(
         "event_id",
@@ -164,14 +152,5 @@ def event_fact(events: DataFrame, apps: DataFrame, hot_rows: int | None = None)
         "decision_outcome",
         "decline_reason_code",
         "event_source",
-        seq.cast("long").alias("event_sequence_number"),
+        "event_sequence_number",
     )
-
-
-def product_dimension(raw_products: DataFrame) -> DataFrame:
-    """The staged catalogue, inactive products included."""
-    return stage_products(raw_products)
-
-
-def funnel_columns(spec: FunnelSpec = DEFAULT_SPEC) -> list[str]:
-    return funnel_column_order(spec)

@@ -151,7 +151,9 @@ def application_attributes(raw_apps: DataFrame) -> DataFrame:
     """Typed product fields from the free-form JSON attributes of each record.
 
     The text is parsed once into a VARIANT (``try_parse_json`` gives NULL for
-    malformed text). ``attributes_valid`` is whether it is a JSON object. A field
+    malformed text). It is parsed as the only element of an array, since the parser
+    would ignore whatever follows a complete object. ``attributes_valid`` is whether
+    it is one JSON object without repeated keys. A field
     is kept only when its top-level value has the declared JSON type (and fits
     it); otherwise, when absent, or when the text is invalid, it is NULL. Key
     names are case-sensitive."""
@@ -159,8 +161,10 @@ def application_attributes(raw_apps: DataFrame) -> DataFrame:
     parsed = raw_apps.select(
         "application_id",
         F.col("attributes").isNull().alias("__missing"),
-        F.try_parse_json("attributes").alias("__v"),
+        F.try_parse_json(F.concat(F.lit("["), "attributes", F.lit("]"))).alias("__array"),
     )
+    alone = F.variant_get("__array", "$[1]", "variant").isNull()
+    parsed = parsed.withColumn("__v", F.when(alone, F.variant_get("__array", "$[0]", "variant")))
     v = F.col("__v")
     is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT<"), F.lit(False))
     valid = F.when(~F.col("__missing"), is_object)

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from funnelkit.functions import as_of_literal, pct, round1
 from funnelkit.operators.sequencing import sequence_within
-from funnelkit.operators.sizing import bounded_broadcast
 from funnelkit.spec import DEFAULT_SPEC, FunnelSpec
 
 
@@ -129,7 +128,7 @@ def funnel_by_product_category(fact: DataFrame, products: DataFrame) -> DataFram
     """Stage counts and overall conversion per (category, active flag); unknown
     products form the (NULL, NULL) group."""
     dim = products.select("product_type", "product_category", F.col("is_active"))
-    joined = fact.drop("product_category").join(bounded_broadcast(dim), on="product_type", how="left")
+    joined = fact.drop("product_category").join(dim, on="product_type", how="left")
     return (
         joined.groupBy("product_category", "is_active")
         .agg(*_stage_counts())

@@ -6,17 +6,16 @@ retry-storm application holding a large share of the log would then be a single
 straggler task that also has to sort all of its rows. Here the groups are split
 in two:
 
-* Hot keys, the largest groups above ``hot_rows`` rows (default
-  ``MIN_HOT_ROWS``), at most one per shuffle partition and ``MAX_HOT_KEYS`` in
-  all, are range-partitioned on ``(key, order)``, which cuts each into
-  contiguous pieces of bounded size. The piece ids are checkpointed once, each
-  piece is windowed on its own, and a small per-piece summary (row count, last
-  row's values, any-flags), one row per piece, is broadcast back to stitch the
+* Hot keys, those with more rows than an even share of a shuffle partition (all
+  rows divided by the partitions), are range-partitioned on ``(key, order)``, which
+  cuts each into contiguous pieces of bounded size. The piece ids are checkpointed
+  once, each piece is windowed on its own, and a small per-piece summary (row count,
+  last row's values, any-flags), one row per piece, is broadcast back to stitch the
   pieces into exact group-wide results.
 * All other keys use the plain window; none holds more rows than a hot key.
 
 The hot-key list collected to the driver and the broadcast piece summary both
-have a proven size bound (``MAX_HOT_KEYS``, and partitions plus hot keys).
+have a proven size bound: fewer keys than partitions, and partitions plus hot keys.
 When no key is hot, the plain window is the whole plan and its output stays
 hash-partitioned on the key, so a following join or aggregation on the same key
 needs no new shuffle. The NULL key is an ordinary group value throughout.
@@ -31,12 +30,6 @@ from pyspark.sql import functions as F
 
 from funnelkit.sources.tables import work_root
 
-# A group smaller than this is never split: one task orders it quickly.
-MIN_HOT_ROWS = 1_000_000
-
-# Most keys split in one call, whatever the partition count.
-MAX_HOT_KEYS = 10_000
-
 _ORD = "__ord"
 _PIECE = "__piece"
 
@@ -86,11 +79,9 @@ def sequence_within(
     base = df.withColumn(_ORD, order)
 
     counts = base.groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
-    limit = hot_rows if hot_rows is not None else MIN_HOT_ROWS
-    # The largest groups above the limit, at most min(parts, MAX_HOT_KEYS) of
-    # them: one top-k job and a bounded collect. Groups left out take the
-    # (equally exact) plain window.
-    over = counts.where(F.col("__n") > F.lit(limit)).orderBy(F.desc("__n")).limit(min(parts, MAX_HOT_KEYS))
+    # Fewer than ``parts`` keys can hold more than an even share of all rows.
+    share = F.lit(hot_rows) if hot_rows is not None else counts.agg(F.sum("__n") / F.lit(parts)).scalar()
+    over = counts.where(F.col("__n") > share)
     hot = [r[0] for r in over.select(key).collect()]
     if not hot:
         plain = _window_part(base, Window.partitionBy(key), seq_col, carry, any_before, size_col, min_before)

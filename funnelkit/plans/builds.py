@@ -18,13 +18,12 @@ from pyspark.sql import functions as F
 from funnelkit.operators.eventlog import funnel_stages
 from funnelkit.operators.incremental import refresh_application_fact, refresh_funnel
 from funnelkit.operators.marts import application_fact, event_fact
-from funnelkit.plans.inputs import AS_OF, Inputs
+from funnelkit.plans.inputs import AS_OF, FACT_TABLE, Inputs
 from funnelkit.sources.raw import load_raw_tables
 from funnelkit.sources.tables import TableStore, new_run_root
 from funnelkit.spec import DEFAULT_SPEC, FunnelSpec
 
 FUNNEL_TABLE = "application_funnel_stages"
-FACT_TABLE = "application_fact"
 EVENT_FACT_TABLE = "event_fact"
 PRODUCT_TABLE = "product_dimension"
 
@@ -180,11 +179,12 @@ QUARANTINE_RULES = (
 
 def flag_invalid_events(events: DataFrame, apps: DataFrame, spec: FunnelSpec = DEFAULT_SPEC) -> DataFrame:
     """Staged events with ``reasons``: the names of the rules each row fails, in
-    rule order (empty when valid). Orphans are found with an outer join to the
-    distinct application ids, shuffled on the id (or broadcast by adaptive
-    execution when small)."""
-    known = apps.select(F.col("application_id").alias("__known")).where(F.col("__known").isNotNull()).distinct()
-    joined = events.join(known, events["application_id"] == known["__known"], "left")
+    rule order (empty when valid). Orphans come from an anti join and the others from
+    a semi join, whose tasks adaptive execution can split where a key is hot."""
+    known = apps.select("application_id")
+    matched = events.join(known, "application_id", "left_semi").withColumn("__known", F.lit(True))
+    unmatched = events.join(known, "application_id", "left_anti").withColumn("__known", F.lit(None).cast("boolean"))
+    joined = matched.unionByName(unmatched).select(*events.columns, "__known")
     c = F.col
     checks = [
         c("application_id").isNull(),

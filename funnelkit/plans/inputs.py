@@ -11,6 +11,9 @@ from funnelkit.operators.eventlog import collapse_status_events, funnel_stages
 from funnelkit.operators.marts import application_fact, event_fact
 from funnelkit.operators.staging import stage_applications, stage_events, stage_products
 from funnelkit.sources.raw import raw_table_path, read_raw_table
+from funnelkit.sources.tables import TableStore
+
+FACT_TABLE = "application_fact"
 
 # Default reporting moment of the marts.
 AS_OF = "2026-07-15 00:00:00"
@@ -19,10 +22,12 @@ AS_OF = "2026-07-15 00:00:00"
 @dataclass
 class Inputs:
     """The raw tables under ``data_dir``, each read (and checked against its
-    declared schema) on first use only."""
+    declared schema) on first use only. With ``marts_dir``, the folder a build wrote,
+    the application fact is read from there and no raw table is scanned for it."""
 
     spark: SparkSession
     data_dir: str
+    marts_dir: str | None = None
     _tables: dict[str, DataFrame] = field(default_factory=dict, repr=False)
 
     def table(self, name: str) -> DataFrame:
@@ -65,6 +70,11 @@ class Inputs:
         return collapse_status_events(self.events)
 
     def fact(self, as_of: str = AS_OF) -> DataFrame:
+        if self.marts_dir is not None:
+            stored = TableStore(self.spark, self.marts_dir).read(FACT_TABLE)
+            if stored is None:
+                raise FileNotFoundError(f"no stored {FACT_TABLE} in {self.marts_dir}")
+            return stored
         return application_fact(self.apps, self.funnel(), self.products, as_of)
 
     def event_fact(self) -> DataFrame:

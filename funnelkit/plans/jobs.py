@@ -16,7 +16,6 @@ from funnelkit.operators.eventlog import collapse_status_events, funnel_stages,
 from funnelkit.operators.incremental import recently_active
 from funnelkit.operators.marts import application_fact as build_application_fact
 from funnelkit.operators.marts import event_fact as build_event_fact
-from funnelkit.operators.sizing import bounded_broadcast
 from funnelkit.plans.builds import (
     EVENT_FACT_TABLE,
     FACT_TABLE,
@@ -64,8 +63,8 @@ def application_funnel_stages(spark: SparkSession, data_dir: str) -> DataFrame:
     return Inputs(spark, data_dir).funnel()
 
 
-def application_fact(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
-    return Inputs(spark, data_dir).fact(as_of)
+def application_fact(spark: SparkSession, data_dir: str, as_of: str = AS_OF, marts_dir: str | None = None) -> DataFrame:
+    return Inputs(spark, data_dir, marts_dir).fact(as_of)
 
 
 def event_fact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,20 +74,20 @@ def event_fact(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- reports -----------------------------------------------------------------
 
 
-def report_funnel_conversion(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
-    return reports.funnel_conversion(Inputs(spark, data_dir).fact(as_of))
+def report_funnel_conversion(spark: SparkSession, data_dir: str, as_of: str = AS_OF, marts_dir: str | None = None) -> DataFrame:
+    return reports.funnel_conversion(Inputs(spark, data_dir, marts_dir).fact(as_of))
 
 
-def report_cycle_time_by_channel(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
-    return reports.cycle_time_by_channel(Inputs(spark, data_dir).fact(as_of))
+def report_cycle_time_by_channel(spark: SparkSession, data_dir: str, as_of: str = AS_OF, marts_dir: str | None = None) -> DataFrame:
+    return reports.cycle_time_by_channel(Inputs(spark, data_dir, marts_dir).fact(as_of))
 
 
-def report_decline_reasons(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
-    return reports.decline_reasons(Inputs(spark, data_dir).fact(as_of))
+def report_decline_reasons(spark: SparkSession, data_dir: str, as_of: str = AS_OF, marts_dir: str | None = None) -> DataFrame:
+    return reports.decline_reasons(Inputs(spark, data_dir, marts_dir).fact(as_of))
 
 
-def report_in_flight_queue(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
-    return reports.in_flight_queue(Inputs(spark, data_dir).fact(as_of))
+def report_in_flight_queue(spark: SparkSession, data_dir: str, as_of: str = AS_OF, marts_dir: str | None = None) -> DataFrame:
+    return reports.in_flight_queue(Inputs(spark, data_dir, marts_dir).fact(as_of))
 
 
 def report_application_timeline(
@@ -102,8 +101,8 @@ def report_application_timeline(
     return reports.application_timeline(efact, application_id)
 
 
-def conversion_by_product_channel(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
-    return reports.conversion_by_product_channel(Inputs(spark, data_dir).fact(as_of))
+def conversion_by_product_channel(spark: SparkSession, data_dir: str, as_of: str = AS_OF, marts_dir: str | None = None) -> DataFrame:
+    return reports.conversion_by_product_channel(Inputs(spark, data_dir, marts_dir).fact(as_of))
 
 
 def funnel_by_product_category(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
@@ -111,62 +110,62 @@ def funnel_by_product_category(spark: SparkSession, data_dir: str, as_of: str =
     return reports.funnel_by_product_category(inp.fact(as_of), inp.products)
 
 
-def weekly_cohort_conversion(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
-    return reports.weekly_cohort_conversion(Inputs(spark, data_dir).fact(as_of))
+def weekly_cohort_conversion(spark: SparkSession, data_dir: str, as_of: str = AS_OF, marts_dir: str | None = None) -> DataFrame:
+    return reports.weekly_cohort_conversion(Inputs(spark, data_dir, marts_dir).fact(as_of))
 
 
-def time_to_fund_curve(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
-    return reports.time_to_fund_curve(Inputs(spark, data_dir).fact(as_of))
+def time_to_fund_curve(spark: SparkSession, data_dir: str, as_of: str = AS_OF, marts_dir: str | None = None) -> DataFrame:
+    return reports.time_to_fund_curve(Inputs(spark, data_dir, marts_dir).fact(as_of))
 
 
-def stage_duration_stats(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
-    return reports.stage_duration_stats(Inputs(spark, data_dir).fact(as_of))
+def stage_duration_stats(spark: SparkSession, data_dir: str, as_of: str = AS_OF, marts_dir: str | None = None) -> DataFrame:
+    return reports.stage_duration_stats(Inputs(spark, data_dir, marts_dir).fact(as_of))
 
 
-def decline_reason_trend(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
-    return reports.decline_reason_trend(Inputs(spark, data_dir).fact(as_of))
+def decline_reason_trend(spark: SparkSession, data_dir: str, as_of: str = AS_OF, marts_dir: str | None = None) -> DataFrame:
+    return reports.decline_reason_trend(Inputs(spark, data_dir, marts_dir).fact(as_of))
 
 
 def open_inventory_by_day(
     spark: SparkSession,
     data_dir: str,
-    as_of: str = AS_OF,
+    as_of: str = AS_OF, marts_dir: str | None = None,
     first_day: str = INVENTORY_FIRST_DAY,
     last_day: str = INVENTORY_LAST_DAY,
 ) -> DataFrame:
-    return reports.open_inventory_by_day(Inputs(spark, data_dir).fact(as_of), first_day, last_day)
+    return reports.open_inventory_by_day(Inputs(spark, data_dir, marts_dir).fact(as_of), first_day, last_day)
 
 
-def stale_backlog_by_status(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
-    return reports.stale_backlog_by_status(Inputs(spark, data_dir).fact(as_of))
+def stale_backlog_by_status(spark: SparkSession, data_dir: str, as_of: str = AS_OF, marts_dir: str | None = None) -> DataFrame:
+    return reports.stale_backlog_by_status(Inputs(spark, data_dir, marts_dir).fact(as_of))
 
 
-def applicant_history(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
-    return reports.applicant_history(Inputs(spark, data_dir).fact(as_of))
+def applicant_history(spark: SparkSession, data_dir: str, as_of: str = AS_OF, marts_dir: str | None = None) -> DataFrame:
+    return reports.applicant_history(Inputs(spark, data_dir, marts_dir).fact(as_of))
 
 
-def current_status_distribution(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
-    return reports.current_status_distribution(Inputs(spark, data_dir).fact(as_of))
+def current_status_distribution(spark: SparkSession, data_dir: str, as_of: str = AS_OF, marts_dir: str | None = None) -> DataFrame:
+    return reports.current_status_distribution(Inputs(spark, data_dir, marts_dir).fact(as_of))
 
 
-def withdrawals_after_approval(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
-    return reports.withdrawals_after_approval(Inputs(spark, data_dir).fact(as_of))
+def withdrawals_after_approval(spark: SparkSession, data_dir: str, as_of: str = AS_OF, marts_dir: str | None = None) -> DataFrame:
+    return reports.withdrawals_after_approval(Inputs(spark, data_dir, marts_dir).fact(as_of))
 
 
-def in_flight_aging(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
-    return reports.in_flight_aging(Inputs(spark, data_dir).fact(as_of), as_of)
+def in_flight_aging(spark: SparkSession, data_dir: str, as_of: str = AS_OF, marts_dir: str | None = None) -> DataFrame:
+    return reports.in_flight_aging(Inputs(spark, data_dir, marts_dir).fact(as_of), as_of)
 
 
-def decision_turnaround_by_product(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
-    return reports.decision_turnaround_by_product(Inputs(spark, data_dir).fact(as_of))
+def decision_turnaround_by_product(spark: SparkSession, data_dir: str, as_of: str = AS_OF, marts_dir: str | None = None) -> DataFrame:
+    return reports.decision_turnaround_by_product(Inputs(spark, data_dir, marts_dir).fact(as_of))
 
 
-def applicant_repeat_rate(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
-    return reports.applicant_repeat_rate(Inputs(spark, data_dir).fact(as_of))
+def applicant_repeat_rate(spark: SparkSession, data_dir: str, as_of: str = AS_OF, marts_dir: str | None = None) -> DataFrame:
+    return reports.applicant_repeat_rate(Inputs(spark, data_dir, marts_dir).fact(as_of))
 
 
-def daily_submissions_by_channel(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
-    return reports.daily_submissions_by_channel(Inputs(spark, data_dir).fact(as_of))
+def daily_submissions_by_channel(spark: SparkSession, data_dir: str, as_of: str = AS_OF, marts_dir: str | None = None) -> DataFrame:
+    return reports.daily_submissions_by_channel(Inputs(spark, data_dir, marts_dir).fact(as_of))
 
 
 def amount_capture_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -284,8 +283,8 @@ def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
-def approx_cycle_time_quantiles(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
-    return profiling.approx_cycle_time_quantiles(Inputs(spark, data_dir).fact(as_of))
+def approx_cycle_time_quantiles(spark: SparkSession, data_dir: str, as_of: str = AS_OF, marts_dir: str | None = None) -> DataFrame:
+    return profiling.approx_cycle_time_quantiles(Inputs(spark, data_dir, marts_dir).fact(as_of))
 
 
 def approx_daily_distinct_applicants(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -347,7 +346,7 @@ def orphan_status_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unknown_product_applications(spark: SparkSession, data_dir: str) -> DataFrame:
     inp = Inputs(spark, data_dir)
-    return checks.check_relationship(inp.apps, "product_type", bounded_broadcast(inp.products), "product_type")
+    return checks.check_relationship(inp.apps, "product_type", inp.products, "product_type")
 
 
 def negative_requested_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -358,20 +357,20 @@ def decisions_without_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.check_decision_has_outcome(Inputs(spark, data_dir).events)
 
 
-def stage_order_violations(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
-    return checks.check_stage_order(Inputs(spark, data_dir).fact(as_of))
+def stage_order_violations(spark: SparkSession, data_dir: str, as_of: str = AS_OF, marts_dir: str | None = None) -> DataFrame:
+    return checks.check_stage_order(Inputs(spark, data_dir, marts_dir).fact(as_of))
 
 
-def funded_but_declined(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
-    return checks.check_funded_not_declined(Inputs(spark, data_dir).fact(as_of))
+def funded_but_declined(spark: SparkSession, data_dir: str, as_of: str = AS_OF, marts_dir: str | None = None) -> DataFrame:
+    return checks.check_funded_not_declined(Inputs(spark, data_dir, marts_dir).fact(as_of))
 
 
-def declined_and_withdrawn(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
-    return checks.check_exclusive_exits(Inputs(spark, data_dir).fact(as_of))
+def declined_and_withdrawn(spark: SparkSession, data_dir: str, as_of: str = AS_OF, marts_dir: str | None = None) -> DataFrame:
+    return checks.check_exclusive_exits(Inputs(spark, data_dir, marts_dir).fact(as_of))
 
 
-def declines_without_reason(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
-    return checks.check_decline_has_reason(Inputs(spark, data_dir).fact(as_of))
+def declines_without_reason(spark: SparkSession, data_dir: str, as_of: str = AS_OF, marts_dir: str | None = None) -> DataFrame:
+    return checks.check_decline_has_reason(Inputs(spark, data_dir, marts_dir).fact(as_of))
 
 
 def created_vs_submitted_gap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -379,8 +378,8 @@ def created_vs_submitted_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.check_created_matches_submitted(inp.apps, inp.collapsed())
 
 
-def submission_volume_anomalies(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
-    return checks.check_volume_anomaly(Inputs(spark, data_dir).fact(as_of), "submitted_at")
+def submission_volume_anomalies(spark: SparkSession, data_dir: str, as_of: str = AS_OF, marts_dir: str | None = None) -> DataFrame:
+    return checks.check_volume_anomaly(Inputs(spark, data_dir, marts_dir).fact(as_of), "submitted_at")
 
 
 def event_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -403,7 +402,7 @@ def applications_never_submitted(spark: SparkSession, data_dir: str, as_of: str
 
 def amount_outside_product_limits(spark: SparkSession, data_dir: str) -> DataFrame:
     inp = Inputs(spark, data_dir)
-    prod = bounded_broadcast(inp.products.select("product_type", "min_amount", "max_amount", "is_active"))
+    prod = inp.products.select("product_type", "min_amount", "max_amount", "is_active")
     amt = F.col("requested_amount")
     return (
         inp.apps.join(prod, "product_type", "inner")
@@ -414,7 +413,7 @@ def amount_outside_product_limits(spark: SparkSession, data_dir: str) -> DataFra
 
 def inactive_product_applications(spark: SparkSession, data_dir: str) -> DataFrame:
     inp = Inputs(spark, data_dir)
-    inactive = bounded_broadcast(inp.products.where(~F.col("is_active")).select("product_type").distinct())
+    inactive = inp.products.where(~F.col("is_active")).select("product_type").distinct()
     return inp.apps.join(inactive, "product_type", "left_semi").select(
         "application_id", "product_type", "channel", "created_at", "requested_amount"
     )
@@ -462,13 +461,13 @@ def quality_check_report(
 # --- models ------------------------------------------------------------------
 
 
-def funding_propensity_scores(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
-    return models.funding_propensity(Inputs(spark, data_dir).fact(as_of))
+def funding_propensity_scores(spark: SparkSession, data_dir: str, as_of: str = AS_OF, marts_dir: str | None = None) -> DataFrame:
+    return models.funding_propensity(Inputs(spark, data_dir, marts_dir).fact(as_of))
 
 
-def daily_submission_forecast(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
-    return models.daily_submission_forecast(Inputs(spark, data_dir).fact(as_of))
+def daily_submission_forecast(spark: SparkSession, data_dir: str, as_of: str = AS_OF, marts_dir: str | None = None) -> DataFrame:
+    return models.daily_submission_forecast(Inputs(spark, data_dir, marts_dir).fact(as_of), as_of=as_of)
 
 
-def stratified_audit_sample(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
-    return models.stratified_audit_sample(Inputs(spark, data_dir).fact(as_of))
+def stratified_audit_sample(spark: SparkSession, data_dir: str, as_of: str = AS_OF, marts_dir: str | None = None) -> DataFrame:
+    return models.stratified_audit_sample(Inputs(spark, data_dir, marts_dir).fact(as_of))

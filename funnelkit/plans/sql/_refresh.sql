@@ -29,7 +29,7 @@ active_f AS (
 new_funnel AS (
     SELECT * FROM prev_funnel WHERE application_id NOT IN (SELECT application_id FROM active_f)
     UNION ALL
-    SELECT * FROM funnel_full WHERE application_id IN (SELECT application_id FROM active_f)
+    SELECT * FROM lifecycle WHERE application_id IN (SELECT application_id FROM active_f)
 ),
 versions AS (
     SELECT 'prev' AS v, * FROM prev_funnel UNION ALL SELECT 'new' AS v, * FROM new_funnel

@@ -1 +1 @@
-SELECT * FROM funnel_full
+SELECT * FROM lifecycle

@@ -1 +1 @@
-SELECT * FROM deduped
+SELECT * FROM status_history

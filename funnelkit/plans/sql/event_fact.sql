@@ -1,16 +1,6 @@
-, numbered_events AS (
-    SELECT *, row_number() OVER (PARTITION BY application_id ORDER BY status_at ASC NULLS LAST, event_id ASC) AS s
-    FROM stg_events
-),
-record_copies AS (
-    SELECT application_id, product_type, channel,
-           row_number() OVER (PARTITION BY application_id ORDER BY product_type ASC NULLS FIRST, channel ASC NULLS FIRST) AS j,
-           count(*) OVER (PARTITION BY application_id) AS c
-    FROM stg_apps
-    WHERE application_id IS NOT NULL
-)
-SELECT e.event_id, e.application_id, r.product_type, r.channel, e.status, e.status_at,
+SELECT e.event_id, e.application_id, a.product_type, a.channel, e.status, e.status_at,
        e.decision_outcome, e.decline_reason_code, e.event_source,
-       CAST((e.s - 1) * coalesce(r.c, 1) + coalesce(r.j, 1) AS BIGINT) AS event_sequence_number
-FROM numbered_events e
-LEFT JOIN record_copies r ON r.application_id = e.application_id
+       row_number() OVER (PARTITION BY e.application_id
+                          ORDER BY e.status_at ASC NULLS LAST, e.event_id, a.product_type ASC NULLS FIRST,
+                                   a.channel ASC NULLS FIRST) AS event_sequence_number
+FROM stg_events e LEFT JOIN stg_apps a ON a.application_id = e.application_id

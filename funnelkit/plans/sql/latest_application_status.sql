@@ -1 +1 @@
-SELECT * FROM latest
+SELECT * FROM (SELECT application_id, current_status, current_status_at FROM lifecycle)

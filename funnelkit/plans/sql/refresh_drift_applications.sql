@@ -16,7 +16,7 @@ SELECT application_id,
            CASE WHEN r.application_id IS NULL OR b.application_id IS NULL OR r.current_status IS DISTINCT FROM b.current_status THEN 'current_status' END,
            CASE WHEN r.application_id IS NULL OR b.application_id IS NULL OR r.current_status_at IS DISTINCT FROM b.current_status_at THEN 'current_status_at' END
        ], lambda x: x IS NOT NULL) AS differing_columns
-FROM new_funnel r FULL OUTER JOIN funnel_full b USING (application_id)
+FROM new_funnel r FULL OUTER JOIN lifecycle b USING (application_id)
 WHERE r.application_id IS NULL OR b.application_id IS NULL
    OR (r.submitted_at, r.underwriting_started_at, r.first_decisioned_at, r.final_decision_at, r.decision_count,
        r.final_decision_outcome, r.final_decline_reason_code, r.funded_at, r.withdrawn_at, r.expired_at,

@@ -1,7 +1,7 @@
-"""A small hand-made funnel: 20 applications and 66 status events covering the
-happy path, declines, withdrawals, expiry, retries, an appeal, a missing amount,
-a creation lag and funding before decision. All values are made up for the
-tests. Times are June 2026."""
+"""A small hand-made funnel: 14 applications and 46 status events. It has funded,
+declined, withdrawn and expired applications, a repeated submission, an appeal, a
+missing amount, a creation lag, funding before the decision and open work. All values
+are made up for the tests. Times are March 2025."""
 
 from __future__ import annotations
 
@@ -12,47 +12,38 @@ from pyspark.sql import DataFrame, SparkSession
 
 from funnelkit.schemas import LOAN_APPLICATIONS, LOAN_PRODUCTS, STATUS_EVENTS
 
-SRC = "loan_origination_system"
+SRC = "intake"
 
-# case: (channel, amount, [(code, "dd hh:mm", extra)], created_override)
+# number: (channel, amount, [(code, "day hour:minute", reason, source)])
 # code: S submitted, U underwriting, A approved, D declined, F funded, W withdrawn, X expired
 CASES = {
-    1: ("web", 12000, [("S", "01 09:00"), ("U", "01 15:30"), ("A", "03 10:00"), ("F", "04 12:00")]),
-    2: ("web", 8000, [("S", "01 10:15"), ("U", "01 18:00"), ("D", "02 09:45", "CREDIT_SCORE_LOW")]),
-    3: ("mobile", 15000, [("S", "02 08:00"), ("U", "02 20:00"), ("D", "04 11:00", "DTI_TOO_HIGH")]),
-    4: ("web", 20000, [("S", "02 11:00"), ("U", "02 16:00"), ("A", "04 09:00"), ("W", "05 14:00")]),
-    5: ("partner", 9500, [("S", "20 13:00"), ("U", "20 19:00"), ("A", "22 10:00")]),
-    6: ("web", 5000, [("S", "03 09:30"), ("U", "03 15:00"), ("W", "04 08:00")]),
-    7: ("mobile", 3000, [("S", "03 17:00"), ("W", "03 17:45")]),
-    8: ("web", 11000, [("S", "24 10:00"), ("U", "24 16:00")]),
-    9: ("web", 7000, [("S", "26 09:00")]),
-    10: ("branch", 6000, [("S", "04 09:00"), ("U", "04 14:00"), ("X", "19 00:00")]),
-    11: ("web", 4000, [("S", "05 12:00"), ("X", "20 00:00")]),
-    12: ("mobile", 16000, [("S", "05 08:30"), ("U", "05 13:00"), ("A", "06 17:00"), ("F", "08 10:00")]),
-    13: ("partner", 35000, [("S", "06 09:00"), ("U", "06 20:00"), ("A", "09 11:00"), ("F", "10 15:00")]),
-    14: (
-        "web",
-        10000,
-        [("S", "07 09:00"), ("U", "07 14:00"), ("U", "07 14:02", None, SRC + "_retry"), ("A", "09 10:00"), ("F", "10 09:00")],
+    1: ("web", 4200, [("S", "03 08:10"), ("U", "03 11:50"), ("A", "05 16:20"), ("F", "06 09:05")]),
+    2: ("branch", 950, [("S", "03 12:40"), ("U", "04 09:00"), ("D", "04 15:30", "DTI_TOO_HIGH")]),
+    3: (
+        "mobile",
+        7700,
+        [("S", "04 10:00"), ("U", "04 10:59"), ("D", "05 11:00", "INCOMPLETE_DOCUMENTS"), ("A", "09 08:15"), ("F", "09 17:45")],
     ),
-    15: (
+    4: ("partner", 15800, [("S", "05 13:20"), ("U", "05 18:05"), ("A", "06 12:00"), ("W", "07 07:30")]),
+    5: ("web", 600, [("S", "06 21:15"), ("W", "06 21:40")]),
+    6: ("mobile", 2300, [("S", "02 09:30"), ("U", "03 10:00"), ("X", "17 00:00")]),
+    7: (
         "web",
-        9000,
-        [
-            ("S", "08 09:00"),
-            ("U", "08 15:00"),
-            ("D", "09 10:00", "INSUFFICIENT_INCOME"),
-            ("A", "12 10:00", None, "manual_override"),
-            ("F", "13 09:00"),
-        ],
+        8800,
+        [("S", "10 09:00"), ("S", "10 09:01", None, SRC + "_retry"), ("U", "10 13:30"), ("A", "12 10:30"), ("F", "13 14:10")],
     ),
-    16: ("web", None, [("S", "09 09:00"), ("U", "09 14:00"), ("A", "10 10:00"), ("F", "11 09:00")]),
-    17: ("web", 6500, [("S", "09 09:05"), ("U", "09 16:00"), ("D", "10 10:00", "CREDIT_SCORE_LOW")]),
-    18: ("mobile", 12500, [("S", "10 09:00"), ("U", "10 14:00"), ("A", "12 11:00"), ("F", "12 08:00", None, "core_banking")]),
-    19: ("branch", 18000, [("S", "11 09:00"), ("U", "11 13:00"), ("D", "11 19:00", "FRAUD_FLAG")]),
-    20: ("web", 13500, [("S", "12 09:00"), ("U", "12 15:00"), ("A", "14 10:00"), ("F", "15 09:00")]),
+    8: ("partner", 21000, [("S", "11 08:00"), ("U", "11 12:20"), ("F", "12 09:10", None, "payout"), ("A", "12 11:25")]),
+    9: ("branch", None, [("S", "12 15:00"), ("U", "13 08:00"), ("A", "14 09:00"), ("F", "14 16:00")]),
+    10: ("web", 3100, [("S", "27 10:10")]),
+    11: ("mobile", 5400, [("S", "25 09:00"), ("U", "25 16:45")]),
+    12: ("web", 9900, [("S", "13 10:00"), ("U", "13 12:00"), ("A", "14 18:00")]),
+    13: ("web", 1200, [("S", "16 10:00"), ("U", "16 11:00"), ("D", "17 09:00", "FRAUD_FLAG")]),
+    14: ("branch", 6600, [("S", "17 10:00"), ("U", "18 11:00"), ("D", "19 12:00", "DTI_TOO_HIGH")]),
 }
 
+# Entered in the application system 95 minutes before its submission.
+CREATED_EARLY = {13: "16 08:25"}
+
 _STATUS = {
     "S": "SUBMITTED",
     "U": "UNDERWRITING",
@@ -67,7 +58,7 @@ _STATUS = {
 def ts(day_time: str) -> dt.datetime:
     day, hm = day_time.split()
     h, m = hm.split(":")
-    return dt.datetime(2026, 6, int(day), int(h), int(m))
+    return dt.datetime(2025, 3, int(day), int(h), int(m))
 
 
 def app_id(n: int) -> str:
@@ -92,15 +83,15 @@ def event_rows() -> list[tuple]:
 def application_rows() -> list[tuple]:
     rows = []
     for n, (channel, amount, events) in CASES.items():
-        created = ts(events[0][1]) if n != 17 else ts("09 08:00")
+        created = ts(CREATED_EARLY.get(n, events[0][1]))
         amt = None if amount is None else Decimal(amount)
-        rows.append((app_id(n), f"CUST-10{n:02d}", "personal_loan", channel, amt, created, "{}"))
+        rows.append((app_id(n), f"CUST-{700 + n}", "car_loan", channel, amt, created, "{}"))
     return rows
 
 
 PRODUCT_ROWS = [
-    ("personal_loan", "Personal Loan", "consumer_lending", 1000, 50000, True),
-    ("hardship_loan", "hardship loan", "secured_lending", 5000, 75000, False),
+    ("car_loan", "Car Loan", "secured_lending", 500, 40000, True),
+    ("gadget_loan", "gadget loan", "consumer_lending", 100, 3000, False),
 ]
 
 

@@ -3,6 +3,8 @@ the models give sane, reproducible outputs."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -71,8 +73,11 @@ def test_propensity_scores_are_probabilities_for_open_work(spark, data_root):
 
 
 def test_forecast_shape(spark, data_root):
-    out = models.daily_submission_forecast(Inputs(spark, f"{data_root}/sf0.01").fact()).collect()
+    # The unfiltered fact has submissions stamped a year ahead.
+    out = models.daily_submission_forecast(Inputs(spark, f"{data_root}/sf0.01").fact(), as_of="2026-07-15 00:00:00").collect()
     assert len(out) == 14
+    assert min(r["day"] for r in out) == dt.date(2026, 7, 1)
+    assert all(r["forecast"] > 0 for r in out)
     assert all(r["lower"] <= r["forecast"] <= r["upper"] for r in out)
 
 
@@ -85,15 +90,20 @@ def test_sample_is_reproducible_and_stratified(spark, data_root):
     assert all(r["count"] <= 40 for r in strata)
 
 
-def test_funding_model_held_out_auc(spark, data_root):
-    from pyspark.ml.evaluation import BinaryClassificationEvaluator
-
+def test_funding_model_is_calibrated_per_status(spark, data_root):
     fact = Inputs(spark, f"{data_root}/sf0.01").fact().where(F.col("is_terminal") & F.col("application_id").isNotNull())
     fold = F.abs(F.xxhash64("application_id")) % 5
     model = models.fit_funding_model(fact.where(fold != 0))
-    held_out = models.score_funding(model, fact.where(fold == 0))
-    auc = BinaryClassificationEvaluator(rawPredictionCol="p_funded", labelCol="label").evaluate(held_out)
-    assert auc > 0.8
+    held_out = models.score_funding(model, models.open_moments(fact.where(fold == 0)))
+    by_status = held_out.groupBy("current_status").agg(F.avg("p_funded").alias("p"), F.avg("label").alias("y")).collect()
+    assert len(by_status) == 3
+    assert all(abs(r["p"] - r["y"]) < 0.05 for r in by_status)
+
+
+def test_no_application_is_sampled_twice(spark, data_root):
+    fact = Inputs(spark, f"{data_root}/sf0.01").fact()
+    ids = [r["application_id"] for r in models.stratified_audit_sample(fact, per_stratum=10_000).collect()]
+    assert len(ids) == len(set(ids))
 
 
 def test_forecast_held_out_error(spark, data_root):

@@ -19,7 +19,7 @@ from funnelkit.sources.upsert import sync_columns
 from funnelkit.schemas import APPLICATION_FACT
 from tests import scenarios
 
-AS_OF = "2026-07-08 16:00:00"
+AS_OF = "2025-04-01 12:00:00"
 LOOKBACK = dt.timedelta(days=3)
 
 
@@ -32,7 +32,7 @@ def staged(spark):
 def extra_events(spark, rows):
     """Made-up additional events: (event_id, application_id, status, 'dd hh:mm')."""
     out = [
-        (eid, app, status, scenarios.ts(when), "APPROVED" if status == "DECISIONED" else None, None, "loan_origination_system", scenarios.ts(when))
+        (eid, app, status, scenarios.ts(when), "APPROVED" if status == "DECISIONED" else None, None, scenarios.SRC, scenarios.ts(when))
         for eid, app, status, when in rows
     ]
     return stage_events(spark.createDataFrame(out, STATUS_EVENTS))
@@ -44,21 +44,21 @@ def rows(df, key="application_id"):
 
 def test_late_event_at_cutoff_is_picked_up_and_before_is_missed(spark, staged):
     _, events, _ = staged
-    target = funnel_stages(events)  # mark 26 09:00, cutoff 23 09:00
+    target = funnel_stages(events)  # mark 27 10:10, cutoff 24 10:10
     late = extra_events(
         spark,
-        [("EVT-90001", "APP-0003", "WITHDRAWN", "23 09:00"), ("EVT-90002", "APP-0004", "FUNDED", "23 08:59")],
+        [("EVT-90001", "APP-0002", "WITHDRAWN", "24 10:10"), ("EVT-90002", "APP-0004", "FUNDED", "24 10:09")],
     )
     keys = {r[0] for r in recently_active(events.unionByName(late), target, LOOKBACK).collect()}
-    assert "APP-0003" in keys and "APP-0004" not in keys
+    assert "APP-0002" in keys and "APP-0004" not in keys
     refreshed = {r["application_id"]: r for r in refresh_funnel(events.unionByName(late), target, LOOKBACK).collect()}
-    assert refreshed["APP-0003"]["withdrawn_at"] == scenarios.ts("23 09:00")
+    assert refreshed["APP-0002"]["withdrawn_at"] == scenarios.ts("24 10:10")
     assert refreshed["APP-0004"]["funded_at"] is None
 
 
 def test_refreshing_twice_changes_nothing(spark, staged):
     _, events, _ = staged
-    once = refresh_funnel(events, funnel_stages(events.where(F.col("status_at") < F.lit("2026-06-20").cast("timestamp_ntz"))), LOOKBACK)
+    once = refresh_funnel(events, funnel_stages(events.where(F.col("status_at") < F.lit("2025-03-20").cast("timestamp_ntz"))), LOOKBACK)
     once = spark.createDataFrame(once.collect(), once.schema)
     twice = refresh_funnel(events, once, LOOKBACK)
     assert rows(once) == rows(twice)
@@ -75,7 +75,7 @@ def test_in_window_appends_equal_a_rebuild(spark, staged, workdir):
     apps, events, products = staged
     new = extra_events(
         spark,
-        [("EVT-90010", "APP-0008", "DECISIONED", "25 10:00"), ("EVT-90011", "APP-0009", "UNDERWRITING", "26 12:00")],
+        [("EVT-90010", "APP-0011", "DECISIONED", "26 10:00"), ("EVT-90011", "APP-0010", "UNDERWRITING", "27 12:00")],
     )
     store = TableStore(spark, workdir)
     write_marts(store, apps, events, products, AS_OF, with_event_fact=False)
@@ -86,7 +86,7 @@ def test_in_window_appends_equal_a_rebuild(spark, staged, workdir):
 
 def test_rerun_after_stop_between_writes(spark, staged, workdir):
     apps, events, products = staged
-    old = events.where(F.col("status_at") < F.lit("2026-06-21").cast("timestamp_ntz"))
+    old = events.where(F.col("status_at") < F.lit("2025-03-21").cast("timestamp_ntz"))
     clean, stopped = TableStore(spark, f"{workdir}/a"), TableStore(spark, f"{workdir}/b")
     for s in (clean, stopped):
         write_marts(s, apps, old, products, AS_OF, with_event_fact=False)
@@ -111,21 +111,22 @@ def test_sync_columns_adds_nulls_and_drops_removed(spark, staged):
 def test_fact_refresh_keeps_untouched_rows_and_stale_flags(spark, staged, workdir):
     apps, events, products = staged
     store = TableStore(spark, workdir)
-    write_marts(store, apps, events, products, "2026-06-01 00:00:00", with_event_fact=False)
+    write_marts(store, apps, events, products, "2025-03-01 00:00:00", with_event_fact=False)
     before = {r["application_id"]: r for r in store.read(FACT_TABLE).collect()}
     after = {r["application_id"]: r for r in refresh_tables(store, apps, events, products, AS_OF, LOOKBACK).collect()}
     # Only the keys active near the mark are rebuilt with the new as-of.
-    assert after["APP-0005"]["is_stale"] == before["APP-0005"]["is_stale"]
-    assert after["APP-0008"]["is_stale"] is False
+    assert after["APP-0012"]["is_stale"] == before["APP-0012"]["is_stale"]
+    assert after["APP-0011"]["is_stale"] is False
 
 
-def test_both_key_set_paths_agree(spark, staged, monkeypatch):
-    import funnelkit.operators.incremental as inc
-
-    _, events, _ = staged
-    keys = events.where(F.col("application_id") <= "APP-0010").select("application_id").distinct()
-    small = inc.funnel_for_keys(events, keys)
-    monkeypatch.setattr(inc, "MAX_BROADCAST_KEYS", 0)
-    large = inc.funnel_for_keys(events, keys)
-    assert rows(small) == rows(large)
-    assert len(rows(small)) == 10
+@pytest.mark.parametrize("empty", [False, True])
+def test_first_refresh_equals_a_full_build(spark, staged, workdir, empty):
+    apps, events, products = staged
+    silent = apps.limit(1).withColumn("application_id", F.lit("APP-9999"))  # an application without events
+    apps = apps.unionByName(silent)
+    store = TableStore(spark, workdir)
+    if empty:
+        write_marts(store, apps.limit(0), events.limit(0), products, AS_OF, with_event_fact=False)
+    refreshed = refresh_tables(store, apps, events, products, AS_OF, LOOKBACK)
+    assert rows(refreshed) == rows(application_fact(apps, funnel_stages(events), products, AS_OF))
+    assert refreshed.where("application_id = 'APP-9999'").count() == 1

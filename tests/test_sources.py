@@ -14,9 +14,9 @@ from tests import scenarios
 def test_ingest_counts_rows_and_stores_copies(spark, workdir):
     folder = scenarios.write_tables(spark, f"{workdir}/raw")
     out = {r["table_name"]: r["row_count"] for r in builds.ingest_raw_tables(spark, folder, out_dir=f"{workdir}/out").collect()}
-    assert out == {"loan_products": 2, "loan_applications": 20, "status_events": 66}
+    assert out == {"loan_products": 2, "loan_applications": 14, "status_events": 46}
     stored = TableStore(spark, f"{workdir}/out").read("status_events")
-    assert stored.count() == 66
+    assert stored.count() == 46
 
 
 def test_missing_column_fails_naming_the_table(spark, workdir):
@@ -48,9 +48,9 @@ def test_full_build_writes_readable_tables(spark, workdir):
     folder = scenarios.write_tables(spark, f"{workdir}/raw")
     fact = builds.full_build(spark, folder, out_dir=f"{workdir}/marts", as_of="2026-07-08 16:00:00")
     store = TableStore(spark, f"{workdir}/marts")
-    assert fact.count() == 20
+    assert fact.count() == 14
     assert store.read("application_funnel_stages").count() == 20
-    assert store.read("event_fact").count() == 66
+    assert store.read("event_fact").count() == 46
     assert store.read("product_dimension").count() == 2
     again = builds.full_build(spark, folder, out_dir=f"{workdir}/marts", as_of="2026-07-08 16:00:00")
     assert sorted(map(str, again.collect())) == sorted(map(str, fact.collect()))
@@ -60,8 +60,8 @@ def test_compaction_is_idempotent(spark, workdir):
     _, events, _ = scenarios.frames(spark)
     folder = scenarios.write_tables(spark, f"{workdir}/raw", events=events.unionByName(events.limit(5)))
     once = builds.compact_status_events(spark, folder, out_dir=f"{workdir}/c1")
-    assert once.count() == 66
-    assert once.select("event_id").distinct().count() == 66
+    assert once.count() == 46
+    assert once.select("event_id").distinct().count() == 46
 
 
 def test_quarantine_partitions_the_log(spark, workdir):
@@ -83,4 +83,4 @@ def test_quarantine_partitions_the_log(spark, workdir):
         "EVT-X3": ["missing_application_id", "missing_status_at"],
     }
     clean = TableStore(spark, f"{workdir}/q").read("status_events_clean")
-    assert clean.count() == 66
+    assert clean.count() == 46
