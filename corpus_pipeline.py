@@ -42,7 +42,7 @@ def mask_private(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode the texts that are left; the ids are the training input."""
-    return encode_documents(docs, vocabulary()).drop("decoded")
+    return encode_documents(docs, vocabulary(), keep=("ids",))
 
 
 STAGES = [

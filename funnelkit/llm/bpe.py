@@ -19,11 +19,11 @@ from funnelkit.llm.vocabulary import Vocabulary, text_groups
 
 # Encoded words, and tested pairs of tokens, that a Python worker keeps for later
 # texts before it starts anew.
-CACHED_RUNS = 400_000
-CACHED_PAIRS = 500_000
+CACHED_RUNS = 150_000
+CACHED_PAIRS = 300_000
 
 # Characters of text whose distinct words are put into one trie.
-TRIE_CHARS = 8_000_000
+TRIE_CHARS = 2_000_000
 
 _NEVER = 1 << 60
 
@@ -173,27 +173,30 @@ class WordEncoder(Vocabulary):
                 yield ids, " ".join([x[1] for x in found if x[0]]), ids.count(" ") + bool(ids)
 
 
-def encode_documents(docs: DataFrame, definition: str, keep_texts: bool = True) -> DataFrame:
+def encode_documents(docs: DataFrame, definition: str, keep: tuple[str, ...] = ("ids", "decoded")) -> DataFrame:
     """Encode and decode the whole text of every document.
 
     ``definition`` is the content of a ``tokenizers`` JSON file. Returns doc_id,
     n_tokens, ids_sha256 (of the decimal ids joined by one space) and
-    decoded_sha256 (of the decoded text in UTF-8); with ``keep_texts`` also
-    ``ids`` and ``decoded`` themselves. A null text counts as empty: no tokens
-    and an empty decoded text. Repeated rows are encoded each; other columns of
-    ``docs`` are ignored."""
+    decoded_sha256 (of the decoded text in UTF-8), and of these two strings
+    themselves those named in ``keep``. A null text counts as empty: no tokens and an
+    empty decoded text. Repeated rows are encoded each; other columns of ``docs`` are
+    ignored."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder = WordEncoder(definition)
         for batch in batches:
-            rows = []
-            for ids, decoded, n in encoder.encode([t or "" for t in batch["text"]]):
-                row = (n, hashlib.sha256(ids.encode()).hexdigest(), hashlib.sha256(decoded.encode()).hexdigest())
-                rows.append((*row, ids, decoded) if keep_texts else row)
-            names = ["n_tokens", "ids_sha256", "decoded_sha256"] + ["ids", "decoded"] * keep_texts
-            out = pd.DataFrame(rows, columns=names)
-            out.insert(0, "doc_id", batch["doc_id"].array)
-            yield out
+            done = 0
+            for group in text_groups([t or "" for t in batch["text"]], TRIE_CHARS):
+                rows = []
+                for ids, decoded, n in encoder.encode(group):
+                    strings = {"ids": ids, "decoded": decoded}
+                    digests = [hashlib.sha256(s.encode()).hexdigest() for s in strings.values()]
+                    rows.append((n, *digests, *(strings[k] for k in keep)))
+                out = pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256", *keep])
+                out.insert(0, "doc_id", batch["doc_id"].array[done : done + len(group)])
+                done += len(group)
+                yield out
 
     schema = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
-    return docs.select("doc_id", "text").mapInPandas(run, schema + ", ids string, decoded string" * keep_texts)
+    return docs.select("doc_id", "text").mapInPandas(run, schema + "".join(f", {k} string" for k in keep))

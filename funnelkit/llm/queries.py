@@ -62,7 +62,7 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token counts and digests of every document's encoding and decoding."""
-    return encode_documents(table(spark, data_dir, "documents"), vocabulary(), keep_texts=False)
+    return encode_documents(table(spark, data_dir, "documents"), vocabulary(), keep=())
 
 
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
