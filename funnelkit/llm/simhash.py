@@ -78,7 +78,7 @@ def near_links(prints: np.ndarray, radius: int) -> list[tuple[int, int]]:
         waiting, left = [left[0]], left[1:]
         while waiting and len(left):
             at = waiting.pop()
-            near = np.bitwise_count(left ^ at) <= radius
+            near = np.bitwise_count((left ^ at).view(np.uint64)) <= radius
             found = left[near]
             out += [(int(at), int(x)) for x in found]
             waiting += list(found)
