@@ -94,9 +94,9 @@ def train(rows: DataFrame) -> LanguageModel:
     found = sample.select("doc_id", "lang", "text").mapInPandas(features, "doc_id long, lang string, x binary").toPandas()
     found = found.sort_values(["doc_id", "lang"]).reset_index(drop=True)
     languages = sorted(found["lang"].unique())
-    code = codewords(len(languages))
     if not languages:
-        return LanguageModel([], code, np.zeros((FEATURES, code.shape[1])), np.ones(code.shape[1]))
+        return LanguageModel([], np.zeros((0, 1)), np.zeros((FEATURES, 1)), np.ones(1))
+    code = codewords(len(languages))
     x = np.stack([np.frombuffer(v, dtype="<f4") for v in found["x"]])
     targets = code[[languages.index(v) for v in found["lang"]]].astype(np.float32)
     fold = np.arange(len(x)) % 4 == 0
