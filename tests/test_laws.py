@@ -44,7 +44,7 @@ def test_drift_and_restated_flags(spark, workdir):
         [("EVT-99999", "APP-0005", "FUNDED", scenarios.ts("23 10:00"), None, None, "core_banking", scenarios.ts("30 12:00"))],
         STATUS_EVENTS,
     )
-    # Arrival times: everything but the late row lands before 2026-06-27.
+    # All rows land before the job's default cut.
     folder = scenarios.write_tables(spark, f"{workdir}/raw", events=events.unionByName(late))
     drift = {
         r["application_id"]: r
@@ -52,10 +52,11 @@ def test_drift_and_restated_flags(spark, workdir):
     }
     # With everything received before the cut, the refresh equals a rebuild.
     assert drift == {} or all(r["in_refreshed"] and r["in_rebuild"] for r in drift.values())
-    restated = jobs.restate_stale_flags(spark, folder, as_of="2026-08-01 00:00:00", out_dir=f"{workdir}/r")
+    stored = Inputs(spark, folder).fact("2025-04-01 12:00:00")
+    restated = reports.restate_stale_flags(stored, "2025-05-01 00:00:00")
     got = {r["application_id"]: (r["stored_is_stale"], r["is_stale"]) for r in restated.collect()}
-    assert got["APP-0009"][1] is True
-    assert set(got) <= {scenarios.app_id(n) for n in range(1, 21)}
+    assert got["APP-0010"] == (False, True)
+    assert set(got) <= {scenarios.app_id(n) for n in scenarios.CASES}
 
 
 def test_drift_matches_brute_force_diff(spark, data_root, workdir):
