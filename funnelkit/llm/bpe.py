@@ -12,18 +12,18 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from funnelkit.llm.vocabulary import Vocabulary, text_groups
 
 # Encoded words, and tested pairs of tokens, that a Python worker keeps for later
 # texts before it starts anew.
-CACHED_RUNS = 400_000
+CACHED_RUNS = 300_000
 CACHED_PAIRS = 500_000
 
 # Characters of text whose distinct words are put into one trie.
-TRIE_CHARS = 8_000_000
+TRIE_CHARS = 2_000_000
 
 _NEVER = 1 << 60
 
@@ -157,20 +157,22 @@ class WordEncoder(Vocabulary):
 
     def encode(self, texts: list[str]) -> Iterator[tuple[str, str, int]]:
         """Of each text: its ids joined by spaces, the decoded text and the
-        number of ids."""
+        number of ids. The distinct words of all texts are encoded first."""
         known = self.known
-        for group in text_groups(texts, TRIE_CHARS):
-            split = [self.runs(t) for t in group]
-            runs = set().union(*split)
-            if len(known) + len(runs) > CACHED_RUNS:
-                known.clear()
-            new = runs - known.keys() - self.special.keys()
-            self.encode_runs(new)
-            known.update({name: (str(i), name) for name, i in self.special.items()})
-            for run in split:
-                found = [known[r] for r in run]
-                ids = " ".join([x[0] for x in found if x[0]])
-                yield ids, " ".join([x[1] for x in found if x[0]]), ids.count(" ") + bool(ids)
+        runs: set[str] = set()
+        for t in texts:
+            runs.update(self.runs(t))
+        runs -= self.special.keys()
+        new = runs - known.keys()
+        if len(known) + len(new) > CACHED_RUNS:
+            known.clear()
+            new = runs
+        self.encode_runs(new)
+        known.update({name: (str(i), name) for name, i in self.special.items()})
+        for t in texts:
+            found = [known[r] for r in self.runs(t)]
+            ids = " ".join([x[0] for x in found if x[0]])
+            yield ids, " ".join([x[1] for x in found if x[0]]), ids.count(" ") + bool(ids)
 
 
 def encode_documents(docs: DataFrame, definition: str, keep: tuple[str, ...] = ("ids", "decoded")) -> DataFrame:
@@ -183,20 +185,23 @@ def encode_documents(docs: DataFrame, definition: str, keep: tuple[str, ...] = (
     empty decoded text. Repeated rows are encoded each; other columns of ``docs`` are
     ignored."""
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    schema = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
+    schema += "".join(f", {k} string" for k in keep)
+    names = [field.split()[0] for field in schema.split(", ")]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = WordEncoder(definition)
         for batch in batches:
+            ids_of, texts = batch.columns
             done = 0
-            for group in text_groups([t or "" for t in batch["text"]], TRIE_CHARS):
+            for group in text_groups((t.as_py() or "" for t in texts), TRIE_CHARS):
                 rows = []
                 for ids, decoded, n in encoder.encode(group):
                     strings = {"ids": ids, "decoded": decoded}
                     digests = [hashlib.sha256(s.encode()).hexdigest() for s in strings.values()]
                     rows.append((n, *digests, *(strings[k] for k in keep)))
-                out = pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256", *keep])
-                out.insert(0, "doc_id", batch["doc_id"].array[done : done + len(group)])
+                columns = [ids_of.slice(done, len(group)).cast(pa.int64()), *map(pa.array, zip(*rows))]
                 done += len(group)
-                yield out
+                yield pa.RecordBatch.from_arrays(columns, names)
 
-    schema = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
-    return docs.select("doc_id", "text").mapInPandas(run, schema + "".join(f", {k} string" for k in keep))
+    return docs.select("doc_id", "text").mapInArrow(run, schema)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import regex
 
@@ -68,7 +68,7 @@ class Vocabulary:
         return "".join([letters[b] for b in word.encode()])
 
 
-def text_groups(texts: list[str], chars: int) -> Iterator[list[str]]:
+def text_groups(texts: Iterable[str], chars: int) -> Iterator[list[str]]:
     """``texts`` in groups of about ``chars`` characters; no text is cut."""
     group, size = [], 0
     for t in texts:
