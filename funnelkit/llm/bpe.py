@@ -11,15 +11,18 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from itertools import chain
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from funnelkit.llm.vocabulary import Vocabulary, text_groups
 
-# Encoded words, and tested pairs of tokens, that a Python worker keeps for later
+# Encoded texts between white space, encoded words, and tested pairs of tokens, that a Python worker keeps for later
 # texts before it starts anew.
 CACHED_RUNS = 300_000
+CACHED_WORDS = 300_000
 CACHED_PAIRS = 500_000
 
 # Characters of text whose distinct words are put into one trie.
@@ -46,7 +49,8 @@ class WordEncoder(Vocabulary):
         self.ending: dict[int, list[tuple[int, int]]] = {}
         self.fits: dict[tuple[int, int], bool] = {}
         self.edges: tuple[dict, dict] = {}, {}
-        self.known: dict[str, tuple[str, str]] = {}
+        self.encoded: dict[str, tuple[str, str]] = {}
+        self.known: dict[str, tuple[str, ...]] = {name: (str(i), name) for name, i in self.special.items()}
 
     def _edge(self, token: int, right: int) -> list[tuple[int, int]]:
         """The tokens that stand at one edge of ``token`` while it is merged
@@ -148,12 +152,23 @@ class WordEncoder(Vocabulary):
         return out
 
     def encode_runs(self, runs: set[str]) -> None:
-        """Put the encodings of ``runs``, texts without white space, into ``known``."""
-        split = {r: self.words(r) for r in runs}
-        words = self.encode_words(set().union(*split.values()))
-        for run, pieces in split.items():
-            found = [words[w] for w in pieces]
-            self.known[run] = " ".join([x[0] for x in found]), " ".join([x[1] for x in found])
+        """Put the encodings of ``runs``, texts without white space, into ``known``;
+        a run without tokens has an empty one."""
+        order = list(runs)
+        # No character combines with a line feed, so all runs are normalised at once.
+        split = [[r] if r.isalpha() else self.pieces(r) for r in self.normal("\n".join(order)).split("\n")]
+        words = set(chain.from_iterable(split))
+        new = words - self.encoded.keys()
+        if len(self.encoded) + len(new) > CACHED_WORDS:
+            self.encoded.clear()
+            new = words
+        self.encoded.update(self.encode_words(new))
+        encoded, known = self.encoded, self.known
+        for run, pieces in zip(order, split):
+            if len(pieces) == 1:
+                known[run] = encoded[pieces[0]]
+            else:
+                known[run] = tuple(map(" ".join, zip(*[encoded[w] for w in pieces])))
 
     def encode(self, texts: list[str]) -> Iterator[tuple[str, str, int]]:
         """Of each text: its ids joined by spaces, the decoded text and the
@@ -162,17 +177,16 @@ class WordEncoder(Vocabulary):
         runs: set[str] = set()
         for t in texts:
             runs.update(self.runs(t))
-        runs -= self.special.keys()
         new = runs - known.keys()
         if len(known) + len(new) > CACHED_RUNS:
             known.clear()
-            new = runs
+            known.update({name: (str(i), name) for name, i in self.special.items()})
+            new = runs - known.keys()
         self.encode_runs(new)
-        known.update({name: (str(i), name) for name, i in self.special.items()})
         for t in texts:
-            found = [known[r] for r in self.runs(t)]
-            ids = " ".join([x[0] for x in found if x[0]])
-            yield ids, " ".join([x[1] for x in found if x[0]]), ids.count(" ") + bool(ids)
+            found = list(filter(None, map(known.__getitem__, self.runs(t))))
+            ids = " ".join(map(itemgetter(0), found))
+            yield ids, " ".join(map(itemgetter(1), found)), ids.count(" ") + bool(ids)
 
 
 def encode_documents(docs: DataFrame, definition: str, keep: tuple[str, ...] = ("ids", "decoded")) -> DataFrame:

@@ -44,7 +44,9 @@ class Vocabulary:
         special = set(self.special.values())
         self.spelled = {t.removesuffix(END) + "\n" * t.endswith(END): i for t, i in self.ids.items() if i not in special}
         self.letters = dict(enumerate(byte_characters()))
-        self._pieces = regex.compile(self.spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]).findall
+        self.pieces = regex.compile(self.spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]).findall
+        if self.pieces("ab\u00e9\u03c3\u05d0") != ["ab\u00e9\u03c3\u05d0"]:
+            raise ValueError("a vocabulary that keeps letters together is needed")
         names = "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True)))
         self._split_special = regex.compile(f"({names})").split
 
@@ -57,10 +59,15 @@ class Vocabulary:
             out += [part] if k % 2 else _SPACE.split(part) if _CONTROL.search(part) else part.split()
         return out
 
+    @staticmethod
+    def normal(text: str) -> str:
+        """Composed characters in lower case. It goes character by character: a final
+        sigma stays a plain one."""
+        return unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
+
     def words(self, run: str) -> list[str]:
-        """The words of a run, normalised. Lower case goes character by character:
-        a final sigma stays a plain one."""
-        return self._pieces(unicodedata.normalize("NFC", run).replace("Σ", "σ").lower())
+        """The words of a run, normalised."""
+        return self.pieces(self.normal(run))
 
     def spell(self, word: str) -> str:
         """The word as characters of its bytes."""
