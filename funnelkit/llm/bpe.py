@@ -21,12 +21,11 @@ from funnelkit.llm.vocabulary import Vocabulary, text_groups
 
 # Encoded texts between white space, encoded words, and tested pairs of tokens, that a Python worker keeps for later
 # texts before it starts anew.
-CACHED_RUNS = 300_000
-CACHED_WORDS = 300_000
+CACHED = 300_000
 CACHED_PAIRS = 500_000
 
 # Characters of text whose distinct words are put into one trie.
-TRIE_CHARS = 2_000_000
+TRIE_CHARS = 500_000
 
 _NEVER = 1 << 60
 
@@ -34,7 +33,7 @@ _NEVER = 1 << 60
 class WordEncoder(Vocabulary):
     """Encodes texts with a vocabulary and its merges."""
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, cached: int = CACHED):
         super().__init__(definition)
         self.rank: dict[tuple[int, int], int] = {}
         self.parts: dict[int, tuple[int, int, int]] = {}
@@ -49,6 +48,7 @@ class WordEncoder(Vocabulary):
         self.ending: dict[int, list[tuple[int, int]]] = {}
         self.fits: dict[tuple[int, int], bool] = {}
         self.edges: tuple[dict, dict] = {}, {}
+        self.cached = cached
         self.encoded: dict[str, tuple[str, str]] = {}
         self.known: dict[str, tuple[str, ...]] = {name: (str(i), name) for name, i in self.special.items()}
 
@@ -159,7 +159,7 @@ class WordEncoder(Vocabulary):
         split = [[r] if r.isalpha() else self.pieces(r) for r in self.normal("\n".join(order)).split("\n")]
         words = set(chain.from_iterable(split))
         new = words - self.encoded.keys()
-        if len(self.encoded) + len(new) > CACHED_WORDS:
+        if len(self.encoded) + len(new) > self.cached:
             self.encoded.clear()
             new = words
         self.encoded.update(self.encode_words(new))
@@ -178,7 +178,7 @@ class WordEncoder(Vocabulary):
         for t in texts:
             runs.update(self.runs(t))
         new = runs - known.keys()
-        if len(known) + len(new) > CACHED_RUNS:
+        if len(known) + len(new) > self.cached:
             known.clear()
             known.update({name: (str(i), name) for name, i in self.special.items()})
             new = runs - known.keys()
@@ -189,7 +189,9 @@ class WordEncoder(Vocabulary):
             yield ids, " ".join(map(itemgetter(1), found)), ids.count(" ") + bool(ids)
 
 
-def encode_documents(docs: DataFrame, definition: str, keep: tuple[str, ...] = ("ids", "decoded")) -> DataFrame:
+def encode_documents(
+    docs: DataFrame, definition: str, keep: tuple[str, ...] = ("ids", "decoded"), cached: int = CACHED
+) -> DataFrame:
     """Encode and decode the whole text of every document.
 
     ``definition`` is the content of a ``tokenizers`` JSON file. Returns doc_id,
@@ -197,14 +199,17 @@ def encode_documents(docs: DataFrame, definition: str, keep: tuple[str, ...] = (
     decoded_sha256 (of the decoded text in UTF-8), and of these two strings
     themselves those named in ``keep``. A null text counts as empty: no tokens and an
     empty decoded text. Repeated rows are encoded each; other columns of ``docs`` are
-    ignored."""
+    ignored.
+
+    A Python worker keeps up to ``cached`` encoded words for later texts. Fewer take
+    less memory and more time; the result is the same."""
 
     schema = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
     schema += "".join(f", {k} string" for k in keep)
     names = [field.split()[0] for field in schema.split(", ")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(definition)
+        encoder = WordEncoder(definition, cached)
         for batch in batches:
             ids_of, texts = batch.columns
             done = 0
