@@ -2,8 +2,9 @@
 
 Fixed rules reject texts that are too short or repeat themselves too much. The
 forest looks at all statistics together: random splits part an unusual document
-from the others after few steps, so a short path marks an anomaly. How short is too
-short is set on labelled rows, such that good ones stay.
+from the others after few steps, so a short path marks an anomaly. Trees grow on many
+good rows and a few bad ones, and those that part the bad ones soonest are kept. How
+short is too short is set on labelled rows of both kinds.
 """
 
 from __future__ import annotations
@@ -25,10 +26,14 @@ WINDOW = 8
 MOST_REPEATED_PERCENT = 30
 
 TREES = 100
+# Trees that are grown to choose from.
+CANDIDATES = 1_000
 ROWS_PER_TREE = 64
+# Bad rows among them: few, so that they remain the unusual ones.
+BAD_PER_TREE = 3
 # Labelled rows of each quality, about, that grow the trees and set the threshold.
 ROWS_EACH = 4_000
-# The share of good labelled rows that the threshold may reject.
+# The share of good labelled rows that the threshold may reject if no bad one is known.
 GOOD_LOST = 0.002
 
 STATISTICS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_capitals"]
@@ -87,13 +92,18 @@ class IsolationForest:
     depth: int
 
     @classmethod
-    def grow(cls, x: np.ndarray, seed: int = 11) -> IsolationForest:
+    def grow(cls, x: np.ndarray, good: np.ndarray, seed: int = 11) -> IsolationForest:
+        """The trees that tell good and bad rows apart best; without bad rows, the first ones."""
         rng = np.random.default_rng(seed)
         depth = int(np.ceil(np.log2(ROWS_PER_TREE)))
-        shape = TREES, 2 ** (depth + 1) - 1
+        usual, unusual = np.flatnonzero(good), np.flatnonzero(~good)
+        n_bad = min(BAD_PER_TREE, len(unusual))
+        n_good = min(ROWS_PER_TREE - n_bad, len(usual))
+        trees = CANDIDATES if n_bad else TREES
+        shape = trees, 2 ** (depth + 1) - 1
         forest = cls(np.full(shape, -1), np.zeros(shape), np.zeros(shape), depth)
-        for tree in range(TREES):
-            rows = x[rng.choice(len(x), min(ROWS_PER_TREE, len(x)), replace=False)]
+        for tree in range(trees):
+            rows = x[np.r_[rng.choice(usual, n_good, replace=False), rng.choice(unusual, n_bad, replace=False)]]
             waiting = [(0, 0, rows)]
             while waiting:
                 node, level, rows = waiting.pop()
@@ -106,27 +116,42 @@ class IsolationForest:
                 forest.feature[tree, node], forest.value[tree, node] = k, at
                 left = rows[:, k] <= at
                 waiting += [(2 * node + 1, level + 1, rows[left]), (2 * node + 2, level + 1, rows[~left])]
-        return forest
-
-    def anomaly(self, x: np.ndarray) -> np.ndarray:
-        """From near 0 (usual) to 1 (isolated at once)."""
-        total = np.zeros(len(x))
+        if not n_bad:
+            return forest
+        gaps = [(p[good].mean() - p[~good].mean()) / (p[good].std() + p[~good].std() + 1e-9) for p in forest.paths(x)]
+        best = np.argsort(-np.array(gaps), kind="stable")[:TREES]
+        return cls(forest.feature[best], forest.value[best], forest.length[best], depth)
+
+    def paths(self, x: np.ndarray) -> Iterator[np.ndarray]:
+        """For each tree, the path length of every row."""
         rows = np.arange(len(x))
         for feature, value, length in zip(self.feature, self.value, self.length):
             node = np.zeros(len(x), dtype=np.int64)
             for _ in range(self.depth):
                 k = feature[node]
                 node = np.where(k < 0, node, 2 * node + 1 + (x[rows, k] > value[node]))
-            total += length[node]
+            yield length[node]
+
+    def anomaly(self, x: np.ndarray) -> np.ndarray:
+        """From near 0 (usual) to 1 (isolated at once)."""
+        total = sum(self.paths(x), np.zeros(len(x)))
         return 2.0 ** (-total / TREES / max(_usual_path(ROWS_PER_TREE), 1))
 
 
 def calibrate(scores: np.ndarray, good: np.ndarray) -> float:
-    """The anomaly score above which rows are rejected: as low as leaves all but a
-    share of ``GOOD_LOST`` of the good rows."""
+    """The anomaly score above which rows are rejected.
+
+    It has the best F1 for bad rows, which count as if they were as rare as in a tree.
+    Without bad rows it leaves all but a share of ``GOOD_LOST`` of the good ones."""
     if not good.any():
         return 1.0
-    return float(np.quantile(scores[good], 1 - GOOD_LOST, method="higher"))
+    if good.all():
+        return float(np.quantile(scores, 1 - GOOD_LOST, method="higher"))
+    values = np.unique(scores)
+    above = lambda s: 1 - np.searchsorted(np.sort(s), values, side="right") / len(s)
+    rare = BAD_PER_TREE / ROWS_PER_TREE
+    caught, lost = rare * above(scores[~good]), (1 - rare) * above(scores[good])
+    return float(values[np.argmax(2 * caught / (caught + lost + rare))])
 
 
 def with_statistics(docs: DataFrame) -> DataFrame:
@@ -144,9 +169,9 @@ def judge_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
     Returns doc_id, the statistics, base_failed (fewer than 20 words, or over 30
     percent of the words in repeated windows), anomaly (the forest's score) and
-    kept: neither base_failed nor more anomalous than good labelled rows (``labels``:
-    doc_id, quality 0 or 1) are. Null counts as a text without words, which fails.
-    Without labelled rows the fixed rules decide alone. Repeated rows get equal
+    kept: neither base_failed nor more anomalous than the threshold that parts good and
+    bad labelled rows (``labels``: doc_id, quality 0 or 1). Null counts as a text without words, which fails.
+    Without good labelled rows the fixed rules decide alone. Repeated rows get equal
     results; other columns are ignored."""
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))
     stats = stored(with_statistics(docs).withColumn("base_failed", failed), "quality-statistics")
@@ -158,7 +183,7 @@ def judge_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     forest, threshold = None, 1.0
     if good.any():
         x = features(sample)
-        forest = IsolationForest.grow(x[good])
+        forest = IsolationForest.grow(x, good)
         threshold = calibrate(forest.anomaly(x), good)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

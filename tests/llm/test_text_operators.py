@@ -180,6 +180,17 @@ def test_quality_statistics_and_verdict(docs, texts):
     assert not found[0]["kept"] and found[10]["kept"] and len(found) == len(texts)
 
 
+def test_most_held_out_junk_is_rejected(spark):
+    """The junk is made up: symbols between ordinary words."""
+    rng = random.Random(5)
+    junk = lambda: " ".join(w + rng.choice(["", " %%%", " ***", " |"]) for w in sentence(rng, 60).split())
+    rows = [(i, junk() if i % 12 < 2 else sentence(rng, rng.randrange(30, 90))) for i in range(600)]
+    labels = spark.createDataFrame([(i, int(i % 12 >= 2)) for i in range(0, 600, 2)], "doc_id long, quality int")
+    found = by_id(judge_quality(spark.createDataFrame(rows, "doc_id long, text string"), labels))
+    kept = {bad: np.mean([found[i]["kept"] for i in range(1, 600, 2) if (i % 12 < 2) == bad]) for bad in (True, False)}
+    assert kept[True] < 0.1 and kept[False] > 0.95
+
+
 def test_empty_tables(docs, spark):
     none = docs.limit(0).withColumn("lang", F.lit("en"))
     for result in (encode_documents(none, queries.vocabulary()), remove_repeated_passages(none), simhash.group_near_duplicates(none), identify_languages(none), personal_data.find_personal_data(none)):
