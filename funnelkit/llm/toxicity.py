@@ -31,6 +31,9 @@ STEMS = range(4, 9)
 FOLDS = 5
 RIDGE = 0.3
 
+# Odd factors; each puts hashes in another order.
+_ORDERS = np.random.default_rng(7).integers(2**63, size=8, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+
 # ASCII letters in lower case and digits stay, and so do bytes beyond ASCII.
 _TABLE = bytes(ord(chr(b).lower()) if b >= 128 or chr(b).isalnum() else 32 for b in range(128)) + bytes(range(128, 256))
 
@@ -49,9 +52,13 @@ def with_stems(words: set[bytes]) -> Counter[bytes]:
     return out
 
 
-def sketch(words: set[bytes]) -> int:
-    """The smallest hash of the words, which near copies mostly share."""
-    return min(map(xxhash.xxh64_intdigest, words), default=0) >> 1
+def sketch(words: set[bytes], labels: tuple[int, ...]) -> int:
+    """The labels and the word that comes first in each of several random orders, as
+    one number. Near copies with equal labels mostly share it; texts that merely have
+    common words do not."""
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, words), dtype=np.uint64, count=len(words))
+    first = (hashes[:, None] * _ORDERS).min(0) if len(words) else _ORDERS
+    return xxhash.xxh64_intdigest(first.tobytes() + bytes(labels)) >> 1
 
 
 def fit_logistic(x: np.ndarray, y: np.ndarray) -> np.ndarray:
@@ -151,7 +158,7 @@ def train(docs: DataFrame, labels: DataFrame, categories: list[str]) -> ChainMod
     """Fit the chain on documents with labels (doc_id and a 0/1 column for each
     category; rows with a null label are left out).
 
-    Near copies count once, or the rare words of a copied text would seem to
+    Near copies with equal labels count once, or the rare words of a copied text would seem to
     explain its label."""
     model = ChainModel(categories, {})
     known = labels.select("doc_id", *[F.col(c).cast("int").alias(c) for c in categories]).dropna().dropDuplicates(["doc_id"])
@@ -161,7 +168,8 @@ def train(docs: DataFrame, labels: DataFrame, categories: list[str]) -> ChainMod
     def words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
             found = [distinct_words(t) for t in b["text"]]
-            yield b.drop(columns="text").assign(sketch=[sketch(w) for w in found], words=[dict(with_stems(w)) for w in found])
+            sketches = [sketch(w, labels) for w, labels in zip(found, b[categories].itertuples(index=False, name=None))]
+            yield b.drop(columns="text").assign(sketch=sketches, words=[dict(with_stems(w)) for w in found])
 
     labelled = docs.select("doc_id", "text").join(sample, "doc_id")
     schema = "doc_id long, " + "".join(f"{c} int, " for c in categories) + "sketch long, words map<binary, int>"

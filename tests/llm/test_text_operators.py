@@ -9,6 +9,7 @@ import re
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -173,6 +174,15 @@ def test_toxic_documents_go_and_clean_ones_stay(spark):
     assert drop_toxic(docs, labels.limit(0), ["toxic"]).count() == 401
 
 
+def test_texts_with_a_common_word_are_no_copies(spark):
+    rng = random.Random(3)
+    common = min((f"w{k}" for k in range(10**5)), key=xxhash.xxh64_intdigest)  # the likeliest to be taken for the text
+    rows = [(i, f"{common} {sentence(rng, 40)}" + " vilesmear" * (i % 5 == 0)) for i in range(400)]
+    labels = spark.createDataFrame([(i, int(i % 5 == 0)) for i in range(300)], "doc_id long, toxic int")
+    found = by_id(classify_toxicity(spark.createDataFrame(rows, "doc_id long, text string"), labels, ["toxic"]))
+    assert all(found[i]["toxic"] == (i % 5 == 0) for i, _ in rows)
+
+
 def test_quality_statistics_and_verdict(docs, texts):
     text = "a# b\na# b\n\n" + "c d e f g h i j " * 2
     assert tuple(text_statistics([text]).iloc[0][:5]) == (20, 22, 2, 1, 16)
