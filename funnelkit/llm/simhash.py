@@ -140,28 +140,29 @@ def group_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int =
     linked like others. Repeated rows stay; a null doc_id never names a group
     unless all ids of the group are null. Other columns of ``docs`` are ignored."""
     rows = stored(with_fingerprints(docs.select("doc_id", "text"), shingle_words).drop("text"), "simhash-rows")
-    groups = component_of_fingerprint(rows, radius)
+    groups = _grouped(rows, radius)
+    first = groups.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    groups = groups.join(first, "component").select("fingerprint", "component_id")
     return rows.join(groups, "fingerprint").select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
     )
 
 
-def component_of_fingerprint(rows: DataFrame, radius: int) -> DataFrame:
-    """(fingerprint, component_id) for each fingerprint of ``rows`` (doc_id, fingerprint)."""
+def _grouped(rows: DataFrame, radius: int) -> DataFrame:
+    """Each fingerprint of ``rows`` (doc_id, fingerprint) with its smallest doc_id as
+    first_id, and the component, named by one of the fingerprints in it."""
     prints = stored(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "simhash-prints")
     found = connected_components(fingerprint_links(prints, radius)).withColumnRenamed("node", "fingerprint")
-    labelled = prints.join(found, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
-    first = labelled.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    return labelled.join(first, "component").select("fingerprint", "component_id")
+    return prints.join(found, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
 
 
 def keep_one_of_each_group(docs: DataFrame, shingle_words: int = 3, radius: int = 3) -> DataFrame:
     """``docs`` with one row left of each group of near duplicates: the one with
-    the smallest doc_id, or one of them if that id repeats. All columns stay."""
+    the smallest doc_id, or one of them if that id repeats. A null id comes last. Groups
+    are told apart by their fingerprints, so ids may repeat or be null. All columns stay."""
     marked = with_fingerprints(docs, shingle_words)
     rows = stored(marked.select("doc_id", "fingerprint"), "simhash-rows")
-    groups = component_of_fingerprint(rows, radius)
-    kept = rows.join(groups, "fingerprint").where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    first = kept.groupBy("component_id").agg(F.min("fingerprint").alias("kept_print"))
-    same = marked["doc_id"].eqNullSafe(first["component_id"]) & (marked["fingerprint"] == first["kept_print"])
-    return marked.join(first, same).dropDuplicates(["component_id", "kept_print"]).select(docs.columns)
+    first = F.min(F.struct(F.col("first_id").isNull(), "first_id", F.col("fingerprint").alias("kept_print"))).alias("first")
+    kept = _grouped(rows, radius).groupBy("component").agg(first).select("first.first_id", "first.kept_print")
+    same = marked["doc_id"].eqNullSafe(kept["first_id"]) & (marked["fingerprint"] == kept["kept_print"])
+    return marked.join(kept, same).dropDuplicates(["kept_print"]).select(docs.columns)

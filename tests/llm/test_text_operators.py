@@ -121,6 +121,14 @@ def test_copies_share_a_group_and_one_stays(docs, texts):
     assert kept.count() == len({r["component_id"] for r in found.values()})
 
 
+def test_groups_with_null_or_equal_ids_each_keep_a_row(spark):
+    rng = random.Random(9)
+    several = [sentence(rng, 50) for _ in range(6)]
+    rows = [(i, t) for i, t in zip([None, None, None, 4, 4, 5], several) for _ in range(2)]
+    kept = simhash.keep_one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(r["text"] for r in kept) == sorted(several)
+
+
 def test_benchmark_passage_is_found_with_a_changed_word(spark):
     rng = random.Random(2)
     item = sentence(rng, 30).split()
