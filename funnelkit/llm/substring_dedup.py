@@ -70,18 +70,29 @@ def _rows(b: pd.DataFrame) -> Iterator[tuple[int, int, bytes, np.ndarray, np.nda
         yield int(b["doc"].iat[k]), _mark(text), text, starts, ends, words, k
 
 
+def _after_first(key: np.ndarray, doc: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Of rows sorted by key, doc and place: whether each starts later than the first
+    row with its key. Rows of one document that start at the same place do not."""
+    starts = np.r_[True, key[1:] != key[:-1]][: len(key)]
+    first = np.maximum.accumulate(np.where(starts, np.arange(len(key)), 0))
+    return (doc != doc[first]) | (at >> _SHIFT != at[first] >> _SHIFT)
+
+
 def _settled(keys: list[np.ndarray], docs: list[np.ndarray], places: list[np.ndarray], spread: bool) -> pd.DataFrame:
     """The rows of a part with what the part itself tells about them.
 
-    Of equal keys the first row goes to where the key is compared. The others are
-    known to repeat; they lose their key and go anywhere. With ``spread``, the first
+    Of equal keys the first row goes to where the key is compared, and so do other texts
+    that start at the same place; equal rows go once. Later ones are known to repeat;
+    they lose their key and go anywhere. With ``spread``, the first
     one is known to repeat as well."""
     if not keys:
         return pd.DataFrame({"key": [], "doc": [], "at": []})
     key, doc, at = (np.concatenate(x) for x in (keys, docs, places))
     order = np.lexsort((at, doc, key))
     key, doc, at = key[order], doc[order], at[order]
-    later = np.r_[False, key[1:] == key[:-1]]
+    new = np.r_[True, (key[1:] != key[:-1]) | (doc[1:] != doc[:-1]) | (at[1:] != at[:-1])]
+    key, doc, at = key[new], doc[new], at[new]
+    later = _after_first(key, doc, at)
     known = later | np.r_[later[1:], False] if spread else later
     return pd.DataFrame({"key": np.where(later, _NO_KEY, key), "doc": doc, "at": at | known * _KNOWN})
 
@@ -131,9 +142,11 @@ def _repeated(first_too: bool) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd
             if not len(key):
                 continue
             same = key[1:] == key[:-1]
-            at[1:][same] |= _KNOWN
             if first_too:
+                at[1:][same] |= _KNOWN
                 at[:-1][same] |= _KNOWN
+            else:  # a known first row is one that waited, so all with its key are later
+                at[_after_first(key, doc, at) | (key == key[0]) & (at[0] & _KNOWN > 0)] |= _KNOWN
             found = at & _KNOWN > 0
             found[-1] = False
             waiting = [x[-1:] for x in (key, doc, at)]

@@ -91,6 +91,15 @@ def test_repeated_passages_equal_a_scan_of_all_windows(docs, texts):
         assert found[i]["kept_sha256"] == hashlib.sha256(kept.encode()).hexdigest()
 
 
+@pytest.mark.parametrize("parts", [1, 6])
+def test_repeated_rows_keep_their_words(spark, parts):
+    rng = random.Random(6)
+    a, b = sentence(rng, 50), sentence(rng, 50)
+    rows = [(3, a), (3, a), (None, b), (None, b), (None, b), (7, f"ka {a}")]
+    found = remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string").repartition(parts)).collect()
+    assert sorted((r["doc_id"] or 0, r["n_removed"]) for r in found) == [(0, 0)] * 3 + [(3, 0)] * 2 + [(7, 50)]
+
+
 @pytest.mark.parametrize("together", [8_000, 1])
 def test_fingerprint_groups_equal_all_pairs(spark, together):
     rng = random.Random(8)
