@@ -4,7 +4,9 @@ A spaced seed hashes some of the words in a short stretch and ignores the others
 fixed places, so one changed word in an ignored place leaves the hash as it was.
 Several seeds ignore different places. The hashes of all benchmark positions are
 joined with those of every fourth document position; each hit fixes how the two
-texts lie against each other, and the words around it are then compared one by one.
+texts lie against each other. The words around it are then compared one by one, and
+the longest stretch over the hit that agrees well enough counts, so foreign words beside
+an excerpt don't hide it.
 
 Everything is built from DataFrame functions.
 """
@@ -22,9 +24,9 @@ SPAN = 8
 # Document positions that are hashed. An overlap of SPAN + STRIDE - 1 words has one.
 STRIDE = 4
 
-# A hit is confirmed on the words from AROUND before it to AROUND after it, as far as
-# both texts reach: there must be LEAST_WORDS of them (or all of a shorter item), and
-# this share must agree.
+# A hit is extended by up to AROUND words to each side, as far as both texts reach. It is
+# confirmed by a stretch of LEAST_WORDS words (or all of a shorter item) of which this
+# share agrees.
 AROUND = 24
 LEAST_WORDS = 13
 LEAST_AGREEING = 0.8
@@ -73,10 +75,22 @@ def _hash_filter(hashes: DataFrame) -> Column:
     return longs.agg(F.transform(F.array_sort(F.collect_list("s")), lambda s: s["bits"])).scalar()
 
 
+def _best_stretch() -> Column:
+    """The stretch over the seed with the most agreeing words, as a struct (n_agreeing,
+    n_words), or null if none suffices. Reads ``same`` (whether the words agree), ``sums``
+    (how many of the first ones do), ``shift`` (where the seed starts) and ``least``."""
+    enough = f"s.n_words >= least and s.n_agreeing >= {LEAST_AGREEING} * s.n_words"
+    whole = "named_struct('n_agreeing', sums[size(same)], 'n_words', size(same))"
+    part = "named_struct('n_agreeing', sums[j] - sums[i], 'n_words', j - i)"
+    parts = f"flatten(transform(sequence(0, shift), i -> transform(sequence(shift + {SPAN}, size(same)), j -> {part})))"
+    # Most passages agree as a whole, which spares the search.
+    return F.expr(f"array_max(filter(if(sums[size(same)] >= {LEAST_AGREEING} * size(same), array({whole}), {parts}), s -> {enough}))")
+
+
 def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Documents and the benchmark items (item_id, text) that they hold.
 
-    Returns doc_id, item_id, n_words (compared at the best hit) and n_agreeing, one
+    Returns doc_id, item_id, n_words (of the best stretch) and n_agreeing, one
     row for each pair. Case and punctuation do not count. Texts and items that are
     null or shorter than a seed match nothing. Repeated rows add no pairs; a null
     doc_id is a document like others; further columns are ignored."""
@@ -106,20 +120,21 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
             _around("words", F.col("seed.at")).alias("around"),
         )
     )
-    # Lay the two stretches against each other at the seed and count equal words.
+    # Lay the two texts against each other at the seed and compare their words.
     shift = F.least("before", "item_before")
     ours = F.expr("slice(around, before - shift + 1, size(around))")
     theirs = F.expr("slice(item_around, item_before - shift + 1, size(item_around))")
     compared = (
         hits.join(seeds, "hash")
         .withColumn("shift", shift)
-        .select("doc_id", "item_id", "item_size", ours.alias("ours"), theirs.alias("theirs"))
-        .withColumn("n_words", F.least(F.size("ours"), F.size("theirs")))
-        .withColumn("n_agreeing", F.expr("size(filter(zip_with(ours, theirs, (a, b) -> a = b), x -> x))"))
-        .where((F.col("n_words") >= F.least(F.lit(LEAST_WORDS), "item_size")) & (F.col("n_agreeing") >= LEAST_AGREEING * F.col("n_words")))
+        .withColumn("least", F.least(F.lit(LEAST_WORDS), "item_size"))
+        .select("doc_id", "item_id", "shift", "least", ours.alias("ours"), theirs.alias("theirs"))
+        .withColumn("same", F.expr("slice(zip_with(ours, theirs, (a, b) -> a <=> b), 1, least(size(ours), size(theirs)))"))
+        .where(F.size(F.filter("same", lambda x: x)) >= LEAST_AGREEING * F.col("least"))
+        .withColumn("sums", F.expr("aggregate(same, array(0), (sums, x) -> concat(sums, array(element_at(sums, -1) + int(x))))"))
     )
-    best = F.max(F.struct("n_agreeing", "n_words"))
-    return compared.groupBy("doc_id", "item_id").agg(best.alias("best")).select("doc_id", "item_id", "best.n_words", "best.n_agreeing")
+    best = compared.groupBy("doc_id", "item_id").agg(F.max(_best_stretch()).alias("best")).where("best is not null")
+    return best.select("doc_id", "item_id", "best.n_words", "best.n_agreeing")
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -148,6 +148,16 @@ def test_benchmark_passage_is_found_with_a_changed_word(spark):
     assert [(r["doc_id"], r["item_id"]) for r in found] == [(1, 7)]
 
 
+def test_excerpts_of_a_long_item_are_found(spark):
+    rng = random.Random(12)
+    own = lambda n: " ".join(f"w{rng.randrange(10**6)}" for _ in range(n))
+    item = own(200).split()
+    rows = [(k, f"{own(60)} {' '.join(item[7 * k : 7 * k + 25])} {own(60)}") for k in range(20)] + [(99, own(150))]
+    benchmark = spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")
+    found = by_id(find_benchmark_passages(spark.createDataFrame(rows, "doc_id long, text string"), benchmark))
+    assert found.keys() == set(range(20)) and all(r["n_agreeing"] == 25 for r in found.values())
+
+
 def test_patterns_and_tagger_find_personal_data():
     text = "mail a.b@c.example.org or +1 (212) 555-0101 from 10.0.0.1, not 300.1.1.1; card 4111111111111111, not 4111111111111112"
     base, failed = personal_data.pattern_spans(text)
