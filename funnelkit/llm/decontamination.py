@@ -138,6 +138,9 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` without the documents that hold a benchmark passage. All columns stay."""
-    found = find_benchmark_passages(docs, benchmark).select(F.col("doc_id").alias("found_id")).distinct()
-    return docs.join(found, docs["doc_id"].eqNullSafe(F.col("found_id")), "left_anti")
+    """``docs`` without the rows that hold a benchmark passage. All columns stay.
+
+    Rows are told apart by a hash of doc_id and text, as ids may be null or repeat."""
+    row = F.xxhash64(docs["doc_id"], docs["text"])
+    found = find_benchmark_passages(docs.select(row.alias("doc_id"), "text"), benchmark).select(F.col("doc_id").alias("found_row")).distinct()
+    return docs.join(found, row == found["found_row"], "left_anti")

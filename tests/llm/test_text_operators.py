@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 from funnelkit.llm import html_text, personal_data, queries, simhash
 from funnelkit.llm.bpe import encode_documents
 from funnelkit.llm.components import connected_components
-from funnelkit.llm.decontamination import find_benchmark_passages
+from funnelkit.llm.decontamination import drop_contaminated, find_benchmark_passages
 from funnelkit.llm.language_id import UNDETERMINED, identify_languages
 from funnelkit.llm.quality_forest import judge_quality, text_statistics
 from funnelkit.llm.substring_dedup import remove_repeated_passages
@@ -148,6 +148,15 @@ def test_benchmark_passage_is_found_with_a_changed_word(spark):
     assert [(r["doc_id"], r["item_id"]) for r in found] == [(1, 7)]
 
 
+def test_clean_rows_stay_beside_a_contaminated_one_with_their_id(spark):
+    rng = random.Random(14)
+    item, clean = sentence(rng, 30), [sentence(rng, 60) for _ in range(4)]
+    rows = [(i, t) for i in (None, 5) for t in (*clean, f"{clean[0]} {item}")]
+    benchmark = spark.createDataFrame([(7, item)], "item_id long, text string")
+    kept = drop_contaminated(spark.createDataFrame(rows, "doc_id long, text string"), benchmark).collect()
+    assert sorted(r["text"] for r in kept) == sorted(clean * 2)
+
+
 def test_excerpts_of_a_long_item_are_found(spark):
     rng = random.Random(12)
     own = lambda n: " ".join(f"w{rng.randrange(10**6)}" for _ in range(n))
