@@ -3,7 +3,7 @@
 A spaced seed hashes some of the words in a short stretch and ignores the others at
 fixed places, so one changed word in an ignored place leaves the hash as it was.
 Several seeds ignore different places. The hashes of all benchmark positions are
-joined with those of every fourth document position; each hit fixes how the two
+joined with those of all document positions; each hit fixes how the two
 texts lie against each other. The words around it are then compared one by one, and
 the longest stretch over the hit that agrees well enough counts, so foreign words beside
 an excerpt don't hide it.
@@ -21,8 +21,6 @@ from funnelkit.llm.storage import stored
 # The words that count for each seed, by their places in the stretch.
 SEEDS = [(0, 1, 2, 4, 5, 7), (0, 1, 3, 4, 6, 7), (0, 2, 3, 5, 6, 7)]
 SPAN = 8
-# Document positions that are hashed. An overlap of SPAN + STRIDE - 1 words has one.
-STRIDE = 4
 
 # A hit is extended by up to AROUND words to each side, as far as both texts reach. It is
 # confirmed by a stretch of LEAST_WORDS words (or all of a shorter item) of which this
@@ -42,14 +40,14 @@ def _words(text: str) -> Column:
     return F.when(plain == "", F.array().cast("array<string>")).otherwise(F.split(plain, " ", -1))
 
 
-def _seed_hashes(words: str, stride: int) -> Column:
-    """Structs (at, hash) for every seed at every ``stride``-th position."""
+def _seed_hashes(words: str) -> Column:
+    """Structs (at, hash) for every seed at every position."""
 
     def at(i: Column) -> Column:
         picked = [[F.get(words, i + k) for k in seed] for seed in SEEDS]
         return F.array(*[F.struct(i.alias("at"), F.xxhash64(F.lit(n), *p).alias("hash")) for n, p in enumerate(picked)])
 
-    starts = F.when(F.size(words) >= SPAN, F.sequence(F.lit(0), F.size(words) - SPAN, F.lit(stride)))
+    starts = F.when(F.size(words) >= SPAN, F.sequence(F.lit(0), F.size(words) - SPAN))
     return F.flatten(F.transform(F.coalesce(starts, F.array().cast("array<int>")), at))
 
 
@@ -95,7 +93,7 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     null or shorter than a seed match nothing. Repeated rows add no pairs; a null
     doc_id is a document like others; further columns are ignored."""
     items = benchmark.select("item_id", _words("text").alias("item_words"))
-    seeds = items.withColumn("seed", F.explode(_seed_hashes("item_words", 1))).select(
+    seeds = items.withColumn("seed", F.explode(_seed_hashes("item_words"))).select(
         "item_id",
         F.col("seed.hash").alias("hash"),
         F.size("item_words").alias("item_size"),
@@ -112,7 +110,7 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     hits = (
         docs.select("doc_id", _words("text").alias("words"))
         .withColumn("known", known)
-        .select("doc_id", "words", F.explode(F.filter(_seed_hashes("words", STRIDE), may_match)).alias("seed"))
+        .select("doc_id", "words", F.explode(F.filter(_seed_hashes("words"), may_match)).alias("seed"))
         .select(
             "doc_id",
             F.col("seed.hash").alias("hash"),

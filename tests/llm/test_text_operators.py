@@ -157,6 +157,15 @@ def test_clean_rows_stay_beside_a_contaminated_one_with_their_id(spark):
     assert sorted(r["text"] for r in kept) == sorted(clean * 2)
 
 
+def test_short_item_is_found_wherever_it_stands(spark):
+    rng = random.Random(13)
+    item = sentence(rng, 8)
+    rows = [(k, f"{sentence(rng, 20 + k)} {item} {sentence(rng, 20)}") for k in range(8)]
+    benchmark = spark.createDataFrame([(7, item)], "item_id long, text string")
+    found = find_benchmark_passages(spark.createDataFrame(rows, "doc_id long, text string"), benchmark)
+    assert by_id(found).keys() == set(range(8))
+
+
 def test_excerpts_of_a_long_item_are_found(spark):
     rng = random.Random(12)
     own = lambda n: " ".join(f"w{rng.randrange(10**6)}" for _ in range(n))
