@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from funnelkit.llm.bpe import encode_documents
 from funnelkit.llm.decontamination import find_benchmark_passages
+from funnelkit.llm.exact_dedup import group_equal_texts
+from funnelkit.llm.fill_in_middle import fill_in_middle
 from funnelkit.llm.html_text import extract_main_text
 from funnelkit.llm.language_id import identify_languages
 from funnelkit.llm.personal_data import find_personal_data
@@ -93,3 +95,13 @@ def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of every web page."""
     return extract_main_text(table(spark, data_dir, "pages"))
+
+
+def equal_text_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which document stays of every group of equal texts."""
+    return group_equal_texts(table(spark, data_dir, "documents"))
+
+
+def fill_in_middle_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How every document is rearranged for fill-in-the-middle training."""
+    return fill_in_middle(table(spark, data_dir, "documents"), keep_output=False)
