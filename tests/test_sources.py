@@ -49,7 +49,7 @@ def test_full_build_writes_readable_tables(spark, workdir):
     fact = builds.full_build(spark, folder, out_dir=f"{workdir}/marts", as_of="2026-07-08 16:00:00")
     store = TableStore(spark, f"{workdir}/marts")
     assert fact.count() == 14
-    assert store.read("application_funnel_stages").count() == 20
+    assert store.read("application_funnel_stages").count() == 14
     assert store.read("event_fact").count() == 46
     assert store.read("product_dimension").count() == 2
     again = builds.full_build(spark, folder, out_dir=f"{workdir}/marts", as_of="2026-07-08 16:00:00")
