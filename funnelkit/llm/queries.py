@@ -23,10 +23,12 @@ from funnelkit.llm.personal_data import find_personal_data
 from funnelkit.llm.quality_forest import judge_quality
 from funnelkit.llm.simhash import group_near_duplicates
 from funnelkit.llm.substring_dedup import remove_repeated_passages
+from funnelkit.llm.token_alignment import align_tokenizers
 from funnelkit.llm.token_counts import count_tokens
 from funnelkit.llm.toxicity import classify_toxicity
 
 VOCABULARY_FILE = "word_bpe_49k.json"
+ALIGNED_FILES = "byte_bpe_50k.json", "piece_bpe_32k.model"
 
 # The chain's order: whether a text is toxic, then whether it is toxic junk.
 TOXICITY_CATEGORIES = ["toxic", "toxic_junk"]
@@ -105,3 +107,9 @@ def equal_text_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def fill_in_middle_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How every document is rearranged for fill-in-the-middle training."""
     return fill_in_middle(table(spark, data_dir, "documents"), keep_output=False)
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of the two files ``ALIGNED_FILES`` lie against each other in every document."""
+    a, b = (Path(os.environ["TOKENIZER_DIR"], name).read_bytes() for name in ALIGNED_FILES)
+    return align_tokenizers(table(spark, data_dir, "documents"), a.decode(), b)
