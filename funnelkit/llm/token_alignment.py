@@ -11,6 +11,7 @@ documents over a digest of the text.
 
 from __future__ import annotations
 
+import gc
 import hashlib
 import re
 from collections import Counter
@@ -72,6 +73,7 @@ class Aligner:
         if any(re.search("[^ ] ", piece.decode(errors="replace")) for piece in self.b_bytes):
             raise ValueError("a piece vocabulary whose words begin with their space is needed")
         self.known: dict[str, Aligned | None] = {}
+        self.link_names: dict[int, str] = {}
 
     def align_stretches(self, stretches: list[str]) -> dict[str, Aligned | None]:
         """(tokens of A, tokens of B, groups, the groups as text, linked pairs) of each
@@ -95,18 +97,25 @@ class Aligner:
         order = closed + opened
         if not order:
             return out
-        a, b = np.array(a_ids), np.fromiter(chain.from_iterable(map(b_of.__getitem__, order)), dtype=np.int64)
-        a_ends, b_ends = np.cumsum(self.a_sizes[a]), np.cumsum(self.b_sizes[b])
-        ends = np.union1d(a_ends, b_ends)
+        b_ids = list(chain.from_iterable(map(b_of.__getitem__, order)))
+        a_ends, b_ends = np.cumsum(self.a_sizes[a_ids]), np.cumsum(self.b_sizes[b_ids])
+        ends = np.sort(np.concatenate([a_ends, b_ends]), kind="stable")
+        both = ends[1:] == ends[:-1]
+        ends = ends[np.append(~both, True)]
         a_at, b_at = np.searchsorted(a_ends, ends), np.searchsorted(b_ends, ends)
-        pairs = (a[a_at] * self.width + b[b_at]).tolist()
+        pairs = (np.array(a_ids)[a_at] * self.width + np.array(b_ids)[b_at]).tolist()
         shared = np.flatnonzero((a_ends[a_at] == ends) & (b_ends[b_at] == ends))
-        a_text, b_text = list(map(str, a_ids)), list(map(str, b.tolist()))
-        a_cuts, b_cuts = [0, *(a_at[shared] + 1).tolist()], [0, *(b_at[shared] + 1).tolist()]
-        groups = [
-            f"{','.join(a_text[i:j])}|{','.join(b_text[k:l])}"
-            for i, j, k, l in zip(a_cuts, a_cuts[1:], b_cuts, b_cuts[1:])
-        ]
+        # Most groups are a single link, and there are few different ones.
+        first = np.append(0, shared[:-1] + 1)
+        groups = list(map(self.link_names.get, map(pairs.__getitem__, shared.tolist())))
+        unnamed = np.fromiter((name is None for name in groups), dtype=bool, count=len(groups))
+        odd = np.flatnonzero(unnamed | (first < shared))
+        spans = (x.tolist() for x in (odd, a_at[first[odd]], a_at[shared[odd]] + 1, b_at[first[odd]], b_at[shared[odd]] + 1))
+        for g, i, j, k, m in zip(*spans):
+            if j - i == m - k == 1:
+                groups[g] = self.link_names[a_ids[i] * self.width + b_ids[k]] = f"{a_ids[i]}|{b_ids[k]}"
+            else:
+                groups[g] = f"{','.join(map(str, a_ids[i:j]))}|{','.join(map(str, b_ids[k:m]))}"
         stops = np.cumsum([len(s.encode()) for s in order])
         cuts = np.stack([np.searchsorted(e, stops) + 1 for e in (a_ends, b_ends, ends[shared], ends)], axis=1)
         before = (0, 0, 0, 0)
@@ -157,6 +166,8 @@ def align_texts(texts: DataFrame, a: str, b: bytes) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = Aligner(a, b)
+        # Nothing here refers to itself, and the collector would visit all kept stretches each time.
+        gc.disable()
         for batch in batches:
             keys, copies, texts = batch.columns
             done = 0
@@ -171,6 +182,7 @@ def align_texts(texts: DataFrame, a: str, b: bytes) -> DataFrame:
                 columns += [pa.array(c, kind) for c, kind in zip((pairs, times), lists)]
                 done += len(group)
                 yield pa.RecordBatch.from_arrays(columns, names)
+        gc.enable()
 
     return texts.select("key", "copies", "text").mapInArrow(run, schema)
 
