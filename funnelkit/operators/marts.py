@@ -10,9 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from funnelkit.functions import as_of_literal, event_sequence_key, hour_boundaries
-from funnelkit.operators.eventlog import funnel_column_order, funnel_stages
-from funnelkit.operators.sequencing import sequence_within
-from funnelkit.operators.staging import stage_applications, stage_events, stage_products
+from funnelkit.operators.sequencing import hot_keys, sequence_within
 from funnelkit.spec import DEFAULT_SPEC, FACT_COLUMNS, FunnelSpec
 
 
@@ -108,22 +106,6 @@ def application_fact(
     return derive_fact(enrich_applications(apps, funnel, products), as_of, spec, keep)
 
 
-def application_fact_from_raw(
-    raw_apps: DataFrame,
-    raw_events: DataFrame,
-    raw_products: DataFrame,
-    as_of: str | datetime,
-    spec: FunnelSpec = DEFAULT_SPEC,
-) -> DataFrame:
-    return application_fact(
-        stage_applications(raw_apps),
-        funnel_stages(stage_events(raw_events), spec),
-        stage_products(raw_products),
-        as_of,
-        spec,
-    )
-
-
 def event_fact(events: DataFrame, apps: DataFrame, hot_rows: int | None = None) -> DataFrame:
     """Every staged event with its application's product and channel and its
     1-based position in the application's sequence (time ascending, NULL times
@@ -131,16 +113,17 @@ def event_fact(events: DataFrame, apps: DataFrame, hot_rows: int | None = None)
 
     An event joins every application record of its id. Copies of one event are
     numbered by the record's (product_type, channel), NULLs first, so the result is
-    deterministic up to identical rows. The join comes first and the numbering last,
-    which splits the rows of a hot application and does not bring them together again.
+    deterministic up to identical rows. Hot applications are found on the events alone:
+    an aggregation over the joined rows would keep the join of a hot one in one task.
     """
+    hot = hot_keys(events, "application_id", hot_rows)
     records = apps.select("application_id", "product_type", "channel").where(F.col("application_id").isNotNull())
     joined = sequence_within(
         events.join(records, on="application_id", how="left"),
         "application_id",
         F.struct(event_sequence_key().alias("event"), "product_type", "channel"),
         seq_col="event_sequence_number",
-        hot_rows=hot_rows,
+        hot=hot,
     )
     return joined.select(
         "event_id",

@@ -469,3 +469,89 @@ def applicant_repeat_rate(
         .agg(F.count(F.lit(1)).alias("declined"), _n_if(reapplied).alias("reapplied_90d"))
         .withColumn("pct_reapplied", pct(F.col("reapplied_90d"), F.col("declined")))
     )
+
+
+def month_end_restatements(events: DataFrame, spec: FunnelSpec = DEFAULT_SPEC) -> DataFrame:
+    """Per month and status, the applications that entered the status in that month, as
+    known when the month ended and as known now.
+
+    One aggregation per application and status gives both. Of the months with an event
+    that arrived in time, only the first can have counted the application. It did unless
+    an event of an earlier month had come in late by then."""
+    month = F.trunc(F.to_date("status_at"), "month")
+    arrived = F.trunc(F.to_date("received_at"), "month")
+    listed = events.where(
+        F.col("application_id").isNotNull() & F.col("status_at").isNotNull() & F.col("status").isin(list(spec.statuses))
+    )
+    entered = listed.groupBy("application_id", "status").agg(
+        F.min(month).alias("now"),
+        F.min(F.when(arrived <= month, month)).alias("in_time"),
+        F.min(F.when(arrived > month, arrived)).alias("late_since"),
+    )
+    then = F.when(F.col("late_since").isNull() | (F.col("late_since") > F.col("in_time")), F.col("in_time"))
+    counted = entered.withColumn("then", then).select("status", "now", "then", F.explode(F.array_distinct(F.array("now", "then"))).alias("month"))
+    was, is_now = (F.coalesce(F.col(c) == F.col("month"), F.lit(False)) for c in ("then", "now"))
+    return (
+        counted.where("month is not null")
+        .groupBy("month", "status")
+        .agg(
+            F.count_if(was).alias("at_month_end"),
+            F.count_if(is_now).alias("known_now"),
+            F.count_if(is_now & ~was).alias("added"),
+            F.count_if(was & ~is_now).alias("removed"),
+        )
+    )
+
+
+def conversion_change_drivers(fact: DataFrame) -> DataFrame:
+    """Each month's change in overall conversion, split by product and channel: what comes
+    from the segment's share of the applications, and what from its own conversion.
+
+    A month needs applications in the month before it. The effects of a month add up to
+    its change in percentage points, rounding aside."""
+    segment = ["product_type", "channel"]
+    months = (
+        fact.where("submitted_at is not null")
+        .groupBy(F.trunc(F.to_date("submitted_at"), "month").alias("cohort_month"), *segment)
+        .agg(F.count(F.lit(1)).alias("n"), F.count_if("is_funded").alias("funded"))
+    )
+    none = F.lit(0).cast("long")
+    now = months.withColumns({"n0": none, "funded0": none})
+    before = months.select(
+        F.add_months("cohort_month", 1).alias("cohort_month"), *segment, none.alias("n"), none.alias("funded"), F.col("n").alias("n0"), F.col("funded").alias("funded0")
+    )
+    counts = ["n", "funded", "n0", "funded0"]
+    both = now.unionByName(before).groupBy("cohort_month", *segment).agg(*[F.sum(c).alias(c) for c in counts])
+    # One row per month and segment is left, so a window per month is small.
+    month = Window.partitionBy("cohort_month")
+    both = both.withColumns({f"all_{c}": F.sum(c).over(month) for c in counts}).where("all_n > 0 and all_n0 > 0")
+
+    def percent(part: str, whole: str) -> Column:
+        return F.try_divide(F.lit(100.0) * F.col(part), F.col(whole))
+
+    share, share0 = F.col("n") / F.col("all_n"), F.col("n0") / F.col("all_n0")
+    overall0 = percent("all_funded0", "all_n0")
+    rate0 = F.coalesce(percent("funded0", "n0"), overall0)
+    mix = (share - share0) * (rate0 - overall0)
+    rate = F.coalesce(share * (percent("funded", "n") - rate0), F.lit(0.0))
+    return both.select(
+        "cohort_month",
+        *segment,
+        F.col("n").alias("submitted"),
+        F.col("n0").alias("previous_submitted"),
+        F.round(mix, 4).alias("mix_effect"),
+        F.round(rate, 4).alias("rate_effect"),
+    )
+
+
+def decision_latency(fact: DataFrame, within: timedelta) -> DataFrame:
+    """Per product and week of the first decision, the decided applications and those whose
+    decision came more than ``within`` after underwriting started, in exact time."""
+    decided = fact.where("underwriting_started_at is not null and first_decisioned_at is not null")
+    late = F.count_if(F.col("first_decisioned_at") > F.col("underwriting_started_at") + F.lit(within))
+    week = F.trunc(F.to_date("first_decisioned_at"), "week").alias("decision_week")
+    return decided.groupBy("product_type", week).agg(
+        F.count(F.lit(1)).alias("decided_applications"),
+        late.alias("late_applications"),
+        pct(late, F.count(F.lit(1))).alias("pct_late"),
+    )

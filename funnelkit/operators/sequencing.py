@@ -51,6 +51,15 @@ def _keyed_join(left: DataFrame, right: DataFrame, cols: Sequence[str], how: str
     return out.drop(*[f"__r{c}" for c in cols])
 
 
+def hot_keys(df: DataFrame, key: str, hot_rows: int | None = None) -> list:
+    """The values of ``key`` with more rows than an even share of a shuffle partition (or
+    than ``hot_rows``). There are fewer of them than partitions."""
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
+    share = F.lit(hot_rows) if hot_rows is not None else counts.agg(F.sum("__n") / F.lit(parts)).scalar()
+    return [r[0] for r in counts.where(F.col("__n") > share).select(key).collect()]
+
+
 def sequence_within(
     df: DataFrame,
     key: str,
@@ -62,6 +71,8 @@ def sequence_within(
     hot_rows: int | None = None,
     num_pieces: int | None = None,
     min_before: Sequence[str] = (),
+    hot: list | None = None,
+    sum_before: Sequence[str] = (),
 ) -> DataFrame:
     """Number the rows of each ``key`` group from 1 in ascending ``order``.
 
@@ -72,26 +83,25 @@ def sequence_within(
     every boolean column in ``any_before`` (whether any strictly earlier row of
     the group has it true), ``min_before_<c>`` for every column in
     ``min_before`` (its smallest non-NULL value on strictly earlier rows, NULL if
-    none) and, when ``size_col`` is given, the group's row count.
+    none), ``sum_before_<c>`` for every column in ``sum_before`` (the sum over strictly
+    earlier rows, 0 if none) and, when ``size_col`` is given, the group's row count. ``hot`` lists the keys
+    to split if they are known already (see ``hot_keys``).
     """
     spark = df.sparkSession
     parts = num_pieces or int(spark.conf.get("spark.sql.shuffle.partitions"))
     base = df.withColumn(_ORD, order)
 
-    counts = base.groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
-    # Fewer than ``parts`` keys can hold more than an even share of all rows.
-    share = F.lit(hot_rows) if hot_rows is not None else counts.agg(F.sum("__n") / F.lit(parts)).scalar()
-    over = counts.where(F.col("__n") > share)
-    hot = [r[0] for r in over.select(key).collect()]
+    if hot is None:
+        hot = hot_keys(base, key, hot_rows)
     if not hot:
-        plain = _window_part(base, Window.partitionBy(key), seq_col, carry, any_before, size_col, min_before)
+        plain = _window_part(base, Window.partitionBy(key), seq_col, carry, any_before, size_col, min_before, sum_before)
         return plain.drop(_ORD)
 
     is_hot = _in_keys(F.col(key), hot)
     cold_out = _window_part(
-        base.where(~is_hot), Window.partitionBy(key), seq_col, carry, any_before, size_col, min_before
+        base.where(~is_hot), Window.partitionBy(key), seq_col, carry, any_before, size_col, min_before, sum_before
     )
-    hot_out = _hot_part(base.where(is_hot), key, parts, seq_col, carry, any_before, size_col, min_before)
+    hot_out = _hot_part(base.where(is_hot), key, parts, seq_col, carry, any_before, size_col, min_before, sum_before)
 
     return cold_out.unionByName(hot_out).drop(_ORD)
 
@@ -113,6 +123,7 @@ def _window_part(
     any_before: Sequence[str],
     size_col: str | None,
     min_before: Sequence[str] = (),
+    sum_before: Sequence[str] = (),
 ) -> DataFrame:
     w = part.orderBy(F.col(_ORD))
     earlier = w.rowsBetween(Window.unboundedPreceding, -1)
@@ -123,6 +134,8 @@ def _window_part(
         cols[f"before_{c}"] = F.coalesce(F.max(F.col(c).cast("boolean")).over(earlier), F.lit(False))
     for c in min_before:
         cols[f"min_before_{c}"] = F.min(c).over(earlier)
+    for c in sum_before:
+        cols[f"sum_before_{c}"] = F.coalesce(F.sum(c).over(earlier), F.lit(0))
     if size_col:
         cols[size_col] = F.count(F.lit(1)).over(part).cast("long")
     return df.withColumns(cols)
@@ -137,6 +150,7 @@ def _hot_part(
     any_before: Sequence[str],
     size_col: str | None,
     min_before: Sequence[str] = (),
+    sum_before: Sequence[str] = (),
 ) -> DataFrame:
     # Contiguous pieces of each hot key, in order: piece i of a key holds only
     # rows ordered before those of piece i + 1. The piece ids are checkpointed
@@ -150,7 +164,7 @@ def _hot_part(
         .checkpoint(eager=True)
     )
     local = _window_part(
-        pieces, Window.partitionBy(key, _PIECE), "__lseq", carry, any_before, None, min_before
+        pieces, Window.partitionBy(key, _PIECE), "__lseq", carry, any_before, None, min_before, sum_before
     )
 
     # One summary row per (key, piece): bounded by partitions + hot keys.
@@ -160,6 +174,7 @@ def _hot_part(
         summary_aggs.append(F.max_by(last, F.col(_ORD)).alias("__plast"))
     summary_aggs += [F.max(F.col(c).cast("boolean")).alias(f"__pany_{c}") for c in any_before]
     summary_aggs += [F.min(c).alias(f"__pmin_{c}") for c in min_before]
+    summary_aggs += [F.sum(c).alias(f"__psum_{c}") for c in sum_before]
     summary = pieces.groupBy(key, _PIECE).agg(*summary_aggs)
     by_piece = Window.partitionBy(key).orderBy(_PIECE)
     prior = by_piece.rowsBetween(Window.unboundedPreceding, -1)
@@ -170,6 +185,8 @@ def _hot_part(
         stitched[f"__anyprior_{c}"] = F.coalesce(F.max(f"__pany_{c}").over(prior), F.lit(False))
     for c in min_before:
         stitched[f"__minprior_{c}"] = F.min(f"__pmin_{c}").over(prior)
+    for c in sum_before:
+        stitched[f"__sumprior_{c}"] = F.coalesce(F.sum(f"__psum_{c}").over(prior), F.lit(0))
     if size_col:
         stitched["__size"] = F.sum("__pn").over(Window.partitionBy(key)).cast("long")
     summary = summary.withColumns(stitched).select(key, _PIECE, *stitched.keys())
@@ -185,6 +202,8 @@ def _hot_part(
         cols[f"before_{c}"] = F.col(f"__anyprior_{c}") | F.col(f"before_{c}")
     for c in min_before:
         cols[f"min_before_{c}"] = F.least(F.col(f"__minprior_{c}"), F.col(f"min_before_{c}"))
+    for c in sum_before:
+        cols[f"sum_before_{c}"] = F.col(f"__sumprior_{c}") + F.col(f"sum_before_{c}")
     if size_col:
         cols[size_col] = F.col("__size")
     return joined.withColumns(cols).drop("__lseq", _PIECE, *stitched.keys())

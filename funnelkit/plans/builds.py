@@ -1,9 +1,8 @@
 """Builds that store tables: ingestion, the full build of the marts, the
 incremental refresh, log compaction and event quarantine.
 
-Every table is written as a new snapshot version (see ``sources.tables``), so a
-run that stops part way leaves the previous versions as the newest complete
-ones. Downstream steps read what was just written instead of recomputing it,
+Every write is a new version or a change of a stored table (see ``sources.tables``), so
+a run that stops part way leaves each table complete and readable. Downstream steps read what was just written instead of recomputing it,
 which also cuts the lineage between steps.
 """
 
@@ -11,21 +10,33 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from funnelkit.functions import as_of_literal
 from funnelkit.operators.eventlog import funnel_stages
-from funnelkit.operators.incremental import refresh_application_fact, refresh_funnel
+from funnelkit.operators.incremental import (
+    funnel_for_keys,
+    high_water_mark,
+    recently_active,
+    refresh_application_fact,
+)
 from funnelkit.operators.marts import application_fact, event_fact
-from funnelkit.plans.inputs import AS_OF, FACT_TABLE, Inputs
+from funnelkit.plans.inputs import AS_OF, EVENT_FACT_TABLE, FACT_TABLE, Inputs
+from funnelkit.sources.csv import import_csv_tables
 from funnelkit.sources.raw import load_raw_tables
-from funnelkit.sources.tables import TableStore, new_run_root
+from funnelkit.schemas import APPLICATION_FACT
+from funnelkit.sources.tables import TableStore, new_run_root, rows_of
 from funnelkit.spec import DEFAULT_SPEC, FunnelSpec
 
 FUNNEL_TABLE = "application_funnel_stages"
-EVENT_FACT_TABLE = "event_fact"
 PRODUCT_TABLE = "product_dimension"
+# What the stored event fact was built from: a digest of each application's records, and
+# when the last event arrived.
+EVENT_FACT_RECORDS = "event_fact_records"
+EVENT_FACT_ARRIVALS = "event_fact_arrivals"
 
 # Arrival moment that separates the stored previous state from new events in
 # the refresh jobs.
@@ -36,20 +47,17 @@ def _store(spark: SparkSession, out_dir: str | None, label: str) -> TableStore:
     return TableStore(spark, out_dir or new_run_root(spark, label))
 
 
+def store_raw_tables(store: TableStore, data_dir: str) -> dict[str, DataFrame]:
+    """Store typed copies of the three raw tables. A missing or retyped column in any of
+    their files fails before anything is written."""
+    return {name: store.write(name, df) for name, df in load_raw_tables(store.spark, data_dir).items()}
+
+
 def ingest_raw_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Read the three raw tables against their declared schemas (a missing or
-    retyped column fails before anything is written), store typed copies, and
-    return each table's row count as read back from its copy."""
-    raw = load_raw_tables(spark, data_dir)
-    store = _store(spark, out_dir, "ingest")
-    counts = []
-    for name, df in raw.items():
-        stored = store.write(name, df)
-        counts.append(stored.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count"))
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out
+    """Store typed copies of the three raw tables and return the row count of each copy."""
+    copies = store_raw_tables(_store(spark, out_dir, "ingest"), data_dir)
+    counts = [df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count") for name, df in copies.items()]
+    return reduce(DataFrame.unionByName, counts)
 
 
 def write_marts(
@@ -71,7 +79,7 @@ def write_marts(
     with ThreadPoolExecutor(max_workers=1) as pool:
         side = None
         if with_event_fact:
-            side = pool.submit(lambda: store.write(EVENT_FACT_TABLE, event_fact(events, apps)))
+            side = pool.submit(write_event_fact, store, events, apps)
         funnel = store.write(FUNNEL_TABLE, funnel_stages(events, spec))
         dim = store.write(PRODUCT_TABLE, products)
         fact = store.write(FACT_TABLE, application_fact(apps, funnel, dim, as_of, spec))
@@ -96,6 +104,54 @@ def full_build(
     return write_marts(store, inp.apps, events, inp.products, as_of)
 
 
+def build_from_csv(spark: SparkSession, csv_dir: str, out_dir: str | None = None, as_of: str = AS_OF) -> DataFrame:
+    """Build all marts from CSV extracts of the three raw tables and return the stored
+    application fact. Nothing is stored if an extract is malformed."""
+    return full_build(spark, import_csv_tables(spark, csv_dir), out_dir=out_dir, as_of=as_of)
+
+
+def refresh_funnel_table(
+    store: TableStore, events: DataFrame, lookback: timedelta = DEFAULT_SPEC.lookback, spec: FunnelSpec = DEFAULT_SPEC
+) -> DataFrame:
+    """Recompute the stored funnel rows of recently active applications, and return the
+    rows written. Without a stored row that has a time, all applications are written."""
+    table = store.table(FUNNEL_TABLE)
+    stored = table.read()
+    if high_water_mark(stored) is None:
+        return store.write(FUNNEL_TABLE, funnel_stages(events, spec))
+    active = recently_active(events, stored, lookback)
+    return table.change("application_id", active, lambda keys: funnel_for_keys(events, keys, spec))
+
+
+def refresh_fact_table(
+    store: TableStore,
+    apps: DataFrame,
+    events: DataFrame,
+    products: DataFrame,
+    as_of: str,
+    lookback: timedelta = DEFAULT_SPEC.lookback,
+    spec: FunnelSpec = DEFAULT_SPEC,
+) -> DataFrame:
+    """Rebuild the stored fact rows of recently active applications from their current
+    records and the stored funnel, and return the rows written.
+
+    A fact stored with other columns than today's is written anew as a whole."""
+    table, funnel = store.table(FACT_TABLE), store.read(FUNNEL_TABLE)
+    stored = table.read()
+    as_declared = stored is not None and [(f.name, f.dataType) for f in stored.schema] == [
+        (f.name, f.dataType) for f in APPLICATION_FACT
+    ]
+    if not as_declared or high_water_mark(stored) is None:
+        fact = refresh_application_fact(apps, events, funnel, products, stored, as_of, lookback, spec)
+        return store.write(FACT_TABLE, fact)
+
+    def rebuilt(keys: DataFrame) -> DataFrame:
+        chosen = [rows_of(df, keys, "application_id") for df in (apps, funnel)]
+        return application_fact(*chosen, products, as_of, spec)
+
+    return table.change("application_id", recently_active(events, stored, lookback), rebuilt)
+
+
 def refresh_tables(
     store: TableStore,
     apps: DataFrame,
@@ -105,18 +161,111 @@ def refresh_tables(
     lookback: timedelta = DEFAULT_SPEC.lookback,
     spec: FunnelSpec = DEFAULT_SPEC,
 ) -> DataFrame:
-    """One incremental run over stored funnel and fact tables.
+    """One incremental run over stored funnel and fact tables; returns the stored fact.
 
     The funnel is refreshed by its own high-water mark and written first; the
     fact then picks its keys by its own (older or equal) mark and reads the
     written funnel. If the run stops between the two writes, a rerun selects
     the same fact keys again, so it ends in the same state. Missing or empty
     tables are a first run."""
-    prev_funnel = store.read(FUNNEL_TABLE)
-    prev_fact = store.read(FACT_TABLE)
-    funnel = store.write(FUNNEL_TABLE, refresh_funnel(events, prev_funnel, lookback, spec))
-    fact = refresh_application_fact(apps, events, funnel, products, prev_fact, as_of, lookback, spec)
-    return store.write(FACT_TABLE, fact)
+    refresh_funnel_table(store, events, lookback, spec)
+    refresh_fact_table(store, apps, events, products, as_of, lookback, spec)
+    return store.read(FACT_TABLE)
+
+
+def _record_digests(apps: DataFrame) -> DataFrame:
+    """One row per application: a digest of what its records give to the event fact."""
+    given = F.xxhash64(*[F.coalesce(c, F.lit("\0")) for c in ("product_type", "channel")]).cast("decimal(38,0)")
+    return apps.where("application_id is not null").groupBy("application_id").agg(F.sum(given).alias("records"))
+
+
+def write_event_fact(store: TableStore, events: DataFrame, apps: DataFrame) -> None:
+    """Write the whole event fact, and what a refresh compares its sources with."""
+    store.write(EVENT_FACT_TABLE, event_fact(events, apps))
+    store.write(EVENT_FACT_RECORDS, _record_digests(apps))
+    store.write(EVENT_FACT_ARRIVALS, events.agg(F.max("received_at").alias("received_at")))
+
+
+def refresh_event_fact(store: TableStore, events: DataFrame, apps: DataFrame) -> None:
+    """Bring the stored event fact up to date with ``events`` and ``apps``.
+
+    Applications with an event that arrived since the last run, or whose records differ
+    from then, are numbered anew from their whole history. So late events count however
+    old they are. What the next run compares with is written last: after a stop, a rerun
+    finds the same applications again."""
+    arrivals, seen = store.read(EVENT_FACT_ARRIVALS), store.read(EVENT_FACT_RECORDS)
+    received = arrivals.first()["received_at"] if arrivals is not None else None
+    if received is None or not store.table(EVENT_FACT_TABLE).exists():
+        return write_event_fact(store, events, apps)
+    newest = events.agg(F.max("received_at").alias("received_at"))
+    # Rows that arrived at the very moment of the last run may have missed it.
+    arrived = events.where(F.col("received_at") >= as_of_literal(received)).select("application_id")
+    now = _record_digests(apps)
+    differing = now.join(seen.withColumnRenamed("records", "seen"), "application_id", "full").where("not records <=> seen")
+    corrected = store.table(EVENT_FACT_RECORDS)
+
+    def numbered(keys: DataFrame) -> DataFrame:
+        return event_fact(rows_of(events, keys, "application_id"), rows_of(apps, keys, "application_id"))
+
+    changed = arrived.unionByName(differing.select("application_id"))
+    store.table(EVENT_FACT_TABLE).change("application_id", changed, numbered)
+    corrected.change("application_id", differing, lambda keys: rows_of(now, keys, "application_id"))
+    store.write(EVENT_FACT_ARRIVALS, newest)
+
+
+def refresh_marts(
+    store: TableStore,
+    apps: DataFrame,
+    events: DataFrame,
+    products: DataFrame,
+    as_of: str,
+    lookback: timedelta = DEFAULT_SPEC.lookback,
+    spec: FunnelSpec = DEFAULT_SPEC,
+) -> dict[str, DataFrame]:
+    """The scheduled refresh of all four marts, the funnel before the fact. Returns the
+    funnel and fact rows that it wrote, by table name."""
+    written = {FUNNEL_TABLE: refresh_funnel_table(store, events, lookback, spec)}
+    written[FACT_TABLE] = refresh_fact_table(store, apps, events, products, as_of, lookback, spec)
+    refresh_event_fact(store, events, apps)
+    store.write(PRODUCT_TABLE, products)
+    return written
+
+
+# Names of the marts in the report of a refresh, with their column of latest activity.
+REFRESHED_MARTS = {
+    "funnel_stages": (FUNNEL_TABLE, "current_status_at"),
+    "application_fact": (FACT_TABLE, "current_status_at"),
+    "event_fact": (EVENT_FACT_TABLE, "status_at"),
+    "product_dimension": (PRODUCT_TABLE, None),
+}
+
+
+def refresh_all_marts(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    as_of: str = AS_OF,
+    lookback: timedelta = DEFAULT_SPEC.lookback,
+    previous_received_before: str = PREVIOUS_RECEIVED_BEFORE,
+) -> DataFrame:
+    """Store all marts as they were built from events received before
+    ``previous_received_before``, refresh them with the whole log, and report per mart the
+    rows before and after, the applications whose rows were written, and the latest
+    activity. Marts already stored in ``out_dir`` are refreshed as they are."""
+    inp = Inputs(spark, data_dir)
+    store = _store(spark, out_dir, "all-marts")
+    if not all(store.table(table).exists() for table, _ in REFRESHED_MARTS.values()):
+        write_marts(store, inp.apps, inp.events_received_before(previous_received_before), inp.products, as_of)
+    before = {table: store.read(table).count() for table, _ in REFRESHED_MARTS.values()}
+    written = refresh_marts(store, inp.apps, inp.events, inp.products, as_of, lookback)
+    rows = []
+    for mart, (table, activity) in REFRESHED_MARTS.items():
+        latest = F.max(activity) if activity else F.lit(None).cast("timestamp_ntz")
+        stored = store.read(table).agg(F.count(F.lit(1)), latest).first()
+        refreshed = written[table].select("application_id").distinct().count() if table in written else None
+        rows.append((mart, before[table], stored[0], refreshed, stored[1]))
+    schema = "mart string, previous_rows long, stored_rows long, refreshed_applications long, latest_activity_at timestamp_ntz"
+    return spark.createDataFrame(rows, schema)
 
 
 def incremental_refresh(
@@ -133,8 +282,7 @@ def incremental_refresh(
     inp = Inputs(spark, data_dir)
     store = _store(spark, out_dir, "incremental")
     previous = inp.events_received_before(previous_received_before)
-    # The refresh reads only the funnel and the fact; the event fact is rebuilt
-    # in full by every build and plays no part in it.
+    # This refresh reads only the funnel and the fact.
     write_marts(store, inp.apps, previous, inp.products, as_of, with_event_fact=False)
     return refresh_tables(store, inp.apps, inp.events, inp.products, as_of, lookback)
 
@@ -152,8 +300,8 @@ def refreshed_funnel_stages(
     inp = Inputs(spark, data_dir)
     store = _store(spark, out_dir, "funnel-refresh")
     store.write(FUNNEL_TABLE, funnel_stages(inp.events_received_before(previous_received_before)))
-    previous = store.read(FUNNEL_TABLE)
-    return store.write(FUNNEL_TABLE, refresh_funnel(inp.events, previous, lookback))
+    refresh_funnel_table(store, inp.events, lookback)
+    return store.read(FUNNEL_TABLE)
 
 
 def compact_status_events(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

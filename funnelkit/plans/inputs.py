@@ -14,6 +14,7 @@ from funnelkit.sources.raw import raw_table_path, read_raw_table
 from funnelkit.sources.tables import TableStore
 
 FACT_TABLE = "application_fact"
+EVENT_FACT_TABLE = "event_fact"
 
 # Default reporting moment of the marts.
 AS_OF = "2026-07-15 00:00:00"
@@ -23,7 +24,7 @@ AS_OF = "2026-07-15 00:00:00"
 class Inputs:
     """The raw tables under ``data_dir``, each read (and checked against its
     declared schema) on first use only. With ``marts_dir``, the folder a build wrote,
-    the application fact is read from there and no raw table is scanned for it."""
+    both facts are read from there and no raw table is scanned for them."""
 
     spark: SparkSession
     data_dir: str
@@ -71,13 +72,18 @@ class Inputs:
 
     def fact(self, as_of: str = AS_OF) -> DataFrame:
         if self.marts_dir is not None:
-            stored = TableStore(self.spark, self.marts_dir).read(FACT_TABLE)
-            if stored is None:
-                raise FileNotFoundError(f"no stored {FACT_TABLE} in {self.marts_dir}")
-            return stored
+            return self._stored(FACT_TABLE)
         return application_fact(self.apps, self.funnel(), self.products, as_of)
 
+    def _stored(self, name: str) -> DataFrame:
+        stored = TableStore(self.spark, self.marts_dir).read(name)
+        if stored is None:
+            raise FileNotFoundError(f"no stored {name} in {self.marts_dir}")
+        return stored
+
     def event_fact(self) -> DataFrame:
+        if self.marts_dir is not None:
+            return self._stored(EVENT_FACT_TABLE)
         return event_fact(self.events, self.apps)
 
     def events_received_before(self, moment: str) -> DataFrame:

@@ -8,10 +8,12 @@ moment, timeline id, date range) are keyword arguments with their defaults.
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelkit.operators import checks, models, profiling, reports, transitions
+from funnelkit.operators import checks, models, periods, profiling, reports, transitions
 from funnelkit.operators.eventlog import collapse_status_events, funnel_stages, latest_event
 from funnelkit.operators.incremental import recently_active
 from funnelkit.operators.marts import application_fact as build_application_fact
@@ -30,6 +32,7 @@ from funnelkit.plans.inputs import AS_OF, Inputs
 from funnelkit.spec import DEFAULT_SPEC, FUNNEL_COLUMNS
 
 TIMELINE_APPLICATION = "APP-000000000002"
+TIMELINE_SPLIT_ROWS = 5_000_000
 KNOWN_AT = "2026-04-01 00:00:00"
 RESTATE_AS_OF = "2026-08-01 00:00:00"
 INVENTORY_FIRST_DAY = "2026-01-01"
@@ -91,13 +94,16 @@ def report_in_flight_queue(spark: SparkSession, data_dir: str, as_of: str = AS_O
 
 
 def report_application_timeline(
-    spark: SparkSession, data_dir: str, application_id: str = TIMELINE_APPLICATION
+    spark: SparkSession, data_dir: str, application_id: str = TIMELINE_APPLICATION, marts_dir: str | None = None
 ) -> DataFrame:
-    inp = Inputs(spark, data_dir)
-    # Numbering inside one application only depends on its own rows, so the id
-    # filter is applied first and reaches the Parquet scans.
+    """One application's events in order, from the stored event fact if ``marts_dir`` names
+    one. Otherwise its rows are numbered here; the numbers depend on no other application,
+    so the id is filtered first, which reaches the Parquet scans."""
+    inp = Inputs(spark, data_dir, marts_dir)
+    if marts_dir is not None:
+        return reports.application_timeline(inp.event_fact(), application_id)
     one = F.col("application_id") == F.lit(application_id)
-    efact = build_event_fact(inp.events.where(one), inp.apps.where(one))
+    efact = build_event_fact(inp.events.where(one), inp.apps.where(one), hot_rows=TIMELINE_SPLIT_ROWS)
     return reports.application_timeline(efact, application_id)
 
 
@@ -160,6 +166,20 @@ def decision_turnaround_by_product(spark: SparkSession, data_dir: str, as_of: st
     return reports.decision_turnaround_by_product(Inputs(spark, data_dir, marts_dir).fact(as_of))
 
 
+def concurrent_applications(spark: SparkSession, data_dir: str, as_of: str = AS_OF, marts_dir: str | None = None) -> DataFrame:
+    return periods.concurrent_applications(Inputs(spark, data_dir, marts_dir).fact(as_of))
+
+
+def conversion_change_drivers(spark: SparkSession, data_dir: str, as_of: str = AS_OF, marts_dir: str | None = None) -> DataFrame:
+    return reports.conversion_change_drivers(Inputs(spark, data_dir, marts_dir).fact(as_of))
+
+
+def decision_latency_sla(
+    spark: SparkSession, data_dir: str, as_of: str = AS_OF, marts_dir: str | None = None, hours: float = 48
+) -> DataFrame:
+    return reports.decision_latency(Inputs(spark, data_dir, marts_dir).fact(as_of), timedelta(hours=hours))
+
+
 def applicant_repeat_rate(spark: SparkSession, data_dir: str, as_of: str = AS_OF, marts_dir: str | None = None) -> DataFrame:
     return reports.applicant_repeat_rate(Inputs(spark, data_dir, marts_dir).fact(as_of))
 
@@ -270,6 +290,14 @@ def retry_storm_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.retry_storm_profile(Inputs(spark, data_dir).events)
 
 
+def application_status_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    return periods.status_periods(Inputs(spark, data_dir).events)
+
+
+def month_end_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.month_end_restatements(Inputs(spark, data_dir).events)
+
+
 def application_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.application_attributes(Inputs(spark, data_dir).raw_apps)
 

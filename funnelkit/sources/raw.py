@@ -7,11 +7,16 @@ Only footers are consulted for the check, so it costs no data scan.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from funnelkit.schemas import RAW_TABLES
 
+FOOTERS_AT_ONCE = 16
+
 
 class SchemaDriftError(ValueError):
     """A source table lacks a declared column or stores it with another type."""
@@ -49,21 +54,21 @@ def read_raw_table(
     return spark.read.schema(declared).parquet(path)
 
 
+def check_files(spark: SparkSession, path: str, name: str, declared: T.StructType) -> None:
+    """Check every file of a table, as ``check_schema`` does. Spark alone looks at one of
+    them and reads a column that another one lacks as NULL. The footers are read by small
+    jobs that run side by side."""
+    files = [unquote(f) for f in spark.read.schema(declared).parquet(path).inputFiles()]
+    with ThreadPoolExecutor(FOOTERS_AT_ONCE) as pool:
+        for found in pool.map(lambda f: spark.read.parquet(f).schema, files):
+            check_schema(name, found, declared)
+
+
 def load_raw_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """The three raw inputs under ``data_dir`` as typed DataFrames."""
+    """The three raw inputs under ``data_dir`` as typed DataFrames, with every file checked."""
+    for name, declared in RAW_TABLES.items():
+        check_files(spark, raw_table_path(data_dir, name), name, declared)
     return {
         name: read_raw_table(spark, raw_table_path(data_dir, name), name)
         for name in RAW_TABLES
     }
-
-
-def load_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """A headed CSV with typed columns; an empty field is NULL and a value that
-    does not parse fails the job."""
-    return (
-        spark.read.schema(schema)
-        .option("header", True)
-        .option("mode", "FAILFAST")
-        .option("timestampNTZFormat", "yyyy-MM-dd[ ]['T']HH:mm:ss")
-        .csv(path)
-    )

@@ -1,19 +1,33 @@
-"""Snapshot tables: every write goes to a new version folder, and a version is
-visible only once Spark's commit has written its ``_SUCCESS`` marker.
+"""Stored tables: a complete version and the changes made to it since.
 
-A run that fails half way therefore leaves the previous version as the newest
-complete one, and overwriting a table that is being read is never needed. Only
-one writer per table is assumed. Folders are never deleted here.
+A complete version holds all rows. A change names the keys that it replaces and holds
+their new rows, so a small refresh writes little. Readers take the newest complete
+version and put the later changes over it. Every write goes to a new folder, and it counts
+only once Spark's commit has written its ``_SUCCESS`` marker.
+
+A run that fails half way therefore leaves the table as it was, and a table that is being
+read is never overwritten. Only one writer per table is assumed.
 """
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-_VERSION_PREFIX = "v"
+# vNNNNNNNN: a complete version; cNNNNNNNN.KEY: a change by the column KEY.
+_FOLDER = re.compile(r"([vc])(\d{8,})(?:\.(\w+))?")
+
+# A table with more changes, or with changes over this share of its complete version's
+# bytes, is written anew.
+MAX_CHANGES = 8
+MAX_CHANGED_SHARE = 0.5
+
+# Folders that this process named and so may remove.
+_run_roots: set[str] = set()
 
 
 def work_root(spark: SparkSession) -> str:
@@ -39,7 +53,16 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
 
 def new_run_root(spark: SparkSession, label: str) -> str:
     """A fresh, uniquely named folder under the work root for one run's tables."""
-    return f"{work_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+    root = f"{work_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+    _run_roots.add(root)
+    return root
+
+
+def remove_run_root(spark: SparkSession, root: str) -> None:
+    """Remove a folder that ``new_run_root`` gave to this run, with all it holds."""
+    _run_roots.remove(root)  # any other folder is an error
+    parent, name = root.rsplit("/", 1)
+    _FS(spark, parent).remove(name)
 
 
 class _FS:
@@ -60,63 +83,117 @@ class _FS:
     def exists(self, child: str) -> bool:
         return self.fs.exists(self._Path(self.path, child))
 
+    def size(self, child: str) -> int:
+        return self.fs.getContentSummary(self._Path(self.path, child)).getLength()
+
+    def remove(self, child: str) -> None:
+        self.fs.delete(self._Path(self.path, child), True)
+
 
 class SnapshotTable:
-    """One named table stored as numbered Parquet versions under ``root/name``."""
+    """One named table under ``root/name``."""
 
     def __init__(self, spark: SparkSession, root: str, name: str):
         self.spark = spark
         self.name = name
         self.location = f"{root.rstrip('/')}/{name}"
-
-    def _versions(self) -> list[int]:
-        out = []
-        for child in _FS(self.spark, self.location).children():
-            if child.startswith(_VERSION_PREFIX) and child[1:].isdigit():
-                out.append(int(child[1:]))
-        return sorted(out)
-
-    def _dir(self, version: int) -> str:
-        return f"{self.location}/{_VERSION_PREFIX}{version:08d}"
-
-    def latest_complete(self) -> str | None:
-        fs = _FS(self.spark, self.location)
-        for v in reversed(self._versions()):
-            if fs.exists(f"{_VERSION_PREFIX}{v:08d}/_SUCCESS"):
-                return self._dir(v)
-        return None
+        self.own: set[str] = set()  # folders that this object made
+
+    def folders(self) -> list[str]:
+        """All folders of the table by age, unfinished ones included."""
+        found = filter(_FOLDER.fullmatch, _FS(self.spark, self.location).children())
+        return sorted(found, key=lambda name: int(_FOLDER.fullmatch(name)[2]))
+
+    def _next(self, kind: str, key: str = "") -> str:
+        last = self.folders()[-1:]
+        number = int(_FOLDER.fullmatch(last[0])[2]) + 1 if last else 1
+        name = f"{kind}{number:08d}{key and '.'}{key}"
+        self.own.add(name)
+        return name
+
+    def current(self) -> list[str]:
+        """The folders that make up the table now: the newest complete version, then the
+        finished changes after it. Empty when nothing was ever written."""
+        fs, changes = _FS(self.spark, self.location), []
+        for name in reversed(self.folders()):
+            if name.startswith("v") and fs.exists(f"{name}/_SUCCESS"):
+                return [name, *reversed(changes)]
+            if name.startswith("c") and fs.exists(f"{name}/rows/_SUCCESS"):
+                changes.append(name)
+        return []
 
     def exists(self) -> bool:
-        return self.latest_complete() is not None
+        return bool(self.current())
 
     def read(self) -> DataFrame | None:
-        """The newest complete version, or None when the table was never written."""
-        path = self.latest_complete()
-        return None if path is None else self.spark.read.parquet(path)
+        """The table's rows, or None when it was never written.
+
+        Each change takes its keys out of what was there before it. Adaptive execution
+        broadcasts the keys of a change while they are few."""
+        base, *changes = self.current() or [None]
+        if base is None:
+            return None
+        table = self.spark.read.parquet(f"{self.location}/{base}")
+        for name in changes:
+            key = _FOLDER.fullmatch(name)[3]
+            keys = self.spark.read.parquet(f"{self.location}/{name}/keys").select(key)
+            table = rows_of(table, keys, key, "left_anti").unionByName(self.spark.read.parquet(f"{self.location}/{name}/rows"))
+        return table
 
     def write(self, df: DataFrame) -> str:
-        """Write ``df`` as a new version and return its folder. Readers switch to
-        it only when the write has committed."""
-        versions = self._versions()
-        path = self._dir((versions[-1] + 1) if versions else 1)
+        """Write ``df`` as a complete version and return its folder. Readers switch to it
+        only when the write has committed."""
+        path = f"{self.location}/{self._next('v')}"
         df.write.mode("errorifexists").parquet(path)
         return path
 
+    def change(self, key: str, keys: DataFrame, new_rows: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Replace all rows whose ``key`` is in ``keys`` (NULL is a key like others), and
+        return the new rows.
+
+        The distinct keys are stored first, and ``new_rows`` gets them read back: it
+        returns the rows to put in their place, in the table's columns."""
+        path = f"{self.location}/{self._next('c', key)}"
+        keys.select(key).distinct().write.parquet(f"{path}/keys")
+        new_rows(self.spark.read.parquet(f"{path}/keys")).write.parquet(f"{path}/rows")
+        written = self.spark.read.parquet(f"{path}/rows")
+        base, *changes = self.current()
+        fs = _FS(self.spark, self.location)
+        if len(changes) > MAX_CHANGES or sum(map(fs.size, changes)) > MAX_CHANGED_SHARE * fs.size(base):
+            self.write(self.read())
+        return written
+
+    def remove_outdated(self) -> list[str]:
+        """Remove the folders that are no longer part of the table and that this object
+        made. Returns those made elsewhere, which their owner has to remove."""
+        outdated = [name for name in self.folders() if name not in self.current()]
+        for name in self.own.intersection(outdated):
+            _FS(self.spark, self.location).remove(name)
+        return [f"{self.location}/{name}" for name in outdated if name not in self.own]
+
+
+def rows_of(df: DataFrame, keys: DataFrame, key: str, how: str = "left_semi") -> DataFrame:
+    """The rows of ``df`` whose ``key`` is in ``keys``, or isn't with "left_anti". NULL
+    counts as a key."""
+    wanted = keys.select(keys[key].alias("__wanted"))
+    return df.join(wanted, df[key].eqNullSafe(wanted["__wanted"]), how)
+
 
 class TableStore:
-    """A set of snapshot tables under one root folder."""
+    """A set of stored tables under one root folder."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._tables: dict[str, SnapshotTable] = {}
 
     def table(self, name: str) -> SnapshotTable:
-        return SnapshotTable(self.spark, self.root, name)
+        return self._tables.setdefault(name, SnapshotTable(self.spark, self.root, name))
 
     def read(self, name: str) -> DataFrame | None:
         return self.table(name).read()
 
     def write(self, name: str, df: DataFrame) -> DataFrame:
-        """Write ``df`` as the next version of ``name`` and return it read back."""
+        """Write ``df`` as the next complete version of ``name`` and return it read back."""
         path = self.table(name).write(df)
         return self.spark.read.parquet(path)

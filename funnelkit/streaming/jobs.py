@@ -17,7 +17,6 @@ from funnelkit.operators.eventlog import funnel_aggregates, funnel_stages
 from funnelkit.operators.staging import stage_events
 from funnelkit.schemas import STATUS_EVENTS
 from funnelkit.sources.tables import TableStore
-from funnelkit.sources.upsert import merge_upsert
 
 
 def read_event_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
@@ -38,8 +37,8 @@ def funnel_refresh_stream(stream: DataFrame, root: str, checkpoint: str) -> Data
     key), so a streaming aggregation keeps each application's aggregation
     buffer in the state store and, per micro-batch, emits exactly the
     applications the batch touched, equal to recomputing them from every event
-    received so far. Each batch's updated rows are upserted into the stored
-    funnel (a new snapshot); a replayed batch emits the same rows, so the upsert
+    received so far. Each batch's updated rows are stored as a change of the
+    funnel; a replayed batch emits the same rows, so it
     changes nothing. Applications are chosen by arrival, so late events are
     never missed. Returns the stored funnel after the run."""
     spark = stream.sparkSession
@@ -53,9 +52,12 @@ def funnel_refresh_stream(stream: DataFrame, root: str, checkpoint: str) -> Data
     )
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        previous = table.read()
-        merged = batch if previous is None else merge_upsert(previous.select(*batch.columns), batch, "application_id")
-        table.write(merged)
+        if not table.exists():
+            table.write(batch)
+            return
+        batch.persist()  # read for its keys and for its rows
+        table.change("application_id", batch, lambda keys: batch)
+        batch.unpersist()
 
     query = (
         updates.writeStream.outputMode("update")
