@@ -176,6 +176,18 @@ def test_excerpts_of_a_long_item_are_found(spark):
     assert found.keys() == set(range(20)) and all(r["n_agreeing"] == 25 for r in found.values())
 
 
+def test_a_long_copy_is_reported_as_a_whole(spark):
+    rng = random.Random(15)
+    own = lambda n: [f"w{rng.randrange(10**6)}" for _ in range(n)]
+    item = own(300)
+    changed = [w if k % 9 else "changed" for k, w in enumerate(item[50:250])]
+    docs = [(1, [*own(40), *item, *own(70)]), (2, item[100:]), (3, [*own(90), *changed, *own(5)]), (4, own(9) + item[5:14] + own(9))]
+    frame = spark.createDataFrame([(k, " ".join(words)) for k, words in docs], "doc_id long, text string")
+    found = find_benchmark_passages(frame, spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")).collect()
+    sizes = {r["doc_id"]: (r["n_words"], r["n_agreeing"]) for r in found}
+    assert sizes == {1: (300, 300), 2: (200, 200), 3: (199, 177)}
+
+
 def test_patterns_and_tagger_find_personal_data():
     text = "mail a.b@c.example.org or +1 (212) 555-0101 from 10.0.0.1, not 300.1.1.1; card 4111111111111111, not 4111111111111112"
     base, failed = personal_data.pattern_spans(text)
