@@ -202,6 +202,17 @@ def test_patterns_and_tagger_find_personal_data():
     assert np.mean(right) > 0.8
 
 
+def test_dates_stay_and_unusual_numbers_go(spark, data_root):
+    kept = ["born 1985-03-12 in", "from 2019-2023 she", "entry 2023-01-15-0042 was", "won by 100-98-97 at", "on 12.03.1985 the", "at 2024/11/05 a"]
+    gone = ["call 212-555-0101 now", "call (212) 555-0101 now", "call +1 212 555 0101 now"]  # made-up numbers
+    docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").select("doc_id", "text")
+    mine = spark.createDataFrame([(-k - 1, f"ka lo {t} mi ru") for k, t in enumerate(kept + gone)], docs.schema)
+    found = by_id(personal_data.mask_personal_data(docs.unionByName(mine)).where("doc_id < 0"))
+    texts = [found[-k - 1]["text"] for k in range(len(found))]
+    assert texts[: len(kept)] == [f"ka lo {t} mi ru" for t in kept]
+    assert texts[len(kept) :] == ["ka lo call <phone> now mi ru"] * len(gone)
+
+
 def test_article_blocks_of_unseen_pages():
     rng = np.random.default_rng(6)
     pages = [html_text.compose_page(np.array(WORDS), rng) for _ in range(500)]
