@@ -58,12 +58,13 @@ def _luhn(digits: str) -> bool:
     return (sum(doubled) + sum(map(int, digits[-1::-2]))) % 10 == 0
 
 
-# A number that begins with a date or is a range of years. No telephone number is read there.
+# A number that begins with a date, is a range of years, or has three short parts like a
+# score. No telephone number is read there.
 _YEAR = r"(?:19|20)[0-9]{2}"
-_DATED = re.compile(rf"{_YEAR}([-/.])[0-9]{{1,2}}\1[0-9]{{1,2}}(?![0-9])|[0-9]{{1,2}}([-/.])[0-9]{{1,2}}\2{_YEAR}(?![0-9])|{_YEAR}\W{{1,3}}{_YEAR}\Z")
-
-# Of the invented training values, how many are numbers that are no personal data.
-HARMLESS_SHARE = 0.25
+_NO_PHONE = re.compile(
+    rf"{_YEAR}([-/.])[0-9]{{1,2}}\1[0-9]{{1,2}}(?![0-9])|[0-9]{{1,2}}([-/.])[0-9]{{1,2}}\2{_YEAR}(?![0-9])"
+    rf"|{_YEAR}\W{{1,3}}{_YEAR}\Z|[0-9]{{1,3}}(?:-[0-9]{{1,3}}){{2}}\Z"
+)
 
 
 def _valid_ip(text: str) -> bool:
@@ -229,22 +230,6 @@ def _varied(rng: np.random.Generator) -> tuple[str, str]:
     return kind, rng.choice([f"+1 ({area}) {a}-{b}", f"({area}) {a}-{b}", f"{area}-{a}-{b}", f"+{d(2)} {area} {a}{b}", f"+1 {area} {a} {b}"])
 
 
-def _harmless(rng: np.random.Generator) -> str:
-    """An invented date, range, score or reference number, which is no personal data."""
-    n = lambda low, high: int(rng.integers(low, high))
-    year, month, day, sep = n(1900, 2100), f"{n(1, 13):02}", f"{n(1, 29):02}", rng.choice(["-", "/", "."])
-    forms = [
-        f"{year}{sep}{month}{sep}{day}",
-        f"{day}{sep}{month}{sep}{year}",
-        f"{year}-{year + n(1, 30)}",
-        f"{year}-{month}-{day}-{n(0, 10_000):04}",
-        f"{year}-{month}-{day} {n(0, 24):02}:{n(0, 60):02}",
-        f"{n(60, 140)}-{n(60, 140)}-{n(60, 140)}",
-        f"{n(1, 999)},{n(0, 1000):03},{n(0, 1000):03}",
-    ]
-    return str(rng.choice(forms))
-
-
 def _training_window(text: str) -> tuple[str, str] | None:
     """A window of ``text`` with the spans that patterns find in it, placed at the
     text's first digit or at sign, or at its middle. None where a match fails a
@@ -279,13 +264,13 @@ def train(docs: DataFrame) -> Tagger:
     examples = [(r["text"], [(k, int(a), int(b)) for k, a, b in (s.split(":") for s in r["spans"].split(",") if s)]) for r in real]
     rng = np.random.default_rng(5)
     for r in plain:
-        kind, value = ("", _harmless(rng)) if rng.random() < HARMLESS_SHARE else _varied(rng)
+        kind, value = _varied(rng)
         cut = int(rng.integers(0, WINDOW - len(value))) if len(value) < WINDOW - 2 else 0
         before = r["text"][:cut].rsplit(" ", 1)[0]
         before += " " * bool(before)
         text = f"{before}{value} {r['text'][cut:]}"[:WINDOW]
         if len(before) + len(value) <= len(text):
-            examples.append((text, [(kind, len(before), len(before) + len(value))] if kind else []))
+            examples.append((text, [(kind, len(before), len(before) + len(value))]))
     return fit(examples)
 
 
@@ -358,7 +343,7 @@ def _plausible(kind: str, value: str) -> bool:
         return _valid_ip(value) and value.count(".") == 3
     if kind == "card":
         return 12 <= len(digits) <= 19 and _luhn(digits)
-    return 7 <= len(digits) <= 15 and value != digits and not _DATED.match(value)
+    return 7 <= len(digits) <= 15 and value != digits and not _NO_PHONE.match(value)
 
 
 def find_spans(tagger: Tagger, texts: list[str]) -> Iterator[tuple[list[Span], list[Span]]]:
