@@ -118,7 +118,7 @@ class SnapshotTable:
         for name in reversed(self.folders()):
             if name.startswith("v") and fs.exists(f"{name}/_SUCCESS"):
                 return [name, *reversed(changes)]
-            if name.startswith("c") and fs.exists(f"{name}/rows/_SUCCESS"):
+            if name.startswith("c") and fs.exists(f"{name}/keys/_SUCCESS") and fs.exists(f"{name}/rows/_SUCCESS"):
                 changes.append(name)
         return []
 
@@ -156,12 +156,24 @@ class SnapshotTable:
         path = f"{self.location}/{self._next('c', key)}"
         keys.select(key).distinct().write.parquet(f"{path}/keys")
         new_rows(self.spark.read.parquet(f"{path}/keys")).write.parquet(f"{path}/rows")
+        self._write_anew_if_changed_much()
+        return self.spark.read.parquet(f"{path}/rows")
+
+    def upsert(self, key: str, rows: DataFrame) -> DataFrame:
+        """Replace all rows that share a ``key`` with one of ``rows``, and return the new
+        rows. ``rows`` is evaluated once."""
+        path = f"{self.location}/{self._next('c', key)}"
+        rows.write.parquet(f"{path}/rows")
         written = self.spark.read.parquet(f"{path}/rows")
+        written.select(key).distinct().write.parquet(f"{path}/keys")
+        self._write_anew_if_changed_much()
+        return written
+
+    def _write_anew_if_changed_much(self) -> None:
         base, *changes = self.current()
         fs = _FS(self.spark, self.location)
         if len(changes) > MAX_CHANGES or sum(map(fs.size, changes)) > MAX_CHANGED_SHARE * fs.size(base):
             self.write(self.read())
-        return written
 
     def remove_outdated(self) -> list[str]:
         """Remove the folders that are no longer part of the table and that this object

@@ -52,12 +52,10 @@ def funnel_refresh_stream(stream: DataFrame, root: str, checkpoint: str) -> Data
     )
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        if not table.exists():
+        if table.exists():
+            table.upsert("application_id", batch)
+        else:
             table.write(batch)
-            return
-        batch.persist()  # read for its keys and for its rows
-        table.change("application_id", batch, lambda keys: batch)
-        batch.unpersist()
 
     query = (
         updates.writeStream.outputMode("update")
