@@ -21,7 +21,6 @@ _FORMAT = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
-    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
 
 
@@ -31,7 +30,7 @@ def csv_path(folder: str, name: str) -> str:
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Write ``df`` as headed CSV files, one per partition."""
-    df.write.options(**_FORMAT, emptyValue="", quoteAll=False, escapeQuotes=True).csv(path)
+    df.write.options(**_FORMAT, timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS", emptyValue="", quoteAll=False, escapeQuotes=True).csv(path)
 
 
 def load_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -43,7 +42,8 @@ def load_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     task; large tables come as many files."""
     return (
         spark.read.schema(schema)
-        .options(**_FORMAT, mode="FAILFAST", enforceSchema=False, multiLine=True, lineSep="\n", maxCharsPerColumn=-1)
+        .options(**_FORMAT, timestampNTZFormat="yyyy-MM-dd[ ]['T']HH:mm:ss[.SSSSSS]")
+        .options(mode="FAILFAST", enforceSchema=False, multiLine=True, lineSep="\n", maxCharsPerColumn=-1)
         .csv(path)
     )
 
