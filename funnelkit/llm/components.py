@@ -35,12 +35,12 @@ def _pairs(edges: DataFrame) -> DataFrame:
 
 def _to_larger(edges: DataFrame) -> DataFrame:
     both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("least"))
+    least = stored(both.groupBy("a").agg(F.least("a", F.min("b")).alias("least")), "least")
     return _pairs(both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")))
 
 
 def _to_smaller(edges: DataFrame) -> DataFrame:
-    least = edges.groupBy("a").agg(F.min("b").alias("least"))
+    least = stored(edges.groupBy("a").agg(F.min("b").alias("least")), "least")
     moved = edges.join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
     return _pairs(moved.unionByName(least.toDF("a", "b")))
 

@@ -48,15 +48,15 @@ def fingerprint(text: str | None, shingle_words: int) -> int:
 
 
 def with_fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
-    """``docs`` with one more column, ``fingerprint`` (the 64 bits as a long); it
-    replaces a column of that name."""
-    docs = docs.drop("fingerprint")
+    """``docs`` with the column ``fingerprint`` (the 64 bits as a long) in place of
+    ``text``."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield batch.assign(fingerprint=[fingerprint(t, shingle_words) for t in batch["text"]])
+            found = [fingerprint(t, shingle_words) for t in batch["text"]]
+            yield batch.drop(columns="text").assign(fingerprint=found)
 
-    return docs.mapInPandas(run, docs.withColumn("fingerprint", F.lit(0).cast("long")).schema)
+    return docs.mapInPandas(run, docs.drop("text").withColumn("fingerprint", F.lit(0).cast("long")).schema)
 
 
 def covering_masks(radius: int, bits: int = 64) -> list[int]:
@@ -139,9 +139,9 @@ def group_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int =
     row. Texts without words, null included, share the fingerprint zero and are
     linked like others. Repeated rows stay; a null doc_id never names a group
     unless all ids of the group are null. Other columns of ``docs`` are ignored."""
-    rows = stored(with_fingerprints(docs.select("doc_id", "text"), shingle_words).drop("text"), "simhash-rows")
-    groups = _grouped(rows, radius)
-    first = groups.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    rows = stored(with_fingerprints(docs.select("doc_id", "text"), shingle_words), "simhash-rows")
+    groups = _grouped(rows.select("fingerprint", F.col("doc_id").alias("first")), radius)
+    first = groups.groupBy("component").agg(F.min("first").alias("component_id"))
     groups = groups.join(first, "component").select("fingerprint", "component_id")
     return rows.join(groups, "fingerprint").select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
@@ -149,9 +149,9 @@ def group_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int =
 
 
 def _grouped(rows: DataFrame, radius: int) -> DataFrame:
-    """Each fingerprint of ``rows`` (doc_id, fingerprint) with its smallest doc_id as
-    first_id, and the component, named by one of the fingerprints in it."""
-    prints = stored(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "simhash-prints")
+    """Each fingerprint of ``rows`` (fingerprint, first) with its smallest ``first``
+    and the component, named by one of the fingerprints in it."""
+    prints = stored(rows.groupBy("fingerprint").agg(F.min("first").alias("first")), "simhash-prints")
     found = connected_components(fingerprint_links(prints, radius)).withColumnRenamed("node", "fingerprint")
     return prints.join(found, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
 
@@ -159,10 +159,13 @@ def _grouped(rows: DataFrame, radius: int) -> DataFrame:
 def keep_one_of_each_group(docs: DataFrame, shingle_words: int = 3, radius: int = 3) -> DataFrame:
     """``docs`` with one row left of each group of near duplicates: the one with
     the smallest doc_id, or one of them if that id repeats. A null id comes last. Groups
-    are told apart by their fingerprints, so ids may repeat or be null. All columns stay."""
-    marked = with_fingerprints(docs, shingle_words)
-    rows = stored(marked.select("doc_id", "fingerprint"), "simhash-rows")
-    first = F.min(F.struct(F.col("first_id").isNull(), "first_id", F.col("fingerprint").alias("kept_print"))).alias("first")
-    kept = _grouped(rows, radius).groupBy("component").agg(first).select("first.first_id", "first.kept_print")
-    same = marked["doc_id"].eqNullSafe(kept["first_id"]) & (marked["fingerprint"] == kept["kept_print"])
-    return marked.join(kept, same).dropDuplicates(["kept_print"]).select(docs.columns)
+    are told apart by their fingerprints, so ids may repeat or be null. Null and empty
+    texts are near duplicates of each other. All columns stay, whatever their names."""
+    # Two hashes tell rows apart, so the texts are fingerprinted once and moved once.
+    hashes = [F.xxhash64(F.lit(seed), "doc_id", "text").alias(name) for seed, name in enumerate(("h1", "h2"))]
+    rows = stored(with_fingerprints(docs.select("doc_id", "text", *hashes), shingle_words), "simhash-rows")
+    first = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "h1", "h2").alias("first")
+    groups = _grouped(rows.select("fingerprint", first), radius)
+    kept = groups.groupBy("component").agg(F.min("first").alias("first")).select("first.h1", "first.h2")
+    whole = docs.select(F.struct("*").alias("row"), *hashes)
+    return whole.join(kept, ["h1", "h2"]).dropDuplicates(["h1", "h2"]).select("row.*")

@@ -13,12 +13,13 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from funnelkit.llm import html_text, personal_data, queries, simhash
+from funnelkit.llm import components, html_text, personal_data, queries, simhash
 from funnelkit.llm.bpe import encode_documents
 from funnelkit.llm.components import connected_components
 from funnelkit.llm.decontamination import drop_contaminated, find_benchmark_passages
 from funnelkit.llm.language_id import UNDETERMINED, identify_languages
 from funnelkit.llm.quality_forest import judge_quality, text_statistics
+from funnelkit.llm.storage import stored
 from funnelkit.llm.substring_dedup import remove_repeated_passages
 from funnelkit.llm.token_counts import PieceCounter, count_tokens
 from funnelkit.llm.toxicity import classify_toxicity, drop_toxic
@@ -138,6 +139,42 @@ def test_groups_with_null_or_equal_ids_each_keep_a_row(spark):
     assert sorted(r["text"] for r in kept) == sorted(several)
 
 
+def test_extra_columns_stay_when_near_duplicates_go(spark):
+    names = ["fingerprint", "first_id", "kept_print", "component", "first", "row", "h1", "H2"]
+    rows = [(k, "ka lo mi ru", *[f"{n} {k}" for n in names]) for k in (2, 1, 1)] + [(None, None, *names), (None, "", *names)]
+    docs = spark.createDataFrame(rows, ", ".join(["doc_id long", "text string", *[f"{n} string" for n in names]]))
+    kept = simhash.keep_one_of_each_group(docs)
+    assert kept.columns == docs.columns
+    found = sorted(map(tuple, kept.collect()), key=lambda r: r[0] is None)
+    assert found[0] == rows[1] and found[1] in rows[3:] and len(found) == 2
+    assert simhash.keep_one_of_each_group(docs.limit(0)).count() == 0
+
+
+def test_links_of_a_hub_are_split_over_join_tasks(spark):
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+        "spark.sql.files.maxPartitionBytes": "32k",
+    }
+    before = {k: spark.conf.get(k, None) for k in settings}
+    links = spark.range(1, 60_001, 1, 12).withColumn("other", F.col("id") + 10**6)
+    hub = lambda node, own: F.when(F.col("id") % 3 > 0, F.lit(node)).otherwise(F.col(own))
+    low, high = links.select(F.col("other").alias("a"), hub(0, "id").alias("b")), links.select(hub(10**9, "other").alias("a"), F.col("id").alias("b"))
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        for step, edges in ((components._to_larger, low), (components._to_smaller, high)):
+            moved = step(stored(edges, "hub"))
+            moved.collect()
+            assert "SortMergeJoin(skew=true)" in moved._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
 def test_benchmark_passage_is_found_with_a_changed_word(spark):
     rng = random.Random(2)
     item = sentence(rng, 30).split()
