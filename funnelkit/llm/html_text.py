@@ -27,10 +27,14 @@ from funnelkit.llm.words import hashed_texts
 
 SAMPLED_PAGES = 200
 COMPOSED_PAGES = 1_000
+UNNAMED_ARTICLES = 0.4
 HIDDEN = 16
 EPOCHS = 8
 BATCH = 30
+# Pages that are labelled side by side, and the blocks they may have together, each page
+# counted as long as the longest of them. A longer page is labelled alone.
 LABELLED_TOGETHER = 128
+BLOCKS_TOGETHER = 60_000
 PATH_SIZE, WORD_SIZE = 48, 16
 
 # Elements that start a new block, those without an end tag, and those whose content
@@ -40,7 +44,7 @@ BLOCKS = frozenset(
     "head header hr html legend li main nav ol option p pre section select summary table tbody td tfoot th thead title tr ul".split()
 )
 EMPTY = frozenset("area base br col embed hr img input link meta source track wbr".split())
-SILENT = frozenset("script style noscript template textarea iframe object svg".split())
+SILENT = frozenset("script style noscript template textarea button iframe object svg".split())
 # Elements that the start of another one of their group ends.
 _ENDS = {t: g for g in (("li",), ("dt", "dd"), ("td", "th"), ("tr",), ("option",)) for t in g}
 
@@ -110,6 +114,17 @@ def read_blocks(html: str) -> list[Block]:
     return reader.blocks
 
 
+# Markup that articles stand in, and markup of what stands around or between them.
+_ARTICLES = ["article", "main", 'div id="content"', 'div class="post"', 'div class="article-body"', 'div class="entry-content"', 'div class="story"', "main article"]
+_OTHERS = (
+    ["nav", "header", "footer", "aside", "form", 'div id="footer"', 'div id="header"', 'section class="comments"', 'div id="comments"', 'ul class="comment-list"']
+    + [f'div class="{c}"' for c in "ad ads advert advertisement banner sponsored promo sidebar menu breadcrumb navigation".split()]
+    + [f'div class="{c}"' for c in "cookie notice alert popup modal newsletter subscribe share social related comment login widget".split()]
+)
+# Other classes and ids say nothing about a block, so they are left out.
+_KNOWN = BLOCKS.union(*(m.replace('"', " ").replace("-", " ").split() for m in _ARTICLES + _OTHERS)) - {"html", "body", "div", "class=", "id="}
+
+
 @lru_cache(maxsize=20_000)
 def _name_vector(name: str) -> np.ndarray:
     return np.random.default_rng(zlib.crc32(name.encode())).normal(0, 1, PATH_SIZE).astype(np.float32)
@@ -117,8 +132,8 @@ def _name_vector(name: str) -> np.ndarray:
 
 @lru_cache(maxsize=20_000)
 def _path_vector(path: tuple[str, ...]) -> np.ndarray:
-    names = {word for element in path for word in element.replace("class=", "").replace("id=", "").split()} - {"html", "body"}
-    return sum((_name_vector(n) for n in sorted(names)), np.zeros(PATH_SIZE, dtype=np.float32)) / 3
+    names = {word for element in path for word in element.replace("class=", "").replace("id=", "").split()}
+    return sum((_name_vector(n) for n in sorted(names & _KNOWN)), np.zeros(PATH_SIZE, dtype=np.float32)) / 3
 
 
 def describe(blocks: list[Block]) -> np.ndarray:
@@ -145,23 +160,18 @@ def label(p: lstm.Arrays, pages: list[list[Block]]) -> list[np.ndarray]:
     """Of each page, which blocks belong to the article. Pages of like length are
     labelled together."""
     out: list[np.ndarray] = [np.zeros(0, dtype=bool)] * len(pages)
-    order = sorted((k for k, b in enumerate(pages) if b), key=lambda k: len(pages[k]))
-    for part in (order[i : i + LABELLED_TOGETHER] for i in range(0, len(order), LABELLED_TOGETHER)):
+    parts: list[list[int]] = [[]]
+    for k in sorted((k for k, b in enumerate(pages) if b), key=lambda k: len(pages[k])):
+        if parts[-1] and (len(parts[-1]) == LABELLED_TOGETHER or (len(parts[-1]) + 1) * len(pages[k]) > BLOCKS_TOGETHER):
+            parts.append([])
+        parts[-1].append(k)
+    for part in filter(None, parts):
         scores = lstm.forward(p, *_side_by_side([describe(pages[k]) for k in part]))[:, :, 0]
         for column, k in enumerate(part):
             out[k] = scores[: len(pages[k]), column] > 0
     return out
 
 
-# Markup that articles stand in, and markup of what stands around or between them.
-_ARTICLES = ["article", "main", 'div id="content"', 'div class="post"', 'div class="article-body"', 'div class="entry-content"', 'div class="story"', "main article"]
-_OTHERS = (
-    ["nav", "header", "footer", "aside", "form", 'div id="footer"', 'div id="header"', 'section class="comments"', 'div id="comments"', 'ul class="comment-list"']
-    + [f'div class="{c}"' for c in "ad ads advert advertisement banner sponsored promo sidebar menu breadcrumb navigation".split()]
-    + [f'div class="{c}"' for c in "cookie notice alert popup modal newsletter subscribe share social related comment login widget".split()]
-)
-
-
 def compose_page(words: np.ndarray, rng: np.random.Generator) -> tuple[list[Block], np.ndarray]:
     """The blocks of an invented page, and which of them are its article."""
     html, labels = [], []
@@ -195,6 +205,8 @@ def compose_page(words: np.ndarray, rng: np.random.Generator) -> tuple[list[Bloc
         other()
     markup = str(rng.choice(_ARTICLES))
     opened = markup.split() if markup == "main article" else [markup]
+    if rng.random() < UNNAMED_ARTICLES:
+        opened = [["div"], ["div", "div"], ["section"], ["table", "tr", "td"], []][rng.integers(5)]
     html += [f"<{m}>" for m in opened]
     if rng.random() < 0.85:
         leaf("h1", 1, 14, True)

@@ -6,6 +6,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -259,6 +260,34 @@ def test_article_blocks_of_unseen_pages():
     assert html_text.read_blocks('<p>a &amp;<br>b<p><b>c</p><script>"</p>"</script>d') == [(("p",), "a & b"), (("p",), "c"), ((), "d")]
 
 
+def test_articles_in_unknown_markup(spark, data_root):
+    """The pages are made up, with class names that the training never shows."""
+    line = "The council met on Tuesday to discuss the new bridge over the river, which will cost more than expected"
+    parts = [f"{line} {k}." for k in range(4)]
+    body = "<h1>Bridge</h1>" + "".join(f"<p>{x}</p>" for x in parts[:2]) + "<button>Share this</button>" + "".join(f"<p>{x}</p>" for x in parts[2:])
+    around = "<html><head><title>T</title></head><body><nav><a>Home</a> <a>News</a></nav>{}<footer>All rights reserved</footer></body></html>"
+    inside = ['<div class="td-xq-text">{}</div>', "<table><tr><td>{}</td></tr></table>", "{}", '<div id="wrap"><div class="col-8">{}</div></div>']
+    html = [around.format(x.format(body)) for x in inside] + [None, "", "<nav>Home"]
+    pages = spark.read.parquet(f"{data_root}/sf0.01/pages.parquet").select("page_id", "url", "html")
+    mine = spark.createDataFrame([(-k - 1, None, h) for k, h in enumerate(html)], pages.schema)
+    found = {r["page_id"]: r for r in html_text.extract_main_text(pages.unionByName(mine)).where("page_id < 0").collect()}
+    wanted = ["\n\n".join(["Bridge", *parts])] * len(inside) + [""] * 3
+    assert [found[-k - 1]["text"] for k in range(len(html))] == wanted
+    assert [found[-k - 1]["n_chars"] for k in range(len(html))] == list(map(len, wanted))
+    assert html_text.extract_main_text(pages.limit(0)).count() == 0
+
+
+def test_a_page_with_very_many_blocks_needs_little_memory():
+    rng = np.random.default_rng(6)
+    p = html_text.fit([html_text.compose_page(np.array(WORDS), rng) for _ in range(60)], rng)
+    pages = [[(("p",), "ka lo")] * n for n in (50_000, *range(1, 128))]
+    tracemalloc.start()
+    found = html_text.label(p, pages)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert list(map(len, found)) == list(map(len, pages)) and peak < 500 * 2**20
+
+
 def test_language_of_held_out_rows(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
     odd = docs.limit(2).withColumn("text", F.lit("12 !")).withColumn("doc_id", F.lit(None).cast("long"))
