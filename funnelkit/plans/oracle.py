@@ -27,6 +27,8 @@ def load(name: str) -> str:
     if first.startswith("-- with "):
         own = _strip_comments(_read(first[len("-- with "):].strip())) + "\n" + own
     shared = _strip_comments(_read("_staging"))
+    # "{shared}" stands for the shared CTEs over other events.
+    own = own.replace("{shared}", shared)
     if not own.startswith(","):
         own = "\n" + own
     return "WITH " + shared + own

@@ -1,81 +1,44 @@
--- Shared CTEs of the refresh statements (prepended by those files).
-, prev_events AS (
-    SELECT * FROM stg_events WHERE received_at < TIMESTAMP '2026-05-01 00:00:00'
-),
-prev_funnel AS (
-    SELECT application_id,
-           min(status_at) FILTER (WHERE status = 'SUBMITTED') AS submitted_at,
-           min(status_at) FILTER (WHERE status = 'UNDERWRITING') AS underwriting_started_at,
-           min(status_at) FILTER (WHERE status = 'DECISIONED') AS first_decisioned_at,
-           max(status_at) FILTER (WHERE status = 'DECISIONED') AS final_decision_at,
-           nullif(count(*) FILTER (WHERE status = 'DECISIONED'), 0) AS decision_count,
-           arg_max_null(decision_outcome, (status_at IS NOT NULL, status_at, event_id)) FILTER (WHERE status = 'DECISIONED') AS final_decision_outcome,
-           arg_max_null(decline_reason_code, (status_at IS NOT NULL, status_at, event_id)) FILTER (WHERE status = 'DECISIONED') AS final_decline_reason_code,
-           min(status_at) FILTER (WHERE status = 'FUNDED') AS funded_at,
-           min(status_at) FILTER (WHERE status = 'WITHDRAWN') AS withdrawn_at,
-           min(status_at) FILTER (WHERE status = 'EXPIRED') AS expired_at,
-           arg_max_null(status, (status_at IS NOT NULL, status_at, event_id)) AS current_status,
-           max(status_at) AS current_status_at
-    FROM prev_events
-    WHERE application_id IS NOT NULL
-    GROUP BY application_id
-),
-active_f AS (
-    SELECT DISTINCT application_id FROM stg_events
-    WHERE application_id IS NOT NULL
-      AND ((SELECT max(current_status_at) FROM prev_funnel) IS NULL
-           OR status_at >= (SELECT max(current_status_at) FROM prev_funnel) - INTERVAL 3 DAY)
+-- Shared CTEs of the refresh statements (prepended by those files). The state before a
+-- refresh is what the shared CTEs make of the events received by then.
+, received_earlier AS (
+    SELECT * FROM status_events WHERE CAST(received_at AS TIMESTAMP) < TIMESTAMP '2026-05-01 00:00:00'
+),
+earlier_funnel AS (
+    WITH status_events AS (SELECT * FROM received_earlier),
+    {shared}
+    SELECT * FROM lifecycle
+),
+earlier_fact AS (
+    WITH status_events AS (SELECT * FROM received_earlier),
+    {shared}
+    SELECT * FROM fact
+),
+-- Each table is made anew for the applications with an event in the three days before
+-- its own latest status time, or later.
+latest AS (
+    SELECT application_id, max(status_at) AS seen_at FROM stg_events
+    WHERE application_id IS NOT NULL GROUP BY application_id
+),
+active_in_funnel AS (
+    SELECT application_id FROM latest, (SELECT max(current_status_at) AS until FROM earlier_funnel)
+    WHERE until IS NULL OR seen_at >= until - INTERVAL 3 DAY
+),
+active_in_fact AS (
+    SELECT application_id FROM latest, (SELECT max(current_status_at) AS until FROM earlier_fact)
+    WHERE until IS NULL OR seen_at >= until - INTERVAL 3 DAY
 ),
 new_funnel AS (
-    SELECT * FROM prev_funnel WHERE application_id NOT IN (SELECT application_id FROM active_f)
+    FROM earlier_funnel ANTI JOIN active_in_funnel USING (application_id)
     UNION ALL
-    SELECT * FROM lifecycle WHERE application_id IN (SELECT application_id FROM active_f)
-),
-versions AS (
-    SELECT 'prev' AS v, * FROM prev_funnel UNION ALL SELECT 'new' AS v, * FROM new_funnel
-),
-facts AS (
-    SELECT vv.v, a.application_id, a.applicant_id, a.product_type, p.product_name, p.product_category,
-           a.channel, a.requested_amount, a.created_at,
-           f.submitted_at, f.underwriting_started_at, f.first_decisioned_at, f.final_decision_at,
-           f.decision_count, f.final_decision_outcome, f.final_decline_reason_code,
-           f.funded_at, f.withdrawn_at, f.expired_at, f.current_status, f.current_status_at,
-           f.funded_at IS NOT NULL AS is_funded,
-           f.final_decision_outcome = 'DECLINED' AS is_declined,
-           f.withdrawn_at IS NOT NULL AS is_withdrawn,
-           f.expired_at IS NOT NULL AS is_expired,
-           coalesce(f.decision_count > 1, false) AS was_redecisioned,
-           CASE WHEN f.funded_at IS NOT NULL THEN 'FUNDED'
-                WHEN f.first_decisioned_at IS NOT NULL THEN 'DECISIONED'
-                WHEN f.underwriting_started_at IS NOT NULL THEN 'UNDERWRITING'
-                WHEN f.submitted_at IS NOT NULL THEN 'SUBMITTED'
-                ELSE 'UNKNOWN' END AS furthest_stage_reached,
-           (f.funded_at IS NOT NULL OR f.withdrawn_at IS NOT NULL OR f.expired_at IS NOT NULL
-            OR coalesce(f.final_decision_outcome = 'DECLINED', false)) AS is_terminal,
-           date_diff('hour', f.submitted_at, f.underwriting_started_at) AS hours_submitted_to_underwriting,
-           date_diff('hour', f.underwriting_started_at, f.first_decisioned_at) AS hours_underwriting_to_decision,
-           date_diff('hour', f.final_decision_at, f.funded_at) AS hours_decision_to_funded,
-           date_diff('hour', f.submitted_at, f.funded_at) AS hours_submitted_to_funded
-    FROM stg_apps a
-    CROSS JOIN (VALUES ('prev'), ('new')) vv(v)
-    LEFT JOIN versions f ON f.v = vv.v AND f.application_id = a.application_id
-    LEFT JOIN stg_products p ON a.product_type = p.product_type
-),
-facts_stale AS (
-    SELECT *, CASE WHEN is_terminal THEN false
-                   ELSE current_status_at < TIMESTAMP '2026-07-15 00:00:00' - INTERVAL 14 DAY END AS is_stale
-    FROM facts
-),
-active_g AS (
-    SELECT DISTINCT application_id FROM stg_events
-    WHERE application_id IS NOT NULL
-      AND ((SELECT max(current_status_at) FROM facts_stale WHERE v = 'prev') IS NULL
-           OR status_at >= (SELECT max(current_status_at) FROM facts_stale WHERE v = 'prev') - INTERVAL 3 DAY)
+    FROM lifecycle SEMI JOIN active_in_funnel USING (application_id)
 ),
+-- The fact reads the funnel, so only applications active there have new times. All of
+-- them are active in the fact too, whose latest status time is never the later one.
 refreshed_fact AS (
-    SELECT 'kept' AS origin, * EXCLUDE (v) FROM facts_stale
-    WHERE v = 'prev' AND (application_id IS NULL OR application_id NOT IN (SELECT application_id FROM active_g))
-    UNION ALL
-    SELECT 'rebuilt' AS origin, * EXCLUDE (v) FROM facts_stale
-    WHERE v = 'new' AND application_id IN (SELECT application_id FROM active_g)
+    SELECT if(g.application_id IS NULL, 'kept', 'rebuilt') AS origin, f.*
+    FROM (
+        FROM earlier_fact ANTI JOIN active_in_funnel USING (application_id)
+        UNION ALL
+        FROM fact SEMI JOIN active_in_funnel USING (application_id)
+    ) f LEFT JOIN active_in_fact g USING (application_id)
 )
