@@ -2,7 +2,7 @@
 
     python -m funnelkit JOB DATA_DIR [--out DIR] [--marts DIR] [--show N] [--write PATH]
 
-JOB is a job of ``funnelkit.plans.jobs`` or ``funnelkit.plans.builds`` (for
+JOB is a job of ``funnelkit.plans.jobs``, ``builds``, ``audit`` or ``repair`` (for
 example ``full_build``, ``report_funnel_conversion``, ``quality_check_report``).
 ``--out`` is the folder builds write their tables to; ``--marts`` is such a folder for
 reports to read instead of the raw tables; ``--write`` stores the
@@ -17,12 +17,12 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from funnelkit.plans import builds, jobs
+from funnelkit.plans import audit, builds, jobs, repair
 
 
 def available() -> dict:
     out = {}
-    for module in (jobs, builds):
+    for module in (jobs, builds, audit, repair):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             params = list(inspect.signature(fn).parameters)
             if fn.__module__ == module.__name__ and params[:2] == ["spark", "data_dir"]:

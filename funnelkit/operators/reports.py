@@ -9,6 +9,7 @@ run only over already-aggregated rows (one per reason, month or day).
 from __future__ import annotations
 
 from datetime import datetime, timedelta
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -555,3 +556,26 @@ def decision_latency(fact: DataFrame, within: timedelta) -> DataFrame:
         late.alias("late_applications"),
         pct(late, F.count(F.lit(1))).alias("pct_late"),
     )
+
+
+def dashboard_metrics(fact: DataFrame) -> DataFrame:
+    """The dashboard's reports in one long table: a row per report, segment and metric.
+
+    Funnel conversion has no segment; the others have their channel, decline reason or
+    current status, where NULL is a segment of its own."""
+    in_flight = fact.where(~F.col("is_terminal")).groupBy("current_status").agg(F.count(F.lit(1)).alias("applications"))
+    sources = [
+        ("funnel_conversion", funnel_conversion(fact), None),
+        ("cycle_time_by_channel", cycle_time_by_channel(fact), "channel"),
+        ("decline_reasons", decline_reasons(fact), "final_decline_reason_code"),
+        ("in_flight", in_flight, "current_status"),
+    ]
+    parts = []
+    for name, report, segment in sources:
+        metrics = [c for c in report.columns if c != segment]
+        of = F.lit(None) if segment is None else F.col(segment)
+        wide = report.select(
+            F.lit(name).alias("report"), of.cast("string").alias("segment"), *[F.col(c).cast("double").alias(c) for c in metrics]
+        )
+        parts.append(wide.unpivot(["report", "segment"], metrics, "metric", "value"))
+    return reduce(DataFrame.unionByName, parts)

@@ -27,7 +27,7 @@ from funnelkit.plans.builds import (
     incremental_refresh,
     refreshed_funnel_stages,
 )
-from funnelkit.sources.tables import TableStore
+from funnelkit.sources.tables import TableStore, new_run_root
 from funnelkit.plans.inputs import AS_OF, Inputs
 from funnelkit.spec import DEFAULT_SPEC, FUNNEL_COLUMNS
 
@@ -201,6 +201,19 @@ def restate_stale_flags(
     return reports.restate_stale_flags(stored, as_of)
 
 
+def publish_dashboard_metrics(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, marts_dir: str | None = None
+) -> DataFrame:
+    """Store the dashboard's reports as one metrics table and return it. They are computed
+    from the stored fact in ``marts_dir``; without one, an incremental refresh stores it
+    first. A failed run leaves the metrics published before it."""
+    out_dir = out_dir or new_run_root(spark, "dashboard")
+    if marts_dir is None:
+        incremental_refresh(spark, data_dir, out_dir=out_dir)
+    fact = Inputs(spark, data_dir, marts_dir or out_dir).fact()
+    return TableStore(spark, out_dir).write("dashboard_metrics", reports.dashboard_metrics(fact))
+
+
 # --- event log ---------------------------------------------------------------
 
 
@@ -294,6 +307,10 @@ def application_status_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     return periods.status_periods(Inputs(spark, data_dir).events)
 
 
+def funnel_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    return transitions.funnel_paths(Inputs(spark, data_dir).events)
+
+
 def month_end_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.month_end_restatements(Inputs(spark, data_dir).events)
 
