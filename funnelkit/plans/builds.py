@@ -328,8 +328,9 @@ QUARANTINE_RULES = (
 def flag_invalid_events(events: DataFrame, apps: DataFrame, spec: FunnelSpec = DEFAULT_SPEC) -> DataFrame:
     """Staged events with ``reasons``: the names of the rules each row fails, in
     rule order (empty when valid). Orphans come from an anti join and the others from
-    a semi join, whose tasks adaptive execution can split where a key is hot."""
-    known = apps.select("application_id")
+    a semi join, whose tasks adaptive execution can split where a key is hot. Both look
+    up the ids of the records in a hash table, so no task has to sort whole events."""
+    known = apps.select("application_id").hint("shuffle_hash")
     matched = events.join(known, "application_id", "left_semi").withColumn("__known", F.lit(True))
     unmatched = events.join(known, "application_id", "left_anti").withColumn("__known", F.lit(None).cast("boolean"))
     joined = matched.unionByName(unmatched).select(*events.columns, "__known")

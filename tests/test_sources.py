@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from funnelkit.plans import builds
+from funnelkit.plans.builds import flag_invalid_events
 from funnelkit.sources.raw import SchemaDriftError, load_raw_tables
 from funnelkit.sources.tables import SnapshotTable, TableStore
 from tests import scenarios
@@ -84,3 +85,16 @@ def test_quarantine_partitions_the_log(spark, workdir):
     }
     clean = TableStore(spark, f"{workdir}/q").read("status_events_clean")
     assert clean.count() == 46
+
+
+def test_event_rules_do_not_sort_whole_events(spark, capsys):
+    events = spark.createDataFrame(
+        [("e1", "a", "FUNDED", None), ("e2", "b", "FUNDED", None), ("e3", None, "FUNDED", None)],
+        "event_id string, application_id string, status string, decision_outcome string",
+    ).withColumn("status_at", F.lit("2026-01-01 00:00:00").cast("timestamp_ntz"))
+    flagged = flag_invalid_events(events, spark.createDataFrame([("a",), ("a",)], "application_id string"))
+    found = {r["event_id"]: r["reasons"] for r in flagged.collect()}
+    assert found == {"e1": [], "e2": ["orphan"], "e3": ["missing_application_id"]}
+    flagged.explain()
+    plan = capsys.readouterr().out
+    assert "ShuffledHashJoin" in plan and "Sort" not in plan
