@@ -3,8 +3,11 @@ late arrivals, hot applications, JSON attributes and approximate statistics."""
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
 from datetime import timedelta
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -14,10 +17,48 @@ from funnelkit.functions import elapsed_seconds, is_blank
 RETRY_SUFFIX = "_retry"
 
 
+# Values that one task of the distinct count compares at most, on average.
+VALUES_PER_TASK = 4_000_000
+# Rows whose repeated values are dropped together before they are shuffled.
+_ROWS_AT_ONCE = 1 << 18
+
+
+def distinct_counts(df: DataFrame) -> DataFrame:
+    """``column_name`` and ``distinct_count`` of every column with a non-NULL value, exact.
+
+    Values repeated within a run of rows are dropped where they are read, so a common one
+    does not gather in a task. The others are dealt out over as many tasks as their number
+    asks for. So the memory of a task does not grow with the table."""
+    names = df.columns
+
+    def drop_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def values_once(held: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            table = pa.Table.from_batches(held)
+            for name in names:
+                values = table[name].unique().drop_null()
+                yield pa.record_batch([pa.repeat(name, len(values)), values], ["column_name", "value"])
+
+        held, rows = [], 0
+        for batch in batches:
+            held.append(batch)
+            rows += batch.num_rows
+            if rows >= _ROWS_AT_ONCE:
+                yield from values_once(held)
+                held, rows = [], 0
+        if held:
+            yield from values_once(held)
+
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = max(parts, math.ceil(df.count() * len(names) / VALUES_PER_TASK))
+    texts = df.select(*[F.col(c).cast("string").cast("binary").alias(c) for c in names])
+    values = texts.mapInArrow(drop_repeats, "column_name string, value binary")
+    once = values.repartition(parts, "column_name", "value").distinct()
+    return once.groupBy("column_name").agg(F.count(F.lit(1)).alias("distinct_count"))
+
+
 def column_profile(df: DataFrame, table_name: str) -> DataFrame:
     """One row per column: rows, NULLs, blank strings (empty or only U+0020) and
-    distinct non-NULL values. All columns are profiled in one aggregation; the
-    distinct counts are exact."""
+    distinct non-NULL values (see ``distinct_counts``)."""
     aggs: list[Column] = [F.count(F.lit(1)).alias("__rows")]
     for f in df.schema.fields:
         c = F.col(f.name)
@@ -26,7 +67,6 @@ def column_profile(df: DataFrame, table_name: str) -> DataFrame:
             aggs.append(F.count_if(is_blank(c)).alias(f"{f.name}__blanks"))
         else:
             aggs.append(F.lit(0).cast("long").alias(f"{f.name}__blanks"))
-        aggs.append(F.count_distinct(c).alias(f"{f.name}__distinct"))
     wide = df.agg(*aggs)
     rows = F.array(
         *[
@@ -36,12 +76,14 @@ def column_profile(df: DataFrame, table_name: str) -> DataFrame:
                 F.col("__rows").cast("long").alias("row_count"),
                 F.col(f"{f.name}__nulls").cast("long").alias("null_count"),
                 F.col(f"{f.name}__blanks").cast("long").alias("blank_count"),
-                F.col(f"{f.name}__distinct").cast("long").alias("distinct_count"),
             )
             for f in df.schema.fields
         ]
     )
-    return wide.select(F.explode(rows).alias("r")).select("r.*")
+    counts = wide.select(F.explode(rows).alias("r")).select("r.*")
+    return counts.join(distinct_counts(df), "column_name", "left").select(
+        *counts.columns, F.coalesce("distinct_count", F.lit(0)).cast("long").alias("distinct_count")
+    )
 
 
 def source_name(c: str = "event_source") -> Column:

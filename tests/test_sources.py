@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
+from funnelkit.operators import profiling
 from funnelkit.plans import builds
 from funnelkit.plans.builds import flag_invalid_events
 from funnelkit.sources.raw import SchemaDriftError, load_raw_tables
@@ -98,3 +101,16 @@ def test_event_rules_do_not_sort_whole_events(spark, capsys):
     flagged.explain()
     plan = capsys.readouterr().out
     assert "ShuffledHashJoin" in plan and "Sort" not in plan
+
+
+def test_distinct_values_are_dealt_out_by_their_number(spark, monkeypatch):
+    monkeypatch.setattr(profiling, "VALUES_PER_TASK", 10)
+    monkeypatch.setattr(profiling, "_ROWS_AT_ONCE", 7)
+    df = spark.range(200).select(
+        (F.col("id") % 90).alias("n"), F.when(F.col("id") > 2, F.concat(F.lit("é "), F.col("id") % 3)).alias("s"), F.lit(None).cast("string").alias("none")
+    )
+    counts = profiling.distinct_counts(df)
+    assert dict(map(tuple, counts.collect())) == {"n": 90, "s": 3}
+    assert "60" in re.findall(r"hashpartitioning\(column_name.*?, value.*?, (\d+)\)", counts._jdf.queryExecution().toString())
+    profile = {r["column_name"]: (r["row_count"], r["null_count"], r["distinct_count"]) for r in profiling.column_profile(df, "t").collect()}
+    assert profile == {"n": (200, 0, 90), "s": (200, 3, 3), "none": (200, 200, 0)}
