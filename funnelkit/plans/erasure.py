@@ -30,17 +30,22 @@ def erase_from_store(store: TableStore, applicants: Sequence[str]) -> tuple[dict
     that earlier runs made. These may still hold erased rows and are left for their owner to
     remove; older versions of this run are gone. A table without such rows is not written."""
     records = store.read("loan_applications")
-    erased = records.where(F.col("applicant_id").isin(list(applicants))).select("application_id").distinct()
+    # Cached ids have a known size, so Spark broadcasts a few of them and no table is shuffled.
+    erased = records.where(F.col("applicant_id").isin(list(applicants))).select("application_id").distinct().persist()
     counts, outdated = {}, []
-    for name, table in ERASED_TABLES.items():
-        stored = store.read(table)
-        if stored is None:
-            continue
-        before, gone = stored.count(), rows_of(stored, erased, "application_id").count()
-        if gone:
-            store.write(table, rows_of(stored, erased, "application_id", "left_anti"))
-        outdated += store.table(table).remove_outdated()
-        counts[name] = before, gone, before - gone
+    try:
+        erased.count()
+        for name, table in ERASED_TABLES.items():
+            stored = store.read(table)
+            if stored is None:
+                continue
+            before, gone = stored.count(), rows_of(stored, erased, "application_id").count()
+            if gone:
+                store.write(table, rows_of(stored, erased, "application_id", "left_anti"))
+            outdated += store.table(table).remove_outdated()
+            counts[name] = before, gone, before - gone
+    finally:
+        erased.unpersist()
     return counts, outdated
 
 

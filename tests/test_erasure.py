@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from funnelkit.plans import builds, erasure
 from funnelkit.plans.inputs import AS_OF, Inputs
-from funnelkit.sources.tables import TableStore
+from funnelkit.sources.tables import TableStore, rows_of
 from tests.test_stored_changes import rows
 
 APPLICANTS = ["CUST-0000000001", "CUST-0000000002"]
@@ -34,6 +34,21 @@ def test_no_stored_file_holds_an_erased_row(spark, data_root, workdir, scale):
     assert not outdated and all(n[1] == 0 for n in again.values())
 
 
+def test_erased_ids_are_found_once(spark, data_root, workdir, monkeypatch):
+    store, used = TableStore(spark, workdir), []
+    for name in ("loan_applications", "status_events"):
+        store.write(name, Inputs(spark, f"{data_root}/sf0.001").table(name))
+
+    def seen(df, keys, *args):
+        used.append((keys, keys.storageLevel.useMemory))
+        return rows_of(df, keys, *args)
+
+    monkeypatch.setattr(erasure, "rows_of", seen)
+    erasure.erase_from_store(store, APPLICANTS)
+    assert len(used) == 4 and all(cached for _, cached in used)
+    assert not used[0][0].storageLevel.useMemory
+
+
 def test_versions_of_earlier_runs_are_named(spark, data_root, workdir):
     inp = Inputs(spark, f"{data_root}/sf0.001")
     TableStore(spark, workdir).write("loan_applications", inp.raw_apps)
