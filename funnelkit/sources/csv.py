@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from funnelkit.schemas import RAW_TABLES
 from funnelkit.sources.raw import SchemaDriftError, raw_table_path
-from funnelkit.sources.tables import new_run_root, remove_run_root
+from funnelkit.sources.tables import COMPRESSION, new_run_root, remove_run_root
 
 _FORMAT = {
     "header": True,
@@ -29,8 +29,9 @@ def csv_path(folder: str, name: str) -> str:
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write ``df`` as headed CSV files, one per partition."""
-    df.write.options(**_FORMAT, timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS", emptyValue="", quoteAll=False, escapeQuotes=True).csv(path)
+    """Write ``df`` as headed CSV files, one per partition. They are compressed: quoted line
+    breaks keep a file from being split anyway."""
+    df.write.options(**_FORMAT, compression="gzip", timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS", emptyValue="", quoteAll=False, escapeQuotes=True).csv(path)
 
 
 def load_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -56,7 +57,7 @@ def import_csv_tables(spark: SparkSession, csv_dir: str) -> str:
     target = new_run_root(spark, "csv-import")
     for name, schema in RAW_TABLES.items():
         try:
-            load_csv(spark, csv_path(csv_dir, name), schema).write.parquet(raw_table_path(target, name))
+            load_csv(spark, csv_path(csv_dir, name), schema).write.parquet(raw_table_path(target, name), compression=COMPRESSION)
         except (PySparkException, Py4JJavaError) as error:
             remove_run_root(spark, target)
             raise SchemaDriftError(f"table {name}: {error}") from error

@@ -26,6 +26,7 @@ def test_texts_times_and_nulls_survive(spark, workdir):
     data.append(("APP-99", "", "x", "web", None, None, ""))
     df = spark.createDataFrame(data, LOAN_APPLICATIONS).repartition(3)
     write_csv(df, f"{workdir}/apps.csv")
+    assert len(list(Path(f"{workdir}/apps.csv").glob("*.csv.gz"))) == 3
     wanted = df.na.replace("", None)
     assert rows(load_csv(spark, f"{workdir}/apps.csv", LOAN_APPLICATIONS)) == rows(wanted)
 
