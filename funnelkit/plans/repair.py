@@ -23,14 +23,18 @@ def compare_by_application(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
     """One row per application_id (NULL is one) with what turns its stored rows into the
     rebuilt ones: "added", "removed", "replaced" or "kept".
 
-    Rows are equal if all columns are, NULL to NULL, and count as often as they occur. Both
-    sides go through one aggregation over whole rows, which needs no join and reduces
-    repeated rows before the shuffle."""
-    one, none = F.lit(1), F.lit(0)
-    both = stored.withColumns({"was": one, "now": none}).unionByName(rebuilt.withColumns({"was": none, "now": one}))
-    per_row = both.groupBy(*rebuilt.columns).agg(F.sum("was").alias("was"), F.sum("now").alias("now"))
-    per_application = per_row.groupBy("application_id").agg(
-        F.sum("was").alias("was"), F.sum("now").alias("now"), F.max(F.col("was") != F.col("now")).alias("differs")
+    Rows are equal if all columns are, NULL to NULL, and count as often as they occur. A row
+    goes into one aggregation as a 64-bit hash, added on one side and taken off on the other,
+    so only ids and sums are shuffled. Among 10^9 differing applications, the odds that one
+    passes for kept are below one in 10^9."""
+    columns = rebuilt.columns
+    # The hash skips NULLs, so it also gets which columns are NULL.
+    nulls = F.concat(*[F.when(F.col(c).isNull(), "1").otherwise("0") for c in columns])
+    row = F.xxhash64(nulls, *columns).cast("decimal(20,0)")
+    was = stored.select("application_id", F.lit(1).alias("was"), F.lit(0).alias("now"), row.alias("row"))
+    now = rebuilt.select("application_id", F.lit(0).alias("was"), F.lit(1).alias("now"), (-row).alias("row"))
+    per_application = was.unionByName(now).groupBy("application_id").agg(
+        F.sum("was").alias("was"), F.sum("now").alias("now"), (F.sum("row") != 0).alias("differs")
     )
     action = F.when(F.col("was") == 0, "added").when(F.col("now") == 0, "removed").when(F.col("differs"), "replaced")
     return per_application.select("application_id", action.otherwise("kept").alias("action"))

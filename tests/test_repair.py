@@ -27,6 +27,16 @@ def test_rows_are_compared_as_often_as_they_occur(spark):
     assert found == {"same": "kept", "twice": "replaced", "gone": "removed", "new": "added", "null": "replaced", None: "kept"}
 
 
+def test_comparison_shuffles_ids_and_sums_only(spark, capsys):
+    schema = "application_id string, a string, b string"
+    stored = spark.createDataFrame([("moved", "x", None), ("same", None, "x")], schema)
+    rebuilt = spark.createDataFrame([("moved", None, "x"), ("same", None, "x")], schema)
+    compared = repair.compare_by_application(stored, rebuilt)
+    compared.explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
+    assert dict(map(tuple, compared.collect())) == {"moved": "replaced", "same": "kept"}
+
+
 def test_repair_gives_the_rebuilt_marts_and_can_be_repeated(spark, data_root, workdir, monkeypatch):
     data_dir = f"{data_root}/odd"
     inp, store = Inputs(spark, data_dir), TableStore(spark, workdir)
