@@ -58,14 +58,21 @@ def fit_funding_model(closed: DataFrame, max_iter: int = 50, reg: float = 0.01)
     applications as they looked on entering each open status. Features are channel,
     product and status (one-hot), log amount and its absence, underwriting hours,
     decision count and whether the latest decision is an approval."""
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in _CATEGORICAL]
+    indexer = StringIndexer(
+        inputCols=list(_CATEGORICAL), outputCols=[f"{c}_ix" for c in _CATEGORICAL], handleInvalid="keep"
+    )
     encoder = OneHotEncoder(
         inputCols=[f"{c}_ix" for c in _CATEGORICAL], outputCols=[f"{c}_oh" for c in _CATEGORICAL], handleInvalid="keep"
     )
     numeric = ["log_amount", "amount_missing", "uw_hours", "decisions", "approved"]
     assembler = VectorAssembler(inputCols=[f"{c}_oh" for c in _CATEGORICAL] + numeric, outputCol="features")
     lr = LogisticRegression(maxIter=max_iter, regParam=reg, labelCol="label", featuresCol="features")
-    return Pipeline(stages=[*indexers, encoder, assembler, lr]).fit(_features(open_moments(closed)))
+    # Every stage that learns reads the features, so the fact is built for them only once.
+    features = _features(open_moments(closed)).drop("application_id").persist()
+    try:
+        return Pipeline(stages=[indexer, encoder, assembler, lr]).fit(features)
+    finally:
+        features.unpersist()
 
 
 def score_funding(model: PipelineModel, fact: DataFrame) -> DataFrame:

@@ -120,3 +120,23 @@ def test_forecast_held_out_error(spark, data_root):
     errors = [abs(forecast[d] - actual.get(d, 0)) / max(actual.get(d, 0), 1) for d in forecast]
     assert len(errors) == 14
     assert float(np.median(errors)) < 0.2
+
+
+def test_training_builds_its_features_once(spark):
+    built = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            built.add(batch.num_rows)
+            yield batch
+
+    # Made-up closed applications; every second one was funded.
+    closed = spark.range(40).selectExpr(
+        "cast(id as string) application_id", "if(id % 3 = 0, 'web', 'branch') channel", "'loan' product_type",
+        "'FUNDED' current_status", "cast(id as decimal(18,3)) requested_amount", "timestamp_ntz'2026-01-01' submitted_at",
+        "cast(null as timestamp_ntz) underwriting_started_at", "cast(null as timestamp_ntz) final_decision_at",
+        "cast(null as bigint) hours_submitted_to_underwriting", "cast(null as string) final_decision_outcome",
+        "cast(null as bigint) decision_count", "id % 2 = 0 is_funded",
+    )
+    models.fit_funding_model(closed.mapInArrow(counted, closed.schema), max_iter=3)
+    assert built.value == 40
