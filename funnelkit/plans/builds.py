@@ -9,10 +9,10 @@ which also cuts the lineage between steps.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
-from datetime import timedelta
+from datetime import datetime, timedelta
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelkit.functions import as_of_literal
@@ -173,10 +173,33 @@ def refresh_tables(
     return store.read(FACT_TABLE)
 
 
+def _digest_of_record() -> Column:
+    """A digest of what one application record gives to the event fact."""
+    return F.xxhash64(*[F.coalesce(c, F.lit("\0")) for c in ("product_type", "channel")]).cast("decimal(38,0)")
+
+
 def _record_digests(apps: DataFrame) -> DataFrame:
     """One row per application: a digest of what its records give to the event fact."""
-    given = F.xxhash64(*[F.coalesce(c, F.lit("\0")) for c in ("product_type", "channel")]).cast("decimal(38,0)")
-    return apps.where("application_id is not null").groupBy("application_id").agg(F.sum(given).alias("records"))
+    return apps.where("application_id is not null").groupBy("application_id").agg(F.sum(_digest_of_record()).alias("records"))
+
+
+def _changed_applications(events: DataFrame, apps: DataFrame, seen: DataFrame, received: datetime) -> DataFrame:
+    """The applications with an event that arrived at or after ``received``, or whose records
+    differ from the digests in ``seen``: their number of events, and if records differ
+    (``corrected``). Only ids and sums are shuffled, in one step."""
+    # Rows that arrived at the very moment of the last run may have missed it.
+    arrived = F.col("received_at") >= as_of_literal(received)
+    none = F.lit(0).cast("decimal(38,0)")
+    parts = [
+        events.select("application_id", F.lit(1).alias("events"), arrived.alias("arrived"), none.alias("records")),
+        apps.where("application_id is not null").select(
+            "application_id", F.lit(0).alias("events"), F.lit(False).alias("arrived"), _digest_of_record().alias("records")
+        ),
+        seen.select("application_id", F.lit(0).alias("events"), F.lit(False).alias("arrived"), (-F.col("records")).alias("records")),
+    ]
+    sums = [F.sum("events").alias("events"), F.max("arrived").alias("arrived"), (F.sum("records") != 0).alias("corrected")]
+    per_application = reduce(DataFrame.unionByName, parts).groupBy("application_id").agg(*sums)
+    return per_application.where("arrived or corrected").select("application_id", "events", "corrected")
 
 
 def write_event_fact(store: TableStore, events: DataFrame, apps: DataFrame) -> None:
@@ -191,26 +214,34 @@ def refresh_event_fact(store: TableStore, events: DataFrame, apps: DataFrame) ->
 
     Applications with an event that arrived since the last run, or whose records differ
     from then, are numbered anew from their whole history. So late events count however
-    old they are. What the next run compares with is written last: after a stop, a rerun
-    finds the same applications again."""
+    old they are. If they hold so much of the table that it would be written anew after the
+    change, it is built as a whole at once: that moves each event once, while picking out
+    the events of many applications and merging them moves most of them several times.
+
+    What the next run compares with is written last: after a stop, a rerun finds the same
+    applications again."""
     arrivals, seen = store.read(EVENT_FACT_ARRIVALS), store.read(EVENT_FACT_RECORDS)
     received = arrivals.first()["received_at"] if arrivals is not None else None
-    if received is None or not store.table(EVENT_FACT_TABLE).exists():
+    table = store.table(EVENT_FACT_TABLE)
+    if received is None or not table.exists():
         return write_event_fact(store, events, apps)
-    newest = events.agg(F.max("received_at").alias("received_at"))
-    # Rows that arrived at the very moment of the last run may have missed it.
-    arrived = events.where(F.col("received_at") >= as_of_literal(received)).select("application_id")
-    now = _record_digests(apps)
-    differing = now.join(seen.withColumnRenamed("records", "seen"), "application_id", "full").where("not records <=> seen")
-    corrected = store.table(EVENT_FACT_RECORDS)
 
     def numbered(keys: DataFrame) -> DataFrame:
         return event_fact(rows_of(events, keys, "application_id"), rows_of(apps, keys, "application_id"))
 
-    changed = arrived.unionByName(differing.select("application_id"))
-    store.table(EVENT_FACT_TABLE).change("application_id", changed, numbered)
-    corrected.change("application_id", differing, lambda keys: rows_of(now, keys, "application_id"))
-    store.write(EVENT_FACT_ARRIVALS, newest)
+    changed = _changed_applications(events, apps, seen, received).persist()
+    try:
+        size = changed.agg(F.coalesce(F.sum("events"), F.lit(0)).alias("events"), F.count_if("corrected").alias("corrected")).first()
+        if table.outgrown_by(size["events"]):
+            return write_event_fact(store, events, apps)
+        table.change("application_id", changed, numbered)
+        if size["corrected"]:
+            now = _record_digests(apps)
+            corrected = store.table(EVENT_FACT_RECORDS)
+            corrected.change("application_id", changed.where("corrected"), lambda keys: rows_of(now, keys, "application_id"))
+    finally:
+        changed.unpersist()
+    store.write(EVENT_FACT_ARRIVALS, events.agg(F.max("received_at").alias("received_at")))
 
 
 def refresh_marts(

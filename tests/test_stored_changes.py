@@ -99,3 +99,29 @@ def test_event_fact_follows_late_events_and_corrected_records(spark, data_root,
     assert 0 < spark.read.parquet(f"{workdir}/event_fact/{newest}/rows").count() < store.read("event_fact").count() / 4
     builds.refresh_event_fact(store, inp.events.unionByName(few), corrected)
     assert rows(store.read("event_fact")) == rows(event_fact(inp.events.unionByName(few), corrected))
+
+
+def test_event_fact_changed_in_most_rows_is_written_once(spark, data_root, workdir):
+    inp, store = Inputs(spark, f"{data_root}/sf0.001"), TableStore(spark, workdir)
+    builds.write_event_fact(store, inp.events_received_before(builds.PREVIOUS_RECEIVED_BEFORE), inp.apps)
+    builds.refresh_event_fact(store, inp.events, inp.apps)
+    assert [name[0] for name in store.table("event_fact").folders()] == ["v", "v"]
+    assert rows(store.read("event_fact")) == rows(event_fact(inp.events, inp.apps))
+
+
+def test_only_corrected_records_are_compared_anew(spark, workdir):
+    day = "timestamp_ntz'2026-01-0%d 00:00:00'"
+    sources = [
+        f"select concat('E', id) event_id, if(id = 9, null, concat('A', id)) application_id, 'SUBMITTED' status, {day % 1} status_at, "
+        f"'' decision_outcome, '' decline_reason_code, 'x' event_source, {day % 2} + make_dt_interval(0, 0, int(id)) received_at from range(10)",
+        "select concat('A', id) application_id, 'card' product_type, if(id = 2, null, 'web') channel from range(9)",
+    ]
+    events, apps = map(spark.sql, sources)
+    store = TableStore(spark, workdir)
+    builds.write_event_fact(store, events, apps)
+    builds.refresh_event_fact(store, events, apps)
+    assert [name[0] for name in store.table(builds.EVENT_FACT_RECORDS).folders()] == ["v"]
+    corrected = apps.withColumn("channel", F.coalesce("channel", F.lit("branch"))).where("application_id != 'A3'")
+    builds.refresh_event_fact(store, events, corrected)
+    assert rows(store.read("event_fact")) == rows(event_fact(events, corrected))
+    assert rows(store.read(builds.EVENT_FACT_RECORDS)) == rows(builds._record_digests(corrected))
